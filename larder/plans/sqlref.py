@@ -57,7 +57,14 @@ def _raw(cols) -> str:
     return ", ".join(f"{c} ASC NULLS LAST" for c in cols)
 
 
+# Per feed, as restated below: (table, columns, key pattern, preferences, pre-filter).
+SPECS: dict[str, tuple] = {}
+
+
 def _dedup(table, cols, pattern, prefs, outputs, prefilter=None) -> str:
+    feed = _FEED_OF_TABLE[table]
+    if feed not in SPECS:
+        SPECS[feed] = (table, cols, pattern, prefs, prefilter)
     where = valid_key(cols[0], pattern)
     if prefilter:
         where += f" AND {prefilter}"
@@ -84,6 +91,20 @@ PATTERNS = {
     "sales_transactions": "TRN-[0-9]+", "order_lines": "OL-[0-9]+",
 }
 
+_FEED_OF_TABLE = {
+    "bronze_customer_master": "customer", "bronze_employee_master": "employee",
+    "bronze_store_master": "store", "bronze_product_master": "product",
+    "bronze_inventory_levels": "inventory_levels", "bronze_sales_targets": "sales_targets",
+    "bronze_sales_transactions": "sales_transactions", "bronze_order_lines": "order_lines",
+}
+
+
+def winner_order(feed: str) -> str:
+    """The ORDER BY that ranks a feed's rows within one key, winner first."""
+    _, cols, _, prefs, _ = SPECS[feed]
+    return ", ".join(prefs + [_raw(cols)])
+
+
 _ORDER_LINE_OUT = [f"{t('order_line_id')} AS order_line_id", f"{t('transaction_id')} AS transaction_id",
                    f"{t('product_id')} AS product_id", f"{whole('quantity')} AS quantity",
                    f"{num('unit_price', 10, 2)} AS unit_price", f"{num('discount', 10, 2)} AS discount"]
