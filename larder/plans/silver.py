@@ -34,31 +34,59 @@ KEY = "_key"
 
 @dataclass(frozen=True)
 class SilverRule:
-    """How one feed becomes its silver table."""
+    """How one feed becomes its silver table.
+
+    ``derived`` names the parsed values (numbers, dates) that both the winner
+    order and the output use; they are computed once per row.
+    """
     feed: Feed
     output: Callable[[], list[Column]]
     preferences: Callable[[], list[Column]] = field(default=lambda: [])
     prefilter: Callable[[], Column] | None = None
+    derived: Callable[[], dict[str, Column]] = field(default=lambda: {})
 
     def order(self) -> list[Column]:
         return self.preferences() + raw_order(self.feed.columns)
 
+    def with_derived(self, df: DataFrame) -> DataFrame:
+        extra = self.derived()
+        return df.select("*", *[c.alias(n) for n, c in extra.items()]) if extra else df
+
     def valid_rows(self, bronze: DataFrame) -> DataFrame:
-        """Rows passing the key test and the pre-deduplication filter, keyed."""
+        """Rows passing the key test and the pre-deduplication filter, keyed.
+
+        When the raw table arrives in fewer splits than the cluster has cores
+        (one large file, say), rows are first hash-partitioned on the key: the
+        parsing then runs on every core and the window reuses the partitioning.
+        With many splits the plan keeps Spark's partial top-1 before the
+        shuffle, which is what protects against a hot key at scale.
+        """
+        keyed = bronze.withColumn(KEY, trim_spaces(self.feed.key))
+        if _few_splits(bronze):
+            keyed = keyed.repartition(KEY)
         ok = self.feed.key_valid()
         if self.prefilter is not None:
             ok = ok & F.coalesce(self.prefilter(), F.lit(False))
-        return bronze.where(ok).withColumn(KEY, trim_spaces(self.feed.key))
+        return keyed.where(ok)
 
     def build(self, bronze: DataFrame, run_ts: str) -> DataFrame:
-        winners = keep_winner(self.valid_rows(bronze), KEY, self.order())
+        winners = keep_winner(self.with_derived(self.valid_rows(bronze)), KEY, self.order())
         return winners.select(*self.output(), timestamp_literal(run_ts).alias("load_ts"))
 
 
+def _few_splits(df: DataFrame) -> bool:
+    sc = df.sparkSession.sparkContext
+    return df.rdd.getNumPartitions() < sc.defaultParallelism
+
+
 def _t(c: str) -> Column:
     return trim_spaces(c)
 
 
+def _d(name: str) -> Column:
+    return F.col(name)
+
+
 CUSTOMER = SilverRule(
     fd.CUSTOMER,
     output=lambda: [F.col(KEY).alias("customer_id"), _t("full_name").alias("full_name")])
@@ -75,50 +103,48 @@ STORE = SilverRule(
 
 PRODUCT = SilverRule(
     fd.PRODUCT,
-    preferences=lambda: [prefer(parse_decimal("unit_price", 10, 2).isNotNull()),
+    derived=lambda: {"_price": parse_decimal("unit_price", 10, 2)},
+    preferences=lambda: [prefer(_d("_price").isNotNull()),
                          prefer(is_present("name")), prefer(is_present("category"))],
     output=lambda: [F.col(KEY).alias("product_id"), _t("name").alias("product_name"),
-                    _t("category").alias("category"),
-                    parse_decimal("unit_price", 10, 2).alias("unit_price")])
+                    _t("category").alias("category"), _d("_price").alias("unit_price")])
 
 INVENTORY = SilverRule(
     fd.INVENTORY,
-    preferences=lambda: [prefer(is_present("store_id")),
-                         prefer(parse_whole("quantity_on_hand").isNotNull())],
+    derived=lambda: {"_qty": parse_whole("quantity_on_hand")},
+    preferences=lambda: [prefer(is_present("store_id")), prefer(_d("_qty").isNotNull())],
     output=lambda: [F.col(KEY).alias("inventory_id"), _t("product_id").alias("product_id"),
-                    blank_to_null("store_id").alias("store_id"),
-                    parse_whole("quantity_on_hand").alias("quantity_on_hand")])
+                    blank_to_null("store_id").alias("store_id"), _d("_qty").alias("quantity_on_hand")])
 
 TARGETS = SilverRule(
     fd.TARGETS,
     prefilter=lambda: (parse_whole("year", "int").between(2000, 2100)
                        & parse_whole("month", "int").between(1, 12)),
-    preferences=lambda: [prefer(parse_decimal("target_amount", 12, 2).isNotNull()),
-                         prefer(is_present("employee_id"))],
+    derived=lambda: {"_amount": parse_decimal("target_amount", 12, 2)},
+    preferences=lambda: [prefer(_d("_amount").isNotNull()), prefer(is_present("employee_id"))],
     output=lambda: [F.col(KEY).alias("target_id"), _t("employee_id").alias("employee_id"),
                     parse_whole("year", "int").alias("target_year"),
                     parse_whole("month", "int").alias("target_month"),
-                    parse_decimal("target_amount", 12, 2).alias("target_amount")])
+                    _d("_amount").alias("target_amount")])
 
 TRANSACTIONS = SilverRule(
     fd.TRANSACTIONS,
     prefilter=lambda: parse_date("transaction_date").isNotNull(),
-    preferences=lambda: [prefer(parse_decimal("total_amount", 12, 2).isNotNull()),
-                         parse_date("transaction_date").desc_nulls_last()],
-    output=lambda: [F.col(KEY).alias("transaction_id"),
-                    parse_date("transaction_date").alias("transaction_date"),
+    derived=lambda: {"_total": parse_decimal("total_amount", 12, 2),
+                     "_date": parse_date("transaction_date")},
+    preferences=lambda: [prefer(_d("_total").isNotNull()), _d("_date").desc_nulls_last()],
+    output=lambda: [F.col(KEY).alias("transaction_id"), _d("_date").alias("transaction_date"),
                     _t("customer_id").alias("customer_id"), _t("store_id").alias("store_id"),
                     _t("employee_id").alias("employee_id"),
                     blank_to_null("promotion_id").alias("promotion_id"),
-                    _t("payment_method").alias("payment_method"),
-                    parse_decimal("total_amount", 12, 2).alias("total_amount")])
+                    _t("payment_method").alias("payment_method"), _d("_total").alias("total_amount")])
 
 
 def _order_line_columns(line_total: Column) -> list[Column]:
     return [F.col(KEY).alias("order_line_id"), _t("transaction_id").alias("transaction_id"),
-            _t("product_id").alias("product_id"), parse_whole("quantity").alias("quantity"),
-            parse_decimal("unit_price", 10, 2).alias("unit_price"),
-            parse_decimal("discount", 10, 2).alias("discount"), line_total.alias("line_total")]
+            _t("product_id").alias("product_id"), _d("_qty").alias("quantity"),
+            _d("_price").alias("unit_price"), parse_decimal("discount", 10, 2).alias("discount"),
+            line_total.alias("line_total")]
 
 
 def recomputed_line_total(quantity: Column, unit_price: Column) -> Column:
@@ -134,17 +160,17 @@ def recomputed_line_total(quantity: Column, unit_price: Column) -> Column:
 
 ORDER_LINES = SilverRule(
     fd.ORDER_LINES,
-    preferences=lambda: [prefer(parse_whole("quantity").isNotNull()),
-                         prefer(parse_decimal("unit_price", 10, 2).isNotNull()),
-                         prefer(parse_decimal("line_total", 10, 2).isNotNull())],
-    output=lambda: _order_line_columns(parse_decimal("line_total", 10, 2)))
+    derived=lambda: {"_qty": parse_whole("quantity"), "_price": parse_decimal("unit_price", 10, 2),
+                     "_total": parse_decimal("line_total", 10, 2)},
+    preferences=lambda: [prefer(_d("_qty").isNotNull()), prefer(_d("_price").isNotNull()),
+                         prefer(_d("_total").isNotNull())],
+    output=lambda: _order_line_columns(_d("_total")))
 
 ORDER_LINES_RECOMPUTED = SilverRule(
     fd.ORDER_LINES,
-    preferences=lambda: [prefer(parse_whole("quantity").isNotNull()),
-                         prefer(parse_decimal("unit_price", 10, 2).isNotNull())],
-    output=lambda: _order_line_columns(
-        recomputed_line_total(parse_whole("quantity"), parse_decimal("unit_price", 10, 2))))
+    derived=lambda: {"_qty": parse_whole("quantity"), "_price": parse_decimal("unit_price", 10, 2)},
+    preferences=lambda: [prefer(_d("_qty").isNotNull()), prefer(_d("_price").isNotNull())],
+    output=lambda: _order_line_columns(recomputed_line_total(_d("_qty"), _d("_price"))))
 
 # The rule that builds each feed's silver table (order lines keep the feed total).
 RULES: dict[str, SilverRule] = {
