@@ -12,11 +12,12 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.operators.joins import broadcast_if_small, lookup
+from larder.operators.joins import lookup
 from larder.operators.keys import assign_surrogate_key
-from larder.plans.silver import ORDER_LINES_RECOMPUTED, build_silver
+from larder.plans.silver import ORDER_LINES_RECOMPUTED, RULES
 from larder.plans.sqlref import over_layers
 from larder.session import run_timestamp, timestamp_literal
+from larder.sources.tables import read_bronze
 
 # The calendar's default range.
 CALENDAR_START = "2018-01-01"
@@ -141,25 +142,47 @@ def build_fact_inventory_snapshot(inventory: DataFrame, dim_product: DataFrame,
 
 
 class GoldBuilder:
-    """Builds gold tables from the raw feeds in one folder, each at most once."""
+    """Builds silver and gold tables of one run, each at most once.
 
-    def __init__(self, spark: SparkSession, source_dir: str, run_ts: str | None = None):
+    Raw feeds come from Parquet tables in ``source_dir``, or from ``bronze``
+    (a function of a ``Feed``) when given; ``silver`` (a function of a feed
+    name) supplies stored silver tables instead of recomputing them.
+    """
+
+    def __init__(self, spark: SparkSession, source_dir: str | None = None, run_ts: str | None = None,
+                 bronze=None, silver=None):
         self.spark = spark
         self.source_dir = source_dir
         self.run_ts = run_ts or run_timestamp(spark)
+        self._bronze = bronze
+        self._silver = silver
         self._cache: dict[str, DataFrame] = {}
 
+    def bronze(self, feed) -> DataFrame:
+        if self._bronze is not None:
+            return self._bronze(feed)
+        return read_bronze(self.spark, self.source_dir, feed)
+
+    def use(self, name: str, df: DataFrame) -> DataFrame:
+        """Use a stored table (for example a written dimension) under ``name``."""
+        self._cache[name] = df
+        return df
+
     def _once(self, name, make):
         if name not in self._cache:
             self._cache[name] = make()
         return self._cache[name]
 
     def silver(self, feed: str) -> DataFrame:
-        return self._once(f"silver.{feed}", lambda: build_silver(self.spark, self.source_dir, feed, self.run_ts))
+        if self._silver is not None:
+            return self._once(f"silver.{feed}", lambda: self._silver(feed))
+        rule = RULES[feed]
+        return self._once(f"silver.{feed}", lambda: rule.build(self.bronze(rule.feed), self.run_ts))
 
     def silver_order_lines_recomputed(self) -> DataFrame:
-        return self._once("silver.order_lines_recomputed", lambda: build_silver(
-            self.spark, self.source_dir, "order_lines", self.run_ts, rule=ORDER_LINES_RECOMPUTED))
+        rule = ORDER_LINES_RECOMPUTED
+        return self._once("silver.order_lines_recomputed",
+                          lambda: rule.build(self.bronze(rule.feed), self.run_ts))
 
     def dim_date(self) -> DataFrame:
         return self._once("dim_date", lambda: build_dim_date(self.spark))

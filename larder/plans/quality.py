@@ -163,13 +163,17 @@ def dq_product_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
                            ("category", "raw_categories"), ("unit_price", "raw_unit_prices")])
 
 
-def dq_product_bad_price(spark: SparkSession, source_dir: str) -> DataFrame:
+def bad_price_rows(bronze: DataFrame) -> DataFrame:
     """Product rows whose price is missing or not an unsigned decimal (negatives included)."""
-    bronze = _bronze(spark, source_dir, fd.PRODUCT)
     ok = F.coalesce(full_match(trim_spaces("unit_price"), UNSIGNED_DECIMAL), F.lit(False))
     return bronze.where(is_blank("unit_price") | ~ok)
 
 
+def dq_product_bad_price(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product rows whose price is missing or not an unsigned decimal (negatives included)."""
+    return bad_price_rows(_bronze(spark, source_dir, fd.PRODUCT))
+
+
 def dq_product_health(spark: SparkSession, source_dir: str) -> DataFrame:
     """All product rows and distinct trimmed product ids."""
     return feed_health(_bronze(spark, source_dir, fd.PRODUCT), fd.PRODUCT, "distinct_product_ids")
@@ -202,7 +206,11 @@ def dq_transactions_key_format(spark: SparkSession, source_dir: str) -> DataFram
 
 def dq_transactions_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Transaction ids on two or more rows, with their count only."""
-    bronze = _bronze(spark, source_dir, fd.TRANSACTIONS)
+    return transaction_duplicates(_bronze(spark, source_dir, fd.TRANSACTIONS))
+
+
+def transaction_duplicates(bronze: DataFrame) -> DataFrame:
+    """Transaction ids on two or more rows, with their count only."""
     keyed = bronze.where(fd.TRANSACTIONS.key_present()).select(
         trim_spaces("transaction_id").alias("transaction_id"))
     return (keyed.groupBy("transaction_id").agg(F.count(F.lit(1)).alias("record_count"))
