@@ -27,8 +27,23 @@ def raw_order(columns: Sequence[str]) -> list[Column]:
 
 
 def prefer(test: Column) -> Column:
-    """Order term that puts rows passing ``test`` first (NULL counts as failing)."""
-    return F.when(test, F.lit(0)).otherwise(F.lit(1)).asc()
+    """Rank value putting rows that pass ``test`` first (0), others after (1).
+
+    Preference values are never NULL and smaller is better, so they can be
+    used both as sort keys and inside a comparable struct.
+    """
+    return F.when(test, F.lit(0)).otherwise(F.lit(1))
+
+
+def newest_first(date: Column) -> Column:
+    """Rank value putting later dates first; a missing date goes last."""
+    return F.coalesce(-F.datediff(date, F.lit("1970-01-01").cast("date")), F.lit(2 ** 31 - 1))
+
+
+def comparable(columns: Sequence[str]) -> list[Column]:
+    """Raw columns as struct fields that compare like ascending, NULLs last."""
+    return [F.struct(F.col(c).isNull().alias("n"), F.coalesce(F.col(c), F.lit("")).alias("v")).alias(c)
+            for c in columns]
 
 
 def keep_winner(df: DataFrame, key: str, order: Sequence[Column]) -> DataFrame:

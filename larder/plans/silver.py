@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.cleansing import (blank_to_null, is_present, parse_date, parse_decimal,
                                         parse_whole, trim_spaces)
-from larder.operators.dedup import keep_winner, prefer, raw_order
+from larder.operators.dedup import comparable, keep_winner, newest_first, prefer, raw_order
 from larder.plans import feeds as fd
 from larder.plans.feeds import Feed
 from larder.plans.sqlref import over_layers
@@ -46,7 +46,12 @@ class SilverRule:
     derived: Callable[[], dict[str, Column]] = field(default=lambda: {})
 
     def order(self) -> list[Column]:
-        return self.preferences() + raw_order(self.feed.columns)
+        return [p.asc() for p in self.preferences()] + raw_order(self.feed.columns)
+
+    def rank_struct(self) -> Column:
+        """The winner order as one struct: the smallest struct is the winner."""
+        prefs = [p.alias(f"_p{i}") for i, p in enumerate(self.preferences())]
+        return F.struct(*prefs, *comparable(self.feed.columns))
 
     def with_derived(self, df: DataFrame) -> DataFrame:
         extra = self.derived()
@@ -62,7 +67,7 @@ class SilverRule:
         shuffle, which is what protects against a hot key at scale.
         """
         keyed = bronze.withColumn(KEY, trim_spaces(self.feed.key))
-        if _few_splits(bronze):
+        if not bronze.isStreaming and _few_splits(bronze):
             keyed = keyed.repartition(KEY)
         ok = self.feed.key_valid()
         if self.prefilter is not None:
@@ -132,7 +137,7 @@ TRANSACTIONS = SilverRule(
     prefilter=lambda: parse_date("transaction_date").isNotNull(),
     derived=lambda: {"_total": parse_decimal("total_amount", 12, 2),
                      "_date": parse_date("transaction_date")},
-    preferences=lambda: [prefer(_d("_total").isNotNull()), _d("_date").desc_nulls_last()],
+    preferences=lambda: [prefer(_d("_total").isNotNull()), newest_first(_d("_date"))],
     output=lambda: [F.col(KEY).alias("transaction_id"), _d("_date").alias("transaction_date"),
                     _t("customer_id").alias("customer_id"), _t("store_id").alias("store_id"),
                     _t("employee_id").alias("employee_id"),

@@ -1,0 +1,71 @@
+"""A Parquet table that micro-batches update by key.
+
+Rows are spread over hash buckets of the key (a partition column).  An upsert
+rewrites only the buckets its keys fall into: it reads those partitions,
+drops the replaced keys, adds the new rows, cuts the lineage with a reliable
+checkpoint (the job then no longer reads the files it overwrites) and
+overwrites just those partitions.  Replaying the same batch after a failure
+writes the same rows again, so upserts are idempotent.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from larder.session import ensure_checkpoint_dir
+
+BUCKET = "_bucket"
+# File written once the first upsert has committed; readers wait for it.
+MARKER = "_table_ready"
+
+
+class KeyedTable:
+    def __init__(self, spark: SparkSession, path: str, key: str, schema: str, buckets: int = 16):
+        self.spark = spark
+        self.path = path
+        self.key = key
+        self.schema = schema
+        self.buckets = buckets
+
+    def _marker(self):
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        p = jvm.org.apache.hadoop.fs.Path(os.path.join(self.path, MARKER))
+        return p, p.getFileSystem(conf)
+
+    def _exists(self) -> bool:
+        p, fs = self._marker()
+        return fs.exists(p)
+
+    def read(self) -> DataFrame:
+        """The current rows (without the bucket column)."""
+        if not self._exists():
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(f"{self.schema}, {BUCKET} int").parquet(self.path).drop(BUCKET)
+
+    def _bucket(self, key_col: str = None):
+        return F.pmod(F.xxhash64(F.col(key_col or self.key)), F.lit(self.buckets)).cast("int")
+
+    def replace_keys(self, rows: DataFrame, removed_keys: DataFrame | None = None) -> None:
+        """Delete ``removed_keys`` (a one-column frame of keys) and upsert ``rows`` by key."""
+        ensure_checkpoint_dir(self.spark)
+        rows = rows.select(*[F.col(c) for c in self.spark.createDataFrame([], self.schema).columns])
+        keys = rows.select(self.key)
+        if removed_keys is not None:
+            keys = keys.unionByName(removed_keys.select(F.col(removed_keys.columns[0]).alias(self.key)))
+        keys = keys.distinct().withColumn(BUCKET, self._bucket())
+        touched = sorted(r[0] for r in keys.select(BUCKET).distinct().collect())
+        if not touched:
+            return
+        current = self.read().withColumn(BUCKET, self._bucket()).where(F.col(BUCKET).isin(touched))
+        kept = current.join(keys, [self.key, BUCKET], "left_anti")
+        merged = kept.unionByName(rows.withColumn(BUCKET, self._bucket()))
+        merged = merged.repartition(BUCKET).checkpoint(eager=True)
+        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(BUCKET).parquet(self.path))
+        if not self._exists():
+            p, fs = self._marker()
+            fs.create(p, True).close()
