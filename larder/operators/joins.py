@@ -16,22 +16,26 @@ BROADCAST_MAX_ROWS_CONF = "larder.broadcast.maxRows"
 DEFAULT_BROADCAST_MAX_ROWS = 2_000_000
 
 
-def broadcast_if_small(dim: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """``broadcast(dim)`` when its measured row count is within the bound."""
+def broadcast_if_small(dim: DataFrame, max_rows: int | None = None, rows: int | None = None) -> DataFrame:
+    """``broadcast(dim)`` when its row count is within the bound.
+
+    ``rows`` is the count when the caller already measured it; otherwise the
+    dimension is counted here.
+    """
     if max_rows is None:
         max_rows = int(dim.sparkSession.conf.get(BROADCAST_MAX_ROWS_CONF,
                                                  str(DEFAULT_BROADCAST_MAX_ROWS)))
-    n = dim.count()
+    n = dim.count() if rows is None else rows
     return F.broadcast(dim) if n <= max_rows else dim
 
 
 def lookup(fact: DataFrame, dim: DataFrame, fact_col: str, dim_col: str, take: list[str],
-           how: str = "left") -> DataFrame:
+           how: str = "left", rows: int | None = None) -> DataFrame:
     """Join ``fact.fact_col = dim.dim_col`` exactly and add the ``take`` columns.
 
     ``how='left'`` keeps unmatched fact rows with NULLs; ``'inner'`` drops them.
     """
     d = dim.select(F.col(dim_col).alias("_lookup_id"), *take)
-    d = broadcast_if_small(d)
+    d = broadcast_if_small(d, rows=rows)
     out = fact.join(d, fact[fact_col] == d["_lookup_id"], how)
     return out.drop("_lookup_id")

@@ -4,43 +4,52 @@ A window with no partition would pull the whole table into one task.  This
 operator range-partitions on the business key, sorts within partitions and
 checkpoints the result to the session's reliable checkpoint folder, which
 fixes the sampled range bounds and cuts the lineage.  It then counts rows per
-partition (one small row per partition), turns the counts into offsets and
-adds each row's position inside its partition.  The offsets table has one row
-per partition, so broadcasting it is bounded by the partition count.
+partition and turns the counts into one offset per partition; the offsets
+(one number per partition, so bounded by the partition count) become a
+literal array, and each row's key is its partition's offset plus its
+position inside the partition.  The input is cached while the range bounds
+are sampled, so the upstream plan runs once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from itertools import accumulate
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.session import ensure_checkpoint_dir
 
 _PART = "_key_part"
-_POS = "_key_pos"
 
 
-def assign_surrogate_key(df: DataFrame, business_key: str, key_name: str) -> DataFrame:
-    """Add ``key_name`` (bigint) numbering rows 1..N by ``business_key``.
+def assign_surrogate_key_counted(df: DataFrame, business_key: str, key_name: str) -> tuple[DataFrame, int]:
+    """Add ``key_name`` (bigint) numbering rows 1..N by ``business_key``; also return N.
 
     ``business_key`` must be unique and non-NULL; strings sort by code point.
     The new column comes first, the others keep their order.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    ranged = df.repartitionByRange(F.col(business_key)).sortWithinPartitions(business_key)
-    fixed = ranged.checkpoint(eager=True)
-    positioned = fixed.select(
-        "*",
-        F.spark_partition_id().alias(_PART),
-        (F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))).alias(_POS),
-    )
-    counts = positioned.groupBy(_PART).agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        _PART,
-        (F.sum("_n").over(Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)))
-        .alias("_offset"))
-    numbered = positioned.join(F.broadcast(offsets), _PART, "inner").select(
-        (F.coalesce(F.col("_offset"), F.lit(0)) + F.col(_POS) + 1).cast("bigint").alias(key_name),
-        *[F.col(c) for c in df.columns])
-    return numbered
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        ranged = cached.repartitionByRange(F.col(business_key)).sortWithinPartitions(business_key)
+        fixed = ranged.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
+    counts = {r[0]: r[1] for r in fixed.groupBy(F.spark_partition_id()).count().collect()}
+    parts = fixed.rdd.getNumPartitions()
+    sizes = [counts.get(p, 0) for p in range(parts)]
+    offsets = [0] + list(accumulate(sizes))[:-1]
+    offset = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets] or [F.lit(0).cast("bigint")]),
+                          F.spark_partition_id() + 1)
+    position = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    numbered = fixed.select((offset + position + 1).cast("bigint").alias(key_name),
+                            *[F.col(c) for c in df.columns])
+    return numbered, sum(sizes)
+
+
+def assign_surrogate_key(df: DataFrame, business_key: str, key_name: str) -> DataFrame:
+    """Add ``key_name`` (bigint) numbering rows 1..N by ``business_key``."""
+    return assign_surrogate_key_counted(df, business_key, key_name)[0]

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.operators.joins import lookup
-from larder.operators.keys import assign_surrogate_key
+from larder.operators.keys import assign_surrogate_key, assign_surrogate_key_counted
 from larder.plans.silver import ORDER_LINES_RECOMPUTED, RULES
 from larder.plans.sqlref import over_layers
 from larder.session import run_timestamp, timestamp_literal
@@ -49,31 +49,27 @@ def build_dim_date(spark: SparkSession, start: str = CALENDAR_START, end: str =
     )
 
 
-def build_dim_customer(customer: DataFrame, run_ts: str) -> DataFrame:
-    dim = assign_surrogate_key(customer.select("customer_id", "full_name"), "customer_id", "customer_key")
-    return dim.select("customer_key", "customer_id", "full_name",
-                      timestamp_literal(run_ts).alias("load_ts"))
+def _dimension(silver: DataFrame, business_key: str, key: str, attrs: list[str],
+               run_ts: str) -> tuple[DataFrame, int]:
+    """A dimension: surrogate key, business key, attributes, load time; and its row count."""
+    dim, rows = assign_surrogate_key_counted(silver.select(business_key, *attrs), business_key, key)
+    return dim.select(key, business_key, *attrs, timestamp_literal(run_ts).alias("load_ts")), rows
 
 
-def build_dim_product(product: DataFrame, run_ts: str) -> DataFrame:
-    dim = assign_surrogate_key(product.select("product_id", "product_name", "category", "unit_price"),
-                               "product_id", "product_key")
-    return dim.select("product_key", "product_id", "product_name", "category", "unit_price",
-                      timestamp_literal(run_ts).alias("load_ts"))
+def build_dim_customer(customer: DataFrame, run_ts: str) -> tuple[DataFrame, int]:
+    return _dimension(customer, "customer_id", "customer_key", ["full_name"], run_ts)
 
 
-def build_dim_store(store: DataFrame, run_ts: str) -> DataFrame:
-    dim = assign_surrogate_key(store.select("store_id", "store_name", "city", "region"),
-                               "store_id", "store_key")
-    return dim.select("store_key", "store_id", "store_name", "city", "region",
-                      timestamp_literal(run_ts).alias("load_ts"))
+def build_dim_product(product: DataFrame, run_ts: str) -> tuple[DataFrame, int]:
+    return _dimension(product, "product_id", "product_key", ["product_name", "category", "unit_price"], run_ts)
 
 
-def build_dim_employee(employee: DataFrame, run_ts: str) -> DataFrame:
-    dim = assign_surrogate_key(employee.select("employee_id", "full_name", "store_id"),
-                               "employee_id", "employee_key")
-    return dim.select("employee_key", "employee_id", "full_name", "store_id",
-                      timestamp_literal(run_ts).alias("load_ts"))
+def build_dim_store(store: DataFrame, run_ts: str) -> tuple[DataFrame, int]:
+    return _dimension(store, "store_id", "store_key", ["store_name", "city", "region"], run_ts)
+
+
+def build_dim_employee(employee: DataFrame, run_ts: str) -> tuple[DataFrame, int]:
+    return _dimension(employee, "employee_id", "employee_key", ["full_name", "store_id"], run_ts)
 
 
 def dated_lines(lines: DataFrame, headers: DataFrame, dim_date: DataFrame) -> DataFrame:
@@ -93,17 +89,18 @@ def dated_lines(lines: DataFrame, headers: DataFrame, dim_date: DataFrame) -> Da
 
 def build_fact_sales(lines: DataFrame, headers: DataFrame, dim_date: DataFrame, dim_customer: DataFrame,
                      dim_product: DataFrame, dim_store: DataFrame, dim_employee: DataFrame,
-                     run_ts: str) -> DataFrame:
+                     run_ts: str, rows: dict[str, int] | None = None) -> DataFrame:
     """One row per order line with a header dated inside the calendar.
 
     Customer, store and employee come from the header, the product from the
     line; an unknown id gives a NULL key.
     """
+    rows = rows or {}
     f = dated_lines(lines, headers, dim_date)
-    f = lookup(f, dim_customer, "_h_customer", "customer_id", ["customer_key"])
-    f = lookup(f, dim_product, "product_id", "product_id", ["product_key"])
-    f = lookup(f, dim_store, "_h_store", "store_id", ["store_key"])
-    f = lookup(f, dim_employee, "_h_employee", "employee_id", ["employee_key"])
+    f = lookup(f, dim_customer, "_h_customer", "customer_id", ["customer_key"], rows=rows.get("dim_customer"))
+    f = lookup(f, dim_product, "product_id", "product_id", ["product_key"], rows=rows.get("dim_product"))
+    f = lookup(f, dim_store, "_h_store", "store_id", ["store_key"], rows=rows.get("dim_store"))
+    f = lookup(f, dim_employee, "_h_employee", "employee_id", ["employee_key"], rows=rows.get("dim_employee"))
     f = f.select("date_key", "customer_key", "product_key", "store_key", "employee_key",
                  "transaction_id", "order_line_id", "quantity", "unit_price", "discount",
                  F.col("line_total").cast("decimal(12,2)").alias("line_total"))
@@ -114,13 +111,15 @@ def build_fact_sales(lines: DataFrame, headers: DataFrame, dim_date: DataFrame,
 
 
 def build_fact_sales_targets(targets: DataFrame, dim_date: DataFrame, dim_employee: DataFrame,
-                             run_ts: str) -> DataFrame:
+                             run_ts: str, rows: dict[str, int] | None = None) -> DataFrame:
     """One row per target of a known employee, dated the first day of its month.
 
     Months outside the calendar drop out; two targets for one employee-month
     stay two rows.
     """
-    t = lookup(targets, dim_employee, "employee_id", "employee_id", ["employee_key"], how="inner")
+    rows = rows or {}
+    t = lookup(targets, dim_employee, "employee_id", "employee_id", ["employee_key"], how="inner",
+               rows=rows.get("dim_employee"))
     t = t.withColumn("_month_start", F.make_date("target_year", "target_month", F.lit(1)))
     cal = F.broadcast(dim_date.select(F.col("calendar_date").alias("_cal_date"), "date_key"))
     t = t.join(cal, t["_month_start"] == cal["_cal_date"], "inner")
@@ -131,10 +130,12 @@ def build_fact_sales_targets(targets: DataFrame, dim_date: DataFrame, dim_employ
 
 
 def build_fact_inventory_snapshot(inventory: DataFrame, dim_product: DataFrame, dim_store: DataFrame,
-                                  run_ts: str) -> DataFrame:
+                                  run_ts: str, rows: dict[str, int] | None = None) -> DataFrame:
     """The current stock of every position whose product and store are known."""
-    i = lookup(inventory, dim_product, "product_id", "product_id", ["product_key"], how="inner")
-    i = lookup(i, dim_store, "store_id", "store_id", ["store_key"], how="inner")
+    rows = rows or {}
+    i = lookup(inventory, dim_product, "product_id", "product_id", ["product_key"], how="inner",
+               rows=rows.get("dim_product"))
+    i = lookup(i, dim_store, "store_id", "store_id", ["store_key"], how="inner", rows=rows.get("dim_store"))
     keyed = assign_surrogate_key(i.select("product_key", "store_key", "inventory_id", "quantity_on_hand"),
                                  "inventory_id", "inventory_fact_key")
     return keyed.select("inventory_fact_key", "product_key", "store_key", "inventory_id",
@@ -157,17 +158,26 @@ class GoldBuilder:
         self._bronze = bronze
         self._silver = silver
         self._cache: dict[str, DataFrame] = {}
+        self.rows: dict[str, int] = {}
 
     def bronze(self, feed) -> DataFrame:
         if self._bronze is not None:
             return self._bronze(feed)
         return read_bronze(self.spark, self.source_dir, feed)
 
-    def use(self, name: str, df: DataFrame) -> DataFrame:
+    def use(self, name: str, df: DataFrame, rows: int | None = None) -> DataFrame:
         """Use a stored table (for example a written dimension) under ``name``."""
         self._cache[name] = df
+        if rows is not None:
+            self.rows[name] = rows
         return df
 
+    def _dim(self, name: str, make) -> DataFrame:
+        if name not in self._cache:
+            df, n = make()
+            self.use(name, df, n)
+        return self._cache[name]
+
     def _once(self, name, make):
         if name not in self._cache:
             self._cache[name] = make()
@@ -188,29 +198,30 @@ class GoldBuilder:
         return self._once("dim_date", lambda: build_dim_date(self.spark))
 
     def dim_customer(self) -> DataFrame:
-        return self._once("dim_customer", lambda: build_dim_customer(self.silver("customer"), self.run_ts))
+        return self._dim("dim_customer", lambda: build_dim_customer(self.silver("customer"), self.run_ts))
 
     def dim_product(self) -> DataFrame:
-        return self._once("dim_product", lambda: build_dim_product(self.silver("product"), self.run_ts))
+        return self._dim("dim_product", lambda: build_dim_product(self.silver("product"), self.run_ts))
 
     def dim_store(self) -> DataFrame:
-        return self._once("dim_store", lambda: build_dim_store(self.silver("store"), self.run_ts))
+        return self._dim("dim_store", lambda: build_dim_store(self.silver("store"), self.run_ts))
 
     def dim_employee(self) -> DataFrame:
-        return self._once("dim_employee", lambda: build_dim_employee(self.silver("employee"), self.run_ts))
+        return self._dim("dim_employee", lambda: build_dim_employee(self.silver("employee"), self.run_ts))
 
     def fact_sales(self) -> DataFrame:
         return self._once("fact_sales", lambda: build_fact_sales(
             self.silver("order_lines"), self.silver("sales_transactions"), self.dim_date(),
-            self.dim_customer(), self.dim_product(), self.dim_store(), self.dim_employee(), self.run_ts))
+            self.dim_customer(), self.dim_product(), self.dim_store(), self.dim_employee(), self.run_ts,
+            self.rows))
 
     def fact_sales_targets(self) -> DataFrame:
         return self._once("fact_sales_targets", lambda: build_fact_sales_targets(
-            self.silver("sales_targets"), self.dim_date(), self.dim_employee(), self.run_ts))
+            self.silver("sales_targets"), self.dim_date(), self.dim_employee(), self.run_ts, self.rows))
 
     def fact_inventory_snapshot(self) -> DataFrame:
         return self._once("fact_inventory_snapshot", lambda: build_fact_inventory_snapshot(
-            self.silver("inventory_levels"), self.dim_product(), self.dim_store(), self.run_ts))
+            self.silver("inventory_levels"), self.dim_product(), self.dim_store(), self.run_ts, self.rows))
 
 
 def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -94,11 +94,12 @@ def refresh_gold(spark: SparkSession, silver_db: str, run_ts: str, database: str
         g.use(name, replace_table(getattr(g, name)(), database, name))
     g.use("fact_sales", replace_table(build_fact_sales(
         g.silver("order_lines"), g.silver("sales_transactions"), g.dim_date(), g.dim_customer(),
-        g.dim_product(), g.dim_store(), g.dim_employee(), run_ts), database, "fact_sales"))
+        g.dim_product(), g.dim_store(), g.dim_employee(), run_ts, g.rows), database, "fact_sales"))
     g.use("fact_sales_targets", replace_table(build_fact_sales_targets(
-        g.silver("sales_targets"), g.dim_date(), g.dim_employee(), run_ts), database, "fact_sales_targets"))
+        g.silver("sales_targets"), g.dim_date(), g.dim_employee(), run_ts, g.rows), database,
+        "fact_sales_targets"))
     g.use("fact_inventory_snapshot", replace_table(build_fact_inventory_snapshot(
-        g.silver("inventory_levels"), g.dim_product(), g.dim_store(), run_ts), database,
+        g.silver("inventory_levels"), g.dim_product(), g.dim_store(), run_ts, g.rows), database,
         "fact_inventory_snapshot"))
     replace_table(build_report_stock_levels(g), database, "report_stock_levels")
     return {name: _q(database, name) for name in GOLD_TABLES}

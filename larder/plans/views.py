@@ -15,9 +15,10 @@ from larder.plans.gold import GoldBuilder
 from larder.plans.sqlref import over_layers
 
 
-def _join_dim(fact: DataFrame, dim: DataFrame, key: str, cols: dict[str, str], how: str) -> DataFrame:
+def _join_dim(fact: DataFrame, dim: DataFrame, key: str, cols: dict[str, str], how: str,
+              rows: int | None = None) -> DataFrame:
     d = dim.select(F.col(key).alias(f"_d_{key}"), *[F.col(src).alias(dst) for src, dst in cols.items()])
-    d = broadcast_if_small(d)
+    d = broadcast_if_small(d, rows=rows)
     return fact.join(d, fact[key] == d[f"_d_{key}"], how).drop(f"_d_{key}")
 
 
@@ -28,18 +29,21 @@ def build_vw_sales_flat(star: GoldBuilder) -> DataFrame:
     four are left joins, so an unresolved member shows as NULL.
     """
     f = star.fact_sales()
-    f = _join_dim(f, star.dim_date(), "date_key", {"calendar_date": "calendar_date", "year": "year",
-                                                 "quarter": "quarter", "month": "month",
-                                                 "month_name": "month_name"}, "inner")
+    f = f.join(F.broadcast(star.dim_date().select(
+        "date_key", "calendar_date", "year", "quarter", "month", "month_name")), "date_key", "inner")
     f = _join_dim(f, star.dim_customer(), "customer_key", {"customer_id": "customer_id",
-                                                         "full_name": "customer_name"}, "left")
+                                                         "full_name": "customer_name"}, "left",
+                  star.rows.get("dim_customer"))
     f = _join_dim(f, star.dim_product(), "product_key", {"product_id": "product_id",
                                                        "product_name": "product_name",
-                                                       "category": "category"}, "left")
+                                                       "category": "category"}, "left",
+                  star.rows.get("dim_product"))
     f = _join_dim(f, star.dim_store(), "store_key", {"store_id": "store_id", "store_name": "store_name",
-                                                   "city": "city", "region": "region"}, "left")
+                                                   "city": "city", "region": "region"}, "left",
+                  star.rows.get("dim_store"))
     f = _join_dim(f, star.dim_employee(), "employee_key", {"employee_id": "employee_id",
-                                                         "full_name": "employee_name"}, "left")
+                                                         "full_name": "employee_name"}, "left",
+                  star.rows.get("dim_employee"))
     return f.select("date_key", "calendar_date", "year", "quarter", "month", "month_name",
                     "customer_id", "customer_name", "product_id", "product_name", "category",
                     "store_id", "store_name", "city", "region", "employee_id", "employee_name",
@@ -49,10 +53,11 @@ def build_vw_sales_flat(star: GoldBuilder) -> DataFrame:
 def build_vw_sales_targets_flat(star: GoldBuilder) -> DataFrame:
     """Targets with their month and employee; inner joins."""
     f = star.fact_sales_targets()
-    f = _join_dim(f, star.dim_date(), "date_key", {"year": "year", "month": "month",
-                                                 "month_name": "month_name"}, "inner")
+    f = f.join(F.broadcast(star.dim_date().select("date_key", "year", "month", "month_name")),
+               "date_key", "inner")
     f = _join_dim(f, star.dim_employee(), "employee_key", {"employee_id": "employee_id",
-                                                         "full_name": "employee_name"}, "inner")
+                                                         "full_name": "employee_name"}, "inner",
+                  star.rows.get("dim_employee"))
     return f.select("year", "month", "month_name", "employee_id", "employee_name", "target_id",
                     "target_amount")
 
@@ -62,9 +67,11 @@ def build_vw_inventory_flat(star: GoldBuilder) -> DataFrame:
     f = star.fact_inventory_snapshot()
     f = _join_dim(f, star.dim_product(), "product_key", {"product_id": "product_id",
                                                        "product_name": "product_name",
-                                                       "category": "category"}, "inner")
+                                                       "category": "category"}, "inner",
+                  star.rows.get("dim_product"))
     f = _join_dim(f, star.dim_store(), "store_key", {"store_id": "store_id", "store_name": "store_name",
-                                                   "city": "city", "region": "region"}, "inner")
+                                                   "city": "city", "region": "region"}, "inner",
+                  star.rows.get("dim_store"))
     return f.select("product_id", "product_name", "category", "store_id", "store_name", "city",
                     "region", "inventory_id", "quantity_on_hand", "snapshot_ts")
 
@@ -72,8 +79,10 @@ def build_vw_inventory_flat(star: GoldBuilder) -> DataFrame:
 def build_report_stock_levels(star: GoldBuilder) -> DataFrame:
     """Stock on hand by product and store name, largest first (NULL quantities first)."""
     f = star.fact_inventory_snapshot()
-    f = _join_dim(f, star.dim_product(), "product_key", {"product_name": "product_name"}, "inner")
-    f = _join_dim(f, star.dim_store(), "store_key", {"store_name": "store_name"}, "inner")
+    f = _join_dim(f, star.dim_product(), "product_key", {"product_name": "product_name"}, "inner",
+                  star.rows.get("dim_product"))
+    f = _join_dim(f, star.dim_store(), "store_key", {"store_name": "store_name"}, "inner",
+                  star.rows.get("dim_store"))
     return f.select("product_name", "store_name", "quantity_on_hand").orderBy(
         F.col("quantity_on_hand").desc_nulls_first(), F.col("product_name").asc_nulls_last(),
         F.col("store_name").asc_nulls_last())
