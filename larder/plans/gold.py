@@ -8,6 +8,7 @@ are always rebuilt together with the dimensions they point to.
 from __future__ import annotations
 
 import datetime as _dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,27 +88,40 @@ def dated_lines(lines: DataFrame, headers: DataFrame, dim_date: DataFrame) -> Da
     return joined.join(cal, joined["transaction_date"] == cal["_cal_date"], "inner").drop("_cal_date")
 
 
+def key_sales_lines(lines: DataFrame, headers: DataFrame, dim_date: DataFrame) -> tuple[DataFrame, int]:
+    """Dated order lines numbered 1..N by order-line id (``sales_fact_key``), and N."""
+    f = dated_lines(lines, headers, dim_date).select(
+        "date_key", "_h_customer", "_h_store", "_h_employee", "transaction_id", "order_line_id", "product_id",
+        "quantity", "unit_price", "discount", F.col("line_total").cast("decimal(12,2)").alias("line_total"))
+    return assign_surrogate_key_counted(f, "order_line_id", "sales_fact_key")
+
+
+def resolve_sales_members(keyed: DataFrame, dim_customer: DataFrame, dim_product: DataFrame,
+                          dim_store: DataFrame, dim_employee: DataFrame, run_ts: str,
+                          rows: dict[str, int] | None = None) -> DataFrame:
+    """Swap the business ids of numbered sales lines for dimension keys (NULL when unknown)."""
+    rows = rows or {}
+    f = lookup(keyed, dim_customer, "_h_customer", "customer_id", ["customer_key"], rows=rows.get("dim_customer"))
+    f = lookup(f, dim_product, "product_id", "product_id", ["product_key"], rows=rows.get("dim_product"))
+    f = lookup(f, dim_store, "_h_store", "store_id", ["store_key"], rows=rows.get("dim_store"))
+    f = lookup(f, dim_employee, "_h_employee", "employee_id", ["employee_key"], rows=rows.get("dim_employee"))
+    return f.select("sales_fact_key", "date_key", "customer_key", "product_key", "store_key", "employee_key",
+                    "transaction_id", "order_line_id", "quantity", "unit_price", "discount", "line_total",
+                    timestamp_literal(run_ts).alias("load_ts"))
+
+
 def build_fact_sales(lines: DataFrame, headers: DataFrame, dim_date: DataFrame, dim_customer: DataFrame,
                      dim_product: DataFrame, dim_store: DataFrame, dim_employee: DataFrame,
                      run_ts: str, rows: dict[str, int] | None = None) -> DataFrame:
     """One row per order line with a header dated inside the calendar.
 
     Customer, store and employee come from the header, the product from the
-    line; an unknown id gives a NULL key.
+    line; an unknown id gives a NULL key.  Lines and headers are both large:
+    they join on ``transaction_id`` with a shuffle (adaptive execution splits
+    a hot transaction), while the calendar is always broadcast.
     """
-    rows = rows or {}
-    f = dated_lines(lines, headers, dim_date)
-    f = lookup(f, dim_customer, "_h_customer", "customer_id", ["customer_key"], rows=rows.get("dim_customer"))
-    f = lookup(f, dim_product, "product_id", "product_id", ["product_key"], rows=rows.get("dim_product"))
-    f = lookup(f, dim_store, "_h_store", "store_id", ["store_key"], rows=rows.get("dim_store"))
-    f = lookup(f, dim_employee, "_h_employee", "employee_id", ["employee_key"], rows=rows.get("dim_employee"))
-    f = f.select("date_key", "customer_key", "product_key", "store_key", "employee_key",
-                 "transaction_id", "order_line_id", "quantity", "unit_price", "discount",
-                 F.col("line_total").cast("decimal(12,2)").alias("line_total"))
-    keyed = assign_surrogate_key(f, "order_line_id", "sales_fact_key")
-    return keyed.select("sales_fact_key", "date_key", "customer_key", "product_key", "store_key",
-                        "employee_key", "transaction_id", "order_line_id", "quantity", "unit_price",
-                        "discount", "line_total", timestamp_literal(run_ts).alias("load_ts"))
+    keyed, _ = key_sales_lines(lines, headers, dim_date)
+    return resolve_sales_members(keyed, dim_customer, dim_product, dim_store, dim_employee, run_ts, rows)
 
 
 def build_fact_sales_targets(targets: DataFrame, dim_date: DataFrame, dim_employee: DataFrame,
@@ -209,17 +223,36 @@ class GoldBuilder:
     def dim_employee(self) -> DataFrame:
         return self._dim("dim_employee", lambda: build_dim_employee(self.silver("employee"), self.run_ts))
 
+    def dimensions(self, *names: str) -> None:
+        """Build the named dimensions (all four by default) concurrently.
+
+        Each is a small job of its own; submitting them together keeps the
+        cluster busy instead of running them one after another.
+        """
+        names = names or ("dim_customer", "dim_product", "dim_store", "dim_employee")
+        with ThreadPoolExecutor(max_workers=len(names)) as pool:
+            for future in [pool.submit(getattr(self, n)) for n in names]:
+                future.result()
+
     def fact_sales(self) -> DataFrame:
-        return self._once("fact_sales", lambda: build_fact_sales(
-            self.silver("order_lines"), self.silver("sales_transactions"), self.dim_date(),
-            self.dim_customer(), self.dim_product(), self.dim_store(), self.dim_employee(), self.run_ts,
-            self.rows))
+        def make():
+            with ThreadPoolExecutor(max_workers=2) as pool:
+                keyed = pool.submit(key_sales_lines, self.silver("order_lines"), self.silver("sales_transactions"),
+                                    self.dim_date())
+                pool.submit(self.dimensions).result()
+                keyed_df, n = keyed.result()
+            self.rows["fact_sales"] = n
+            return resolve_sales_members(keyed_df, self.dim_customer(), self.dim_product(), self.dim_store(),
+                                         self.dim_employee(), self.run_ts, self.rows)
+        return self._once("fact_sales", make)
 
     def fact_sales_targets(self) -> DataFrame:
+        self.dimensions("dim_employee")
         return self._once("fact_sales_targets", lambda: build_fact_sales_targets(
             self.silver("sales_targets"), self.dim_date(), self.dim_employee(), self.run_ts, self.rows))
 
     def fact_inventory_snapshot(self) -> DataFrame:
+        self.dimensions("dim_product", "dim_store")
         return self._once("fact_inventory_snapshot", lambda: build_fact_inventory_snapshot(
             self.silver("inventory_levels"), self.dim_product(), self.dim_store(), self.run_ts, self.rows))
 
