@@ -11,8 +11,10 @@ position inside the partition.  The input is cached while the range bounds
 are sampled, so the upstream plan runs once.
 
 Inputs whose measured row count is within a small bound (a store or employee
-list) skip all that: they stay cached and are numbered by one sorted window,
-which is exact and cheap when the size is known to be small.
+list) skip all that: they are numbered by one sorted window, which is exact
+and cheap when the size is known to be small, and the numbered rows stay
+cached for the joins that follow (a lost cache block is recomputed the same
+way, since the order is total).
 """
 
 from __future__ import annotations
@@ -46,6 +48,9 @@ def assign_surrogate_key_counted(df: DataFrame, business_key: str, key_name: str
     if rows <= limit:
         numbered = cached.select(F.row_number().over(Window.orderBy(business_key)).cast("bigint")
                                  .alias(key_name), *[F.col(c) for c in df.columns])
+        numbered = numbered.persist(StorageLevel.MEMORY_AND_DISK)
+        numbered.count()
+        cached.unpersist()
         return numbered, rows
     try:
         ranged = cached.repartitionByRange(F.col(business_key)).sortWithinPartitions(business_key)
