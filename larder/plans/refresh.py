@@ -282,3 +282,21 @@ def bronze_load_landed_files(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the landed CSV lines into all-text bronze tables; return the parsed lines."""
     lines = spark.read.parquet(f"{source_dir}/landing_csv_lines.parquet")
     return load_landed_files(spark, lines, database="landed")
+
+
+def load_feed_files(spark: SparkSession, landing_dir: str, database: str = BRONZE) -> dict[str, DataFrame]:
+    """Load each feed's CSV files from ``landing_dir/<feed>/`` into its bronze table.
+
+    Folders that are missing are skipped; every loaded table is replaced.
+    """
+    from larder.sources.csv_files import read_feed_csv
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    out = {}
+    for f in FEEDS:
+        folder = f"{landing_dir.rstrip('/')}/{f.landing_name}"
+        path = jvm.org.apache.hadoop.fs.Path(folder)
+        if not path.getFileSystem(conf).exists(path):
+            continue
+        out[f.name] = replace_table(read_feed_csv(spark, folder, f), database, f.bronze_table)
+    return out

@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from larder.plans.feeds import Feed
@@ -47,3 +48,23 @@ def replace_table(df: DataFrame, database: str, name: str) -> DataFrame:
     ensure_database(spark, database)
     df.write.mode("overwrite").format("parquet").saveAsTable(f"`{database}`.`{name}`")
     return spark.table(f"`{database}`.`{name}`")
+
+
+def insert_select(df: DataFrame, table: str, columns: list[str] | None = None) -> None:
+    """Insert a query result into an existing table, coercing to its declared types.
+
+    With ``columns``, values bind by name to those table columns (others get
+    NULL); without, they bind by position.
+    """
+    spark = df.sparkSession
+    target = spark.table(table)
+    fields = target.schema.fields
+    if columns is None:
+        if len(df.columns) != len(fields):
+            raise ValueError(f"{table} has {len(fields)} columns, the query {len(df.columns)}")
+        values = [df[c].cast(f.dataType).alias(f.name) for c, f in zip(df.columns, fields)]
+    else:
+        by_name = dict(zip(columns, df.columns))
+        values = [(df[by_name[f.name]] if f.name in by_name else F.lit(None)).cast(f.dataType).alias(f.name)
+                  for f in fields]
+    df.select(*values).write.insertInto(table)
