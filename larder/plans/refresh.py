@@ -128,7 +128,9 @@ def _check_builders(bronze, silver):
     c, e, i, o, p, t, x = (FEEDS_BY_NAME[n] for n in ("customer", "employee", "inventory_levels",
                                                      "order_lines", "product", "sales_targets",
                                                      "sales_transactions"))
-    inv = silver("inventory_levels")
+
+    def inv():
+        return silver("inventory_levels")
     return {
         "dq_customer_bad_key": lambda: quality.bad_key_rows(b["customer"], c),
         "dq_customer_duplicates": lambda: quality.duplicate_keys(
@@ -142,8 +144,8 @@ def _check_builders(bronze, silver):
         "dq_inventory_key_format": lambda: quality.key_format_rows(b["inventory_levels"], i),
         "dq_inventory_duplicates": lambda: quality.duplicate_keys(
             b["inventory_levels"], i, "inventory_id", [("inventory_id", "raw_inventory_ids")]),
-        "dq_silver_inventory_unique_key": lambda: quality.silver_unique_key_violations(inv, "inventory_id"),
-        "dq_silver_inventory_null_key": lambda: quality.silver_null_keys(inv, "inventory_id"),
+        "dq_silver_inventory_unique_key": lambda: quality.silver_unique_key_violations(inv(), "inventory_id"),
+        "dq_silver_inventory_null_key": lambda: quality.silver_null_keys(inv(), "inventory_id"),
         "dq_order_lines_missing_key": lambda: quality.missing_key_rows(b["order_lines"], o),
         "dq_order_lines_key_format": lambda: quality.key_format_rows(b["order_lines"], o),
         "dq_order_lines_duplicates": lambda: quality.duplicate_keys(
@@ -178,6 +180,14 @@ def run_checks(spark: SparkSession, bronze, silver, names, database: str = QUALI
 BRONZE_CHECKS = tuple(n for n in quality.CHECKS if n not in quality.SILVER_CHECKS)
 
 
+def write_quarantine(spark: SparkSession, bronze, database: str = QUALITY) -> str:
+    """Store every raw row that did not become a silver row, with the reason."""
+    from larder.plans.audit import build_rejected_rows
+    parts = [build_rejected_rows(bronze(f), f) for f in FEEDS]
+    replace_table(reduce(lambda a, b: a.unionByName(b), parts), database, "rejected_rows")
+    return _q(database, "rejected_rows")
+
+
 def _bronze_from(spark, source_dir):
     return lambda feed: read_bronze(spark, source_dir, feed)
 
@@ -256,7 +266,8 @@ def full_refresh(spark: SparkSession, source_dir: str, run_id: str | None = None
         "bronze": lambda: load_bronze(spark, source_dir),
         "bronze_checks": lambda: run_checks(spark, bronze, silver, BRONZE_CHECKS),
         "silver": lambda: refresh_silver(spark, bronze, ts),
-        "silver_checks": lambda: run_checks(spark, bronze, silver, quality.SILVER_CHECKS),
+        "silver_checks": lambda: (run_checks(spark, bronze, silver, quality.SILVER_CHECKS),
+                                  write_quarantine(spark, bronze)),
         "dimensions_and_facts": lambda: refresh_gold(spark, SILVER, ts),
         "views": lambda: publish_views(spark),
     }

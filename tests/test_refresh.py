@@ -60,6 +60,9 @@ def test_full_refresh_resumes_after_a_failed_step(spark, sf_tiny, monkeypatch):
     rows = {(r.layer, r.table_name): r.row_count for r in out.collect()}
     assert len(rows) == 8 + 8 + 3
     assert rows[("view", "vw_sales_flat")] == rows[("gold", "fact_sales")]
+    bronze_rows = sum(spark.table(f"bronze.{f.bronze_table}").count() for f in refresh.FEEDS)
+    silver_rows = sum(n for (layer, _), n in rows.items() if layer == "silver")
+    assert spark.table("quality.rejected_rows").count() == bronze_rows - silver_rows
     done, ts2 = refresh.RunLog(spark).done("resume-test")
     assert ts2 == ts and len(done) == len(refresh.STEPS)
 
