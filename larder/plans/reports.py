@@ -171,6 +171,53 @@ def build_category_share(sales: DataFrame) -> DataFrame:
     return per.select("region", "year", "category", "revenue", share.alias("share"))
 
 
+def build_customer_cohorts(sales: DataFrame) -> DataFrame:
+    """Customers and revenue per first-purchase month and months since then.
+
+    Each resolved customer's first month is found with a partial aggregate,
+    activity is folded to customer-months, and only those two aggregates meet
+    in the join on customer id.
+    """
+    resolved = sales.where(F.col("customer_id").isNotNull())
+    idx = F.col("year") * 12 + F.col("month") - 1
+    active = resolved.groupBy("customer_id", idx.alias("_m")).agg(revenue().alias("_rev"))
+    first = active.groupBy("customer_id").agg(F.min("_m").alias("_first"))
+    j = active.join(first, "customer_id")
+    out = j.groupBy("_first", (F.col("_m") - F.col("_first")).alias("months_since")).agg(
+        F.count(F.lit(1)).alias("customers"), F.sum("_rev").cast(MONEY).alias("revenue"))
+    return out.select((F.floor(F.col("_first") / 12)).cast("int").alias("cohort_year"),
+                      (F.col("_first") % 12 + 1).cast("int").alias("cohort_month"),
+                      F.col("months_since").cast("int").alias("months_since"), "customers", "revenue")
+
+
+def build_promotion_uplift(sales: DataFrame, headers: DataFrame) -> DataFrame:
+    """Baskets, revenue and basket size with and without a promotion, per store and month.
+
+    Lines are folded to one row per basket before the join with the cleansed
+    headers (where the promotion is recorded), so the join moves baskets, not lines.
+    """
+    baskets = (sales.where(F.col("store_id").isNotNull())
+               .groupBy("transaction_id", "store_id", "year", "month")
+               .agg(revenue().alias("_value"), F.count(F.lit(1)).alias("_lines")))
+    flags = headers.select("transaction_id", F.col("promotion_id").isNotNull().alias("has_promotion"))
+    j = baskets.join(flags, "transaction_id")
+    return j.groupBy("store_id", "year", "month", "has_promotion").agg(
+        F.count(F.lit(1)).alias("baskets"), F.sum("_value").cast(MONEY).alias("revenue"),
+        F.avg(F.col("_value").cast("double")).alias("avg_basket_value"),
+        F.avg(F.col("_lines").cast("double")).alias("avg_lines"))
+
+
+def report_customer_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly first-purchase cohorts with their customers and revenue in later months."""
+    return build_customer_cohorts(build_vw_sales_flat(GoldBuilder(spark, source_dir)))
+
+
+def report_promotion_uplift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Basket value and size with and without a promotion, per store and month."""
+    g = GoldBuilder(spark, source_dir)
+    return build_promotion_uplift(build_vw_sales_flat(g), g.silver("sales_transactions"))
+
+
 def report_sales_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue, units, lines and transactions per year, month, region and category."""
     return build_sales_performance(build_vw_sales_flat(GoldBuilder(spark, source_dir)))
@@ -309,3 +356,17 @@ REPORT_CATEGORY_SHARE_SQL = over_layers(
     f"SELECT region, year, category, revenue, CASE WHEN sum(revenue) OVER (PARTITION BY region, year) = 0 "
     "THEN NULL ELSE CAST(revenue AS DOUBLE) / CAST(sum(revenue) OVER (PARTITION BY region, year) AS DOUBLE) END "
     f"AS share FROM (SELECT region, year, category, {_REV} AS revenue FROM vw_sales_flat GROUP BY ALL)")
+REPORT_CUSTOMER_COHORTS_SQL = over_layers(
+    ", cm AS (SELECT customer_id, year * 12 + month - 1 AS m, sum(line_total) AS rev FROM vw_sales_flat "
+    "WHERE customer_id IS NOT NULL GROUP BY ALL), fm AS (SELECT customer_id, min(m) AS f FROM cm GROUP BY ALL) "
+    "SELECT CAST(f // 12 AS INTEGER) AS cohort_year, CAST(f % 12 + 1 AS INTEGER) AS cohort_month, "
+    "CAST(m - f AS INTEGER) AS months_since, count(*) AS customers, "
+    "CAST(sum(coalesce(rev, 0)) AS DECIMAL(22,2)) AS revenue FROM cm JOIN fm USING (customer_id) "
+    "GROUP BY f, m - f")
+REPORT_PROMOTION_UPLIFT_SQL = over_layers(
+    ", b AS (SELECT transaction_id, store_id, year, month, coalesce(sum(line_total), 0) AS v, count(*) AS n "
+    "FROM vw_sales_flat WHERE store_id IS NOT NULL GROUP BY ALL) "
+    "SELECT b.store_id, b.year, b.month, h.promotion_id IS NOT NULL AS has_promotion, count(*) AS baskets, "
+    "CAST(sum(v) AS DECIMAL(22,2)) AS revenue, avg(CAST(v AS DOUBLE)) AS avg_basket_value, "
+    "avg(CAST(n AS DOUBLE)) AS avg_lines FROM b JOIN silver_sales_transactions h USING (transaction_id) "
+    "GROUP BY ALL")
