@@ -2,6 +2,8 @@
 
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from larder.plans import landing
@@ -19,9 +21,11 @@ def _expected(spark, source_dir, feed_name):
     return rule.build(both, "2026-01-01 00:00:00")
 
 
-def test_transactions_upsert_matches_union(spark, sf_tiny):
-    got = landing.landing_upsert_transactions(spark, sf_tiny)
-    assert spark_rows(got) == spark_rows(_expected(spark, sf_tiny, "sales_transactions"))
+@pytest.mark.parametrize("which", ["sf_tiny", "odd_dir"])
+def test_transactions_upsert_matches_union(spark, request, which):
+    folder = request.getfixturevalue(which)
+    got = landing.landing_upsert_transactions(spark, folder)
+    assert spark_rows(got) == spark_rows(_expected(spark, folder, "sales_transactions"))
 
 
 def test_order_lines_restart_skips_logged_files(spark, sf_tiny):
