@@ -169,19 +169,19 @@ def approx_basket_value_quantiles(spark: SparkSession, source_dir: str) -> DataF
 def approx_heavy_hitter_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """Products on at least 1% of all sales lines, with their line counts."""
     g = GoldBuilder(spark, source_dir)
-    return build_heavy_hitters(g.fact_sales(), g.dim_product())
+    return build_heavy_hitters(g.sales_rows(), g.dim_product())
 
 
 def product_pair_affinity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Product pairs bought together in at least 20 baskets, with support, confidence and lift."""
     g = GoldBuilder(spark, source_dir)
-    return build_product_pairs(g.fact_sales(), g.dim_product())
+    return build_product_pairs(g.sales_rows(), g.dim_product())
 
 
 def frequent_product_sets(spark: SparkSession, source_dir: str) -> DataFrame:
     """Product sets of any size in at least 0.5% of baskets."""
     g = GoldBuilder(spark, source_dir)
-    return build_frequent_sets(g.fact_sales(), g.dim_product())
+    return build_frequent_sets(g.sales_rows(), g.dim_product())
 
 
 def demand_forecast_product_store(spark: SparkSession, source_dir: str) -> DataFrame:

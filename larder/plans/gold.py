@@ -88,24 +88,32 @@ def dated_lines(lines: DataFrame, headers: DataFrame, dim_date: DataFrame) -> Da
     return joined.join(cal, joined["transaction_date"] == cal["_cal_date"], "inner").drop("_cal_date")
 
 
-def key_sales_lines(lines: DataFrame, headers: DataFrame, dim_date: DataFrame) -> tuple[DataFrame, int]:
-    """Dated order lines numbered 1..N by order-line id (``sales_fact_key``), and N."""
-    f = dated_lines(lines, headers, dim_date).select(
+def sales_lines(lines: DataFrame, headers: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """Order lines with their header's ids and the calendar key, before numbering."""
+    return dated_lines(lines, headers, dim_date).select(
         "date_key", "_h_customer", "_h_store", "_h_employee", "transaction_id", "order_line_id", "product_id",
         "quantity", "unit_price", "discount", F.col("line_total").cast("decimal(12,2)").alias("line_total"))
-    return assign_surrogate_key_counted(f, "order_line_id", "sales_fact_key")
+
+
+def key_sales_lines(lines: DataFrame, headers: DataFrame, dim_date: DataFrame) -> tuple[DataFrame, int]:
+    """Dated order lines numbered 1..N by order-line id (``sales_fact_key``), and N."""
+    return assign_surrogate_key_counted(sales_lines(lines, headers, dim_date), "order_line_id", "sales_fact_key")
 
 
 def resolve_sales_members(keyed: DataFrame, dim_customer: DataFrame, dim_product: DataFrame,
                           dim_store: DataFrame, dim_employee: DataFrame, run_ts: str,
                           rows: dict[str, int] | None = None) -> DataFrame:
-    """Swap the business ids of numbered sales lines for dimension keys (NULL when unknown)."""
+    """Swap the business ids of sales lines for dimension keys (NULL when unknown).
+
+    Lines that are not numbered (no ``sales_fact_key``) come out without that column.
+    """
     rows = rows or {}
     f = lookup(keyed, dim_customer, "_h_customer", "customer_id", ["customer_key"], rows=rows.get("dim_customer"))
     f = lookup(f, dim_product, "product_id", "product_id", ["product_key"], rows=rows.get("dim_product"))
     f = lookup(f, dim_store, "_h_store", "store_id", ["store_key"], rows=rows.get("dim_store"))
     f = lookup(f, dim_employee, "_h_employee", "employee_id", ["employee_key"], rows=rows.get("dim_employee"))
-    return f.select("sales_fact_key", "date_key", "customer_key", "product_key", "store_key", "employee_key",
+    first = ["sales_fact_key"] if "sales_fact_key" in keyed.columns else []
+    return f.select(*first, "date_key", "customer_key", "product_key", "store_key", "employee_key",
                     "transaction_id", "order_line_id", "quantity", "unit_price", "discount", "line_total",
                     timestamp_literal(run_ts).alias("load_ts"))
 
@@ -246,6 +254,21 @@ class GoldBuilder:
                                          self.dim_employee(), self.run_ts, self.rows)
         return self._once("fact_sales", make)
 
+    def sales_rows(self) -> DataFrame:
+        """The sales fact's rows for readers that never use ``sales_fact_key``.
+
+        Views and reports join the fact only on its dimension keys.  When the
+        numbered fact has not been built in this run, they get the same rows
+        resolved lazily, without numbering (which needs a sort and a checkpoint).
+        """
+        if "fact_sales" in self._cache:
+            return self._cache["fact_sales"]
+        self.dimensions()
+        return self._once("sales_rows", lambda: resolve_sales_members(
+            sales_lines(self.silver("order_lines"), self.silver("sales_transactions"), self.dim_date()),
+            self.dim_customer(), self.dim_product(), self.dim_store(), self.dim_employee(), self.run_ts,
+            self.rows))
+
     def fact_sales_targets(self) -> DataFrame:
         self.dimensions("dim_employee")
         return self._once("fact_sales_targets", lambda: build_fact_sales_targets(

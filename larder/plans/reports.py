@@ -253,7 +253,7 @@ def report_stock_cover_days(spark: SparkSession, source_dir: str) -> DataFrame:
 def report_sales_by_weekday(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue and traffic by ISO weekday."""
     g = GoldBuilder(spark, source_dir)
-    return build_sales_by_weekday(g.fact_sales(), g.dim_date())
+    return build_sales_by_weekday(g.sales_rows(), g.dim_date())
 
 
 def report_customer_lifetime(spark: SparkSession, source_dir: str) -> DataFrame:

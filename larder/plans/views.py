@@ -28,7 +28,7 @@ def build_vw_sales_flat(star: GoldBuilder) -> DataFrame:
     The calendar join is inner (every fact row has a calendar day); the other
     four are left joins, so an unresolved member shows as NULL.
     """
-    f = star.fact_sales()
+    f = star.sales_rows()
     f = f.join(F.broadcast(star.dim_date().select(
         "date_key", "calendar_date", "year", "quarter", "month", "month_name")), "date_key", "inner")
     f = _join_dim(f, star.dim_customer(), "customer_key", {"customer_id": "customer_id",
