@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark import StorageLevel
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -73,7 +74,11 @@ def baskets(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
 
 
 def frequent_itemsets(basket_df: DataFrame, min_count: int, total: int) -> DataFrame:
-    """All item sets in at least ``min_count`` baskets, via parallel FP-growth."""
+    """All item sets in at least ``min_count`` baskets, via parallel FP-growth.
+
+    ``basket_df`` should be persisted by the caller: FP-growth reads it several
+    times, and the sets it returns are computed lazily from it.
+    """
     if total == 0:
         spark = basket_df.sparkSession
         return spark.createDataFrame([], "items array<string>, freq bigint")
@@ -87,10 +92,17 @@ def frequent_itemsets(basket_df: DataFrame, min_count: int, total: int) -> DataF
 
 
 def build_product_pairs(fact: DataFrame, dim_product: DataFrame, min_count: int = 20) -> DataFrame:
-    """Product pairs in at least ``min_count`` baskets with support, confidence and lift."""
-    b = baskets(fact, dim_product)
+    """Product pairs in at least ``min_count`` baskets with support, confidence and lift.
+
+    The baskets and the frequent sets are each persisted once and read twice
+    (single-item counts and pairs), so the star is built and FP-growth runs
+    only once per call.
+    """
+    b = baskets(fact, dim_product).persist(StorageLevel.MEMORY_AND_DISK)
     total = b.count()
-    sets = frequent_itemsets(b, min_count, total)
+    sets = frequent_itemsets(b, min_count, total).where(F.size("items") <= 2).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    sets.count()
     singles = sets.where(F.size("items") == 1).select(F.col("items")[0].alias("_item"),
                                                       F.col("freq").alias("_n"))
     pairs = sets.where(F.size("items") == 2).select(
@@ -108,7 +120,7 @@ def build_product_pairs(fact: DataFrame, dim_product: DataFrame, min_count: int
 
 def build_frequent_sets(fact: DataFrame, dim_product: DataFrame, min_support: float = 0.005) -> DataFrame:
     """Every product set in at least ``min_support`` of the baskets."""
-    b = baskets(fact, dim_product)
+    b = baskets(fact, dim_product).persist(StorageLevel.MEMORY_AND_DISK)
     total = b.count()
     min_count = max(1, math.ceil(round(min_support * total, 9)))
     sets = frequent_itemsets(b, min_count, total)
