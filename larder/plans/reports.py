@@ -207,11 +207,48 @@ def build_promotion_uplift(sales: DataFrame, headers: DataFrame) -> DataFrame:
         F.avg(F.col("_lines").cast("double")).alias("avg_lines"))
 
 
+# Basket-size bands (number of sales lines in a basket): upper bound and label.
+BASKET_SIZE_BANDS = [(1, "1"), (2, "2"), (3, "3"), (5, "4-5"), (10, "6-10")]
+LARGEST_BASKET_BAND = "11+"
+
+
+def basket_size_band(lines: F.Column) -> F.Column:
+    """The band label of a basket with ``lines`` sales lines."""
+    band = None
+    for upper, label in BASKET_SIZE_BANDS:
+        band = (F.when(lines <= upper, F.lit(label)) if band is None
+                else band.when(lines <= upper, F.lit(label)))
+    return band.otherwise(F.lit(LARGEST_BASKET_BAND))
+
+
+def build_basket_size_distribution(sales: DataFrame) -> DataFrame:
+    """Baskets and revenue per store, month and basket-size band, with each band's share.
+
+    Lines fold to one row per basket with a partial aggregate (a huge basket
+    moves one partial row per task), baskets fold to bands the same way, and
+    the share window runs over the few band rows of each store-month.
+    """
+    baskets = (sales.where(F.col("store_id").isNotNull())
+               .groupBy("transaction_id", "store_id", "year", "month")
+               .agg(F.count(F.lit(1)).alias("_lines"), revenue().alias("_value")))
+    bands = baskets.groupBy("store_id", "year", "month",
+                            basket_size_band(F.col("_lines")).alias("basket_lines")).agg(
+        F.count(F.lit(1)).alias("baskets"), F.sum("_value").cast(MONEY).alias("revenue"))
+    month = Window.partitionBy("store_id", "year", "month")
+    return bands.select("store_id", "year", "month", "basket_lines", "baskets", "revenue",
+                        (F.col("baskets") / F.sum("baskets").over(month)).alias("basket_share"))
+
+
 def report_customer_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly first-purchase cohorts with their customers and revenue in later months."""
     return build_customer_cohorts(build_vw_sales_flat(GoldBuilder(spark, source_dir)))
 
 
+def report_basket_size_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Baskets per store and month by number of lines, to see how basket size moves."""
+    return build_basket_size_distribution(build_vw_sales_flat(GoldBuilder(spark, source_dir)))
+
+
 def report_promotion_uplift(spark: SparkSession, source_dir: str) -> DataFrame:
     """Basket value and size with and without a promotion, per store and month."""
     g = GoldBuilder(spark, source_dir)
@@ -370,3 +407,10 @@ REPORT_PROMOTION_UPLIFT_SQL = over_layers(
     "CAST(sum(v) AS DECIMAL(22,2)) AS revenue, avg(CAST(v AS DOUBLE)) AS avg_basket_value, "
     "avg(CAST(n AS DOUBLE)) AS avg_lines FROM b JOIN silver_sales_transactions h USING (transaction_id) "
     "GROUP BY ALL")
+REPORT_BASKET_SIZE_DISTRIBUTION_SQL = over_layers(
+    ", b AS (SELECT transaction_id, store_id, year, month, count(*) AS n, coalesce(sum(line_total), 0) AS v "
+    "FROM vw_sales_flat WHERE store_id IS NOT NULL GROUP BY ALL), "
+    "g AS (SELECT store_id, year, month, CASE WHEN n <= 1 THEN '1' WHEN n <= 2 THEN '2' WHEN n <= 3 THEN '3' "
+    "WHEN n <= 5 THEN '4-5' WHEN n <= 10 THEN '6-10' ELSE '11+' END AS basket_lines, count(*) AS baskets, "
+    "CAST(sum(v) AS DECIMAL(22,2)) AS revenue FROM b GROUP BY ALL) "
+    "SELECT *, baskets / sum(baskets) OVER (PARTITION BY store_id, year, month) AS basket_share FROM g")

@@ -144,3 +144,24 @@ def test_cleansing_ignores_order_and_accounts_for_every_row(spark, tmp_path_fact
     acct = build_row_accounting(bronze, silver.silver_inventory_levels(spark, a), fd.INVENTORY).collect()[0]
     assert acct.balanced and acct.bronze_rows == len(rows)
     assert build_rejected_rows(bronze, fd.INVENTORY).count() == len(rows) - len(sa)
+
+
+def test_basket_size_bands(spark):
+    from decimal import Decimal
+
+    from larder.plans.reports import build_basket_size_distribution
+
+    # Made-up sales lines: baskets of 1, 2, 3, 4, 5, 6, 10 and 11 lines in one
+    # store-month, one more single-line basket with a NULL amount, and a line
+    # with no store (left out).
+    rows = []
+    for size in (1, 2, 3, 4, 5, 6, 10, 11):
+        rows += [(f"T{size}", "S1", 2024, 3, Decimal("1.50"))] * size
+    rows += [("TNULL", "S1", 2024, 3, None), ("TX", None, 2024, 3, Decimal("9.00"))]
+    sales = spark.createDataFrame(rows, "transaction_id string, store_id string, year int, month int, "
+                                        "line_total decimal(12,2)")
+    got = {r.basket_lines: (r.baskets, r.revenue, r.basket_share)
+           for r in build_basket_size_distribution(sales).collect()}
+    assert got == {"1": (2, Decimal("1.50"), 2 / 9), "2": (1, Decimal("3.00"), 1 / 9),
+                   "3": (1, Decimal("4.50"), 1 / 9), "4-5": (2, Decimal("13.50"), 2 / 9),
+                   "6-10": (2, Decimal("24.00"), 2 / 9), "11+": (1, Decimal("16.50"), 1 / 9)}
