@@ -4,7 +4,8 @@ Rows are spread over hash buckets of the key (a partition column).  An upsert
 rewrites only the buckets its keys fall into: it reads those partitions,
 drops the replaced keys, adds the new rows, cuts the lineage with a reliable
 checkpoint (the job then no longer reads the files it overwrites) and
-overwrites just those partitions.  Replaying the same batch after a failure
+overwrites just those partitions, with large buckets spread over several
+write tasks.  Replaying the same batch after a failure
 writes the same rows again, so upserts are idempotent.
 """
 
@@ -63,7 +64,10 @@ class KeyedTable:
         current = self.read().withColumn(BUCKET, self._bucket()).where(F.col(BUCKET).isin(touched))
         kept = current.join(keys, [self.key, BUCKET], "left_anti")
         merged = kept.unionByName(rows.withColumn(BUCKET, self._bucket()))
-        merged = merged.repartition(BUCKET).checkpoint(eager=True)
+        # Rebalance on the bucket: a small bucket is written by one task (one
+        # file), while adaptive execution splits a large bucket into tasks of
+        # the advisory size instead of one task rewriting the whole bucket.
+        merged = merged.hint("rebalance", BUCKET).checkpoint(eager=True)
         (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(BUCKET).parquet(self.path))
         if not self._exists():
