@@ -19,17 +19,23 @@ from pyspark.sql import functions as F
 from larder.session import ensure_checkpoint_dir
 
 BUCKET = "_bucket"
-# File written once the first upsert has committed; readers wait for it.
+# File written once the first upsert has committed; readers wait for it.  It
+# holds the table's bucket count, which stays fixed for the table's life.
 MARKER = "_table_ready"
+# Session setting: bucket count of new tables.  More buckets make an upsert of
+# few keys rewrite a smaller share of a large table.
+BUCKETS_CONF = "larder.keyed.buckets"
+DEFAULT_BUCKETS = 16
 
 
 class KeyedTable:
-    def __init__(self, spark: SparkSession, path: str, key: str, schema: str, buckets: int = 16):
+    def __init__(self, spark: SparkSession, path: str, key: str, schema: str, buckets: int | None = None):
         self.spark = spark
         self.path = path
         self.key = key
         self.schema = schema
-        self.buckets = buckets
+        self.buckets = (self._stored_buckets() or buckets
+                        or int(spark.conf.get(BUCKETS_CONF, str(DEFAULT_BUCKETS))))
 
     def _marker(self):
         jvm = self.spark.sparkContext._jvm
@@ -41,6 +47,19 @@ class KeyedTable:
         p, fs = self._marker()
         return fs.exists(p)
 
+    def _stored_buckets(self) -> int | None:
+        """The bucket count recorded by the table's first upsert, if any."""
+        if not self._exists():
+            return None
+        p, fs = self._marker()
+        jvm = self.spark.sparkContext._jvm
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(p), "UTF-8"))
+        try:
+            line = reader.readLine()
+        finally:
+            reader.close()
+        return int(line) if line and line.strip().isdigit() else None
+
     def read(self) -> DataFrame:
         """The current rows (without the bucket column)."""
         if not self._exists():
@@ -72,4 +91,8 @@ class KeyedTable:
          .partitionBy(BUCKET).parquet(self.path))
         if not self._exists():
             p, fs = self._marker()
-            fs.create(p, True).close()
+            out = fs.create(p, True)
+            try:
+                out.writeBytes(str(self.buckets))
+            finally:
+                out.close()
