@@ -139,16 +139,22 @@ def build_fact_sales_targets(targets: DataFrame, dim_date: DataFrame, dim_employ
     Months outside the calendar drop out; two targets for one employee-month
     stay two rows.
     """
+    keyed = assign_surrogate_key(target_lines(targets, dim_date, dim_employee, rows),
+                                 "target_id", "sales_target_fact_key")
+    return keyed.select("sales_target_fact_key", "employee_key", "date_key", "target_id",
+                        "target_amount", timestamp_literal(run_ts).alias("load_ts"))
+
+
+def target_lines(targets: DataFrame, dim_date: DataFrame, dim_employee: DataFrame,
+                 rows: dict[str, int] | None = None) -> DataFrame:
+    """Targets of known employees with their month's calendar key, before numbering."""
     rows = rows or {}
     t = lookup(targets, dim_employee, "employee_id", "employee_id", ["employee_key"], how="inner",
                rows=rows.get("dim_employee"))
     t = t.withColumn("_month_start", F.make_date("target_year", "target_month", F.lit(1)))
     cal = F.broadcast(dim_date.select(F.col("calendar_date").alias("_cal_date"), "date_key"))
     t = t.join(cal, t["_month_start"] == cal["_cal_date"], "inner")
-    keyed = assign_surrogate_key(t.select("employee_key", "date_key", "target_id", "target_amount"),
-                                 "target_id", "sales_target_fact_key")
-    return keyed.select("sales_target_fact_key", "employee_key", "date_key", "target_id",
-                        "target_amount", timestamp_literal(run_ts).alias("load_ts"))
+    return t.select("employee_key", "date_key", "target_id", "target_amount")
 
 
 def build_fact_inventory_snapshot(inventory: DataFrame, dim_product: DataFrame, dim_store: DataFrame,
@@ -274,6 +280,19 @@ class GoldBuilder:
         return self._once("fact_sales_targets", lambda: build_fact_sales_targets(
             self.silver("sales_targets"), self.dim_date(), self.dim_employee(), self.run_ts, self.rows))
 
+    def target_rows(self) -> DataFrame:
+        """The target fact's rows for readers that never use ``sales_target_fact_key``.
+
+        Like ``sales_rows``: the numbered fact when this run built it, else the
+        same rows without numbering.
+        """
+        if "fact_sales_targets" in self._cache:
+            return self._cache["fact_sales_targets"]
+        self.dimensions("dim_employee")
+        return self._once("target_rows", lambda: target_lines(
+            self.silver("sales_targets"), self.dim_date(), self.dim_employee(), self.rows).select(
+                "*", timestamp_literal(self.run_ts).alias("load_ts")))
+
     def fact_inventory_snapshot(self) -> DataFrame:
         self.dimensions("dim_product", "dim_store")
         return self._once("fact_inventory_snapshot", lambda: build_fact_inventory_snapshot(

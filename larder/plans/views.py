@@ -52,7 +52,7 @@ def build_vw_sales_flat(star: GoldBuilder) -> DataFrame:
 
 def build_vw_sales_targets_flat(star: GoldBuilder) -> DataFrame:
     """Targets with their month and employee; inner joins."""
-    f = star.fact_sales_targets()
+    f = star.target_rows()
     f = f.join(F.broadcast(star.dim_date().select("date_key", "year", "month", "month_name")),
                "date_key", "inner")
     f = _join_dim(f, star.dim_employee(), "employee_key", {"employee_id": "employee_id",
