@@ -1,10 +1,11 @@
 """Near-duplicate documents by b-bit MinHash.
 
-A document is the set of its distinct runs of five lower-cased words.  One pass
-over the texts keeps, of each set's 128 minima, 32 band keys for finding
-candidates and only the lowest two bits of every minimum, packed into four
-longs.  Candidates' packed bits are compared with ``bit_count``, corrected for
-chance agreement, and what remains is confirmed on the full sets.
+A document is the set of its distinct runs of five lower-cased words.  Of each
+set's minima, the first 128 give 32 band keys for finding candidates.  Texts
+that share a band key keep only the lowest two bits of each of 512 minima,
+packed into sixteen longs.  Candidates' packed bits are compared with
+``bit_count``, corrected for chance agreement, and what remains is confirmed on
+the full sets.
 """
 
 from __future__ import annotations
@@ -19,16 +20,18 @@ from larder.llm.graph import components
 from larder.session import ensure_checkpoint_dir
 from larder.sources.tables import read_table
 
-BANDS, ROWS, BITS = 32, 4, 2
-MINIMA = BANDS * ROWS
+BANDS, ROWS = 32, 4
+MINIMA, BITS = 512, 2
 # A pair goes on to the exact test when its estimated similarity is at most this
-# far below the threshold: five standard errors of 128 two-bit minima.
-MARGIN = 0.25
+# far below the threshold: over four standard errors of 512 two-bit minima.
+MARGIN = 0.1
+# Members of a bucket's largest component that each other member is compared with.
+LEADERS = 4
 
 _rng = np.random.default_rng(20)
 _FACTORS = _rng.integers(0, 2**32, (MINIMA, 1), dtype=np.uint32) | np.uint32(1)
 _SHIFTS = _rng.integers(0, 2**32, (MINIMA, 1), dtype=np.uint32)
-_SKETCH = [f"s{i}" for i in range(MINIMA * BITS // 64)]
+SIGNATURE_LONGS = MINIMA * BITS // 64
 
 
 def shingle_set(words: np.ndarray, runs: np.ndarray, n: int) -> np.ndarray:
@@ -50,67 +53,68 @@ def _sets(texts: pa.Array, n: int):
             yield shingle_set(words[a:b], runs[a:max(a, b - n + 1)], n)
 
 
-def minima(shingles: np.ndarray) -> np.ndarray:
-    """The smallest value of each of the hash functions over a set."""
+def minima(shingles: np.ndarray, functions: int) -> np.ndarray:
+    """The smallest value of each of the first hash functions over a set."""
     low = shingles.astype(np.uint32)
-    found = np.full(MINIMA, 2**32 - 1, np.uint32)
-    for i in range(0, len(low), 2048):
-        np.minimum(found, (low[i:i + 2048] * _FACTORS + _SHIFTS).min(axis=1), out=found)
+    found = np.full(functions, 2**32 - 1, np.uint32)
+    for i in range(0, len(low), 1024):
+        np.minimum(found, (low[i:i + 1024] * _FACTORS[:functions] + _SHIFTS[:functions]).min(axis=1), out=found)
     return found
 
 
+def _lists(values: list[np.ndarray]) -> pa.Array:
+    at = np.cumsum([0, *map(len, values)])
+    return pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(np.concatenate([*values, np.zeros(0, np.uint64)]).view(np.int64)))
+
+
 def _profiles(n: int):
-    fields = [("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("content", pa.int64()),
-              *((s, pa.int64()) for s in _SKETCH), ("bands", pa.list_(pa.int64()))]
-    places = (np.arange(MINIMA) * BITS % 64).astype(np.uint64)
+    """Size, fingerprint and band keys of each document's set."""
+    steps = np.arange(1, BANDS + 1, dtype=np.uint64)
 
     def run(batches):
         for batch in batches:
-            sizes, contents, lows = [], [], []
+            sizes, contents, bands = [], [], []
             for s in _sets(batch.column(1), n):
                 sizes.append(len(s))
                 contents.append(np.add.reduce(s))
-                lows.append(minima(s))
-            lows = np.array(lows, np.uint32).reshape(-1, MINIMA)
-            packed = ((lows & np.uint32(2**BITS - 1)).astype(np.uint64) << places).reshape(len(lows), len(_SKETCH), -1)
-            sketch = np.bitwise_or.reduce(packed, axis=2).view(np.int64)
-            keys = np.repeat(np.arange(1, BANDS + 1, dtype=np.uint64)[None], len(lows), 0)
-            for r in range(ROWS):
-                keys = W.mix(keys * np.uint64(0x9E3779B97F4A7C15) + lows[:, r::ROWS])
-            yield pa.record_batch([
-                batch.column(0), pa.array(sizes, pa.int64()), pa.array(W.mix(np.array(contents, np.uint64)).view(np.int64)),
-                *(pa.array(sketch[:, i]) for i in range(len(_SKETCH))),
-                pa.ListArray.from_arrays(pa.array(np.arange(0, keys.size + 1, BANDS), pa.int32()), pa.array(keys.ravel().view(np.int64))),
-            ], schema=pa.schema(fields))
-
-    return run, ", ".join(["doc_id long, n_shingles long, content long", *(f"{s} long" for s in _SKETCH), "bands array<long>"])
-
-
-def _full_sets(n: int):
+                low, keys = minima(s, BANDS * ROWS), steps
+                for r in range(ROWS):
+                    keys = W.mix(keys * np.uint64(0x9E3779B97F4A7C15) + low[r::ROWS])
+                bands.append(keys)
+            yield pa.record_batch([batch.column(0), pa.array(sizes, pa.int64()), pa.array(W.mix(np.array(contents, np.uint64)).view(np.int64)),
+                                   _lists(bands)], names=["doc_id", "n_shingles", "content", "bands"])
+
+    return run
+
+
+def _signatures(n: int):
+    """Full set and packed signature of each text."""
+    places = (np.arange(MINIMA) * BITS % 64).astype(np.uint64)
+
     def run(batches):
         for batch in batches:
-            for first, data, offsets in W.text_blocks(batch.column(1)):
-                part = list(_sets(batch.column(1).slice(first, len(offsets) - 1), n))
-                at = np.cumsum([0, *map(len, part)])
-                values = pa.array(np.concatenate([*part, np.zeros(0, np.uint64)]).view(np.int64))
-                yield pa.record_batch([batch.column(0).slice(first, len(part)), pa.ListArray.from_arrays(pa.array(at, pa.int32()), values)],
-                                      names=["content", "shingles"])
+            for first, _, offsets in W.text_blocks(batch.column(1)):
+                sets = list(_sets(batch.column(1).slice(first, len(offsets) - 1), n))
+                low = np.array([minima(s, MINIMA) for s in sets]) & np.uint32(2**BITS - 1)
+                packed = (low.astype(np.uint64) << places).reshape(len(sets), SIGNATURE_LONGS, -1)
+                yield pa.record_batch([batch.column(0).slice(first, len(sets)), _lists(sets), _lists(list(np.bitwise_or.reduce(packed, axis=2)))],
+                                      names=["content", "shingles", "signature"])
 
     return run
 
 
 def estimated_similarity(left: str, right: str) -> Column:
-    """Jaccard similarity from two packed sketches, corrected for equal bits by chance."""
-    differ = sum(F.bit_count(_any_bit(F.col(f"{left}.{s}").bitwiseXOR(F.col(f"{right}.{s}")))) for s in _SKETCH)
+    """Jaccard similarity from two packed signatures, corrected for equal bits by chance."""
+    def differing(a: Column, b: Column) -> Column:
+        # The lowest bit of each two-bit field tells whether the field differs.
+        x = a.bitwiseXOR(b)
+        return F.bit_count(x.bitwiseOR(F.shiftrightunsigned(x, 1)).bitwiseAND(F.lit(0x5555555555555555)))
+
+    differ = F.aggregate(F.zip_with(left, right, differing), F.lit(0), lambda total, n: total + n)
     by_chance = 2.0 ** -BITS
     return ((1 - differ / MINIMA) - by_chance) / (1 - by_chance)
 
 
-def _any_bit(x: Column) -> Column:
-    """The lowest bit of each two-bit field tells whether the field has a bit."""
-    return x.bitwiseOR(F.shiftrightunsigned(x, 1)).bitwiseAND(F.lit(0x5555555555555555))
-
-
 def near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.75) -> DataFrame:
     """Group documents that are linked by a Jaccard similarity of ``threshold`` or more.
 
@@ -121,58 +125,60 @@ def near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.75) ->
     and are linked with nothing.  Rows that repeat a ``doc_id`` each get their
     row; a null ``doc_id`` never stands for a group of others.
 
-    Equal sets collapse to one node before candidates are sought.  In each
-    bucket of equal band keys all nodes are first compared with one member;
-    only nodes that are still in different components are then compared with
-    each other, so a group of copies costs as many comparisons as it has
-    members, not their square.
+    Equal sets collapse to one node before candidates are sought.  In a bucket of
+    equal band keys, nodes outside the largest component so far are first
+    compared with a few of its members, each by its best estimate.  Only those
+    still outside are compared with all others, so a group of copies costs about
+    as many comparisons as it has members, not their square.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     percent = round(100 * threshold)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    profile, schema = _profiles(words)
-    profiles = texts.mapInArrow(profile, schema).checkpoint()
-    nodes = profiles.filter("n_shingles > 0").groupBy("content").agg(
-        F.min("doc_id").alias("doc_id"), *(F.first(c).alias(c) for c in ("n_shingles", *_SKETCH, "bands")))
-    keys = nodes.select(F.explode("bands").alias("key"), "content")
+    profiles = texts.mapInArrow(_profiles(words), "doc_id long, n_shingles long, content long, bands array<long>").checkpoint()
+    nodes = (profiles.filter("n_shingles > 0").groupBy("content")
+             .agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands")))
+    keys = nodes.select(F.explode("bands").alias("key"), "content", "doc_id")
     shared = keys.groupBy("key").agg(F.count("*").alias("members")).filter("members > 1").select("key")
-    sketch = F.struct("n_shingles", *_SKETCH).alias("sketch")
-    buckets = (keys.join(shared, "key").join(nodes.select("content", sketch), "content")
-               .select("key", "content", "sketch").checkpoint())
+    buckets = keys.join(shared, "key").checkpoint()
 
-    # Full sets are made only for documents that share a bucket with another text.
-    wanted = (profiles.join(buckets.select("content").distinct(), "content", "left_semi")
-              .groupBy("content").agg(F.min("doc_id").alias("doc_id")).filter("doc_id IS NOT NULL"))
+    # Sets and signatures are made only for texts that share a bucket with another.
+    wanted = buckets.filter("doc_id IS NOT NULL").select("doc_id", "content").distinct()
     sets = (texts.join(wanted, "doc_id").select("content", "text")
-            .mapInArrow(_full_sets(words), "content long, shingles array<long>").dropDuplicates(["content"]).checkpoint())
-
-    plausible = estimated_similarity("a.sketch", "b.sketch") >= threshold - MARGIN
-    sizes = (100 * F.least("a.sketch.n_shingles", "b.sketch.n_shingles")
-             >= percent * F.greatest("a.sketch.n_shingles", "b.sketch.n_shingles"))
+            .mapInArrow(_signatures(words), "content long, shingles array<long>, signature array<long>").dropDuplicates(["content"]).checkpoint())
+    sketch = sets.select("content", F.struct(F.size("shingles").alias("n"), "signature").alias("sketch"))
+    placed = buckets.select("key", "content", F.col("content").alias("component"))
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         left = sets.select(F.col("content").alias("x"), F.col("shingles").alias("xs"))
         right = sets.select(F.col("content").alias("y"), F.col("shingles").alias("ys"))
         common = F.size(F.array_intersect("xs", "ys"))
-        return (pairs.distinct().join(left, "x").join(right, "y")
+        return (pairs.join(left, "x").join(right, "y")
                 .filter(100 * common >= percent * (F.size("xs") + F.size("ys") - common)).select("x", "y"))
 
-    pair = (F.col("a.content").alias("x"), F.col("b.content").alias("y"))
-    leaders = buckets.groupBy("key").agg(F.min_by(F.struct("content", "sketch"), F.xxhash64("content")).alias("leader"))
-    links = confirmed(buckets.alias("a").join(leaders.select("key", "leader.*").alias("b"), "key")
-                      .filter((F.col("a.content") != F.col("b.content")) & sizes & plausible).select(*pair)).checkpoint()
-
-    found = components(links)
-    placed = (buckets.join(found.withColumnRenamed("node", "content"), "content", "left")
-              .withColumn("component", F.coalesce("component", "content")))
-    groups = placed.groupBy("key", "component").agg(F.count("*").alias("members"))
-    largest = (groups.groupBy("key").agg(F.max_by("component", F.struct("members", "component")).alias("largest"), F.count("*").alias("parts"))
-               .filter("parts > 1").select("key", "largest"))
-    placed = placed.join(largest, "key").checkpoint()
-    rest = confirmed(placed.filter("component != largest").alias("a").join(placed.alias("b"), "key")
-                     .filter((F.col("a.component") != F.col("b.component")) & sizes & plausible)
-                     .select(F.least(*(F.col(f"{t}.content") for t in "ab")).alias("x"), F.greatest(*(F.col(f"{t}.content") for t in "ab")).alias("y")))
-    found = components(links.union(rest)).withColumnRenamed("node", "content")
+    estimate = estimated_similarity("a.sketch.signature", "b.sketch.signature")
+    plausible = ((100 * F.least("a.sketch.n", "b.sketch.n") >= percent * F.greatest("a.sketch.n", "b.sketch.n"))
+                 & (estimate >= threshold - MARGIN))
+    links = None
+    for last in (False, False, True):
+        sizes = placed.groupBy("key", "component").agg(F.count("*").alias("members"))
+        largest = (sizes.groupBy("key").agg(F.max_by("component", F.struct("members", F.xxhash64("component"))).alias("largest"),
+                                            F.count("*").alias("parts")).filter("parts > 1").select("key", "largest"))
+        mixed = placed.join(largest, "key").join(sketch, "content").checkpoint()
+        outside = mixed.filter("component != largest").alias("a")
+        if last:
+            pairs = (outside.join(mixed.alias("b"), (F.col("a.key") == F.col("b.key")) & (F.col("a.component") != F.col("b.component")) & plausible)
+                     .select(F.least("a.content", "b.content").alias("x"), F.greatest("a.content", "b.content").alias("y")).distinct())
+        else:
+            chosen = [F.min_by(F.struct("content", "sketch"), F.xxhash64("content", F.lit(i))) for i in range(LEADERS)]
+            leaders = (mixed.filter("component = largest").groupBy("key").agg(F.array_distinct(F.array(*chosen)).alias("leaders"))
+                       .select("key", F.inline("leaders")))
+            pairs = (outside.join(leaders.alias("b"), (F.col("a.key") == F.col("b.key")) & plausible)
+                     .groupBy(F.col("a.content").alias("x")).agg(F.max_by("b.content", estimate).alias("y")))
+        found = confirmed(pairs)
+        links = (found if links is None else links.union(found)).checkpoint()
+        found = components(links).withColumnRenamed("node", "content")
+        placed = (buckets.select("key", "content").join(found, "content", "left")
+                  .withColumn("component", F.coalesce("component", "content")))
 
     rows = (profiles.select("doc_id", "n_shingles", "content").join(found, "content", "left")
             .withColumn("component", F.coalesce("component", "content")))
