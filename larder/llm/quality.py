@@ -35,8 +35,8 @@ POLICIES = {
 }
 
 
-def measure(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and the counts that the rules use, one row per input row.
+def measure(docs: DataFrame, carry: str = "doc_id") -> DataFrame:
+    """The column ``carry`` and the counts that the rules use, one row per input row.
 
     ``word_chars`` are the characters in words, ``n_lines`` the lines that hold
     a word, ``n_dup_lines`` those equal to an earlier one, ``n_repeat_words`` the
@@ -45,15 +45,15 @@ def measure(docs: DataFrame) -> DataFrame:
     empty, and an empty text has zero of everything.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    split = docs.select("doc_id", text.alias("text")).select(
-        "doc_id", "text",
+    split = docs.select(carry, text.alias("text")).select(
+        carry, "text",
         F.filter(F.split("text", SPACE + "+"), lambda w: w != "").alias("words"),
         F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")).alias("lines"))
     word = lambda i: F.get("words", i)
     runs = F.when(F.size("words") >= 3, F.transform(
         F.slice("words", 1, F.greatest(F.size("words") - 2, F.lit(0))), lambda w, i: F.xxhash64(w, word(i + 1), word(i + 2))))
     counted = split.select(
-        "doc_id", F.size("words").cast("long").alias("n_words"), runs.alias("runs"),
+        carry, F.size("words").cast("long").alias("n_words"), runs.alias("runs"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         F.regexp_count("text", F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
         F.regexp_count("text", F.lit(r"\p{Lu}")).cast("long").alias("n_capitals"),
@@ -74,14 +74,14 @@ def measure(docs: DataFrame) -> DataFrame:
             .drop("runs", "placed", "starts"))
 
 
-def ledger(docs: DataFrame) -> DataFrame:
+def ledger(docs: DataFrame, carry: str = "doc_id") -> DataFrame:
     """The measurements of every document and ``failures``, one bit per failed rule.
 
     Needs ``doc_id`` and ``text`` and ignores other columns; repeated rows each
     get their row.
     """
     bits = [F.when(F.expr(condition), F.lit(1 << place)).otherwise(0) for place, condition in enumerate(RULES.values())]
-    return measure(docs).withColumn("failures", reduce(Column.bitwiseOR, bits).cast("long"))
+    return measure(docs, carry).withColumn("failures", reduce(Column.bitwiseOR, bits).cast("long"))
 
 
 def policy_mask(policy: str) -> int:
@@ -94,6 +94,12 @@ def passes(policy: str) -> Column:
     return F.col("failures").bitwiseAND(F.lit(policy_mask(policy))) == 0
 
 
+def keep_passing(docs: DataFrame, policy: str) -> DataFrame:
+    """The rows of ``docs`` whose text passes a policy, with all their columns."""
+    whole = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"), "text")
+    return ledger(whole, "row").filter(passes(policy)).select("row.*")
+
+
 def ablation(entries: DataFrame, policy: str) -> DataFrame:
     """What each rule of a policy rejects, and what only it rejects.
 

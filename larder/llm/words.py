@@ -17,8 +17,11 @@ import pyarrow.compute as pc
 # arrays stay small; one longer text makes a block of its own.
 BLOCK_BYTES = 1 << 20
 
-_SPACE = np.zeros(256, bool)
-_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+# Bytes that belong to words: all but white space, or only letters and digits (any
+# byte of a character beyond ASCII counts as a letter).
+WORD = np.ones(256, bool)
+WORD[[0x20, *range(0x09, 0x0E)]] = False
+LETTERS = np.array([chr(b).isalnum() or b > 127 for b in range(256)])
 _BYTE_VALUES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15
 _powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
@@ -75,9 +78,9 @@ def span_hash(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndar
     return mix((sums[ends] - sums[starts]) * powers(len(sums))[1][starts])
 
 
-def find_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def find_words(data: np.ndarray, offsets: np.ndarray, within: np.ndarray = WORD) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Starts and ends of all words, and the offsets between which each text's words lie."""
-    inside = ~_SPACE[data]
+    inside = within[data]
     before = np.zeros(len(data) + 1, bool)
     before[1:] = inside
     after = before[1:].copy()
@@ -91,11 +94,11 @@ def find_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts, ends, np.searchsorted(starts, offsets)
 
 
-def hashed_words(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
+def hashed_words(data: np.ndarray, offsets: np.ndarray, lower: bool = False, within: np.ndarray = WORD) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hashes of all words, and each text's offsets; ``lower`` folds A-Z to a-z."""
     if lower:
         data = np.where((data >= 65) & (data <= 90), data + 32, data).astype(np.uint8)
-    starts, ends, at = find_words(data, offsets)
+    starts, ends, at = find_words(data, offsets, within)
     return span_hash(running_hash(data), starts, ends), at
 
 
