@@ -23,8 +23,8 @@ from larder.sources.tables import read_table
 BANDS, ROWS = 32, 4
 MINIMA, BITS = 512, 2
 # A pair goes on to the exact test when its estimated similarity is at most this
-# far below the threshold: over four standard errors of 512 two-bit minima.
-MARGIN = 0.1
+# far below the threshold: three and a half standard errors of 512 two-bit minima.
+MARGIN = 0.08
 # Members of a bucket's largest component that each other member is compared with.
 LEADERS = 4
 
@@ -62,6 +62,14 @@ def minima(shingles: np.ndarray, functions: int) -> np.ndarray:
     return found
 
 
+def band_keys(low: np.ndarray) -> np.ndarray:
+    """One key for each band of a set's first minima."""
+    keys = np.arange(1, BANDS + 1, dtype=np.uint64)
+    for r in range(ROWS):
+        keys = W.mix(keys * np.uint64(0x9E3779B97F4A7C15) + low[r:BANDS * ROWS:ROWS])
+    return keys
+
+
 def _lists(values: list[np.ndarray]) -> pa.Array:
     at = np.cumsum([0, *map(len, values)])
     return pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(np.concatenate([*values, np.zeros(0, np.uint64)]).view(np.int64)))
@@ -69,7 +77,6 @@ def _lists(values: list[np.ndarray]) -> pa.Array:
 
 def _profiles(n: int):
     """Size, fingerprint and band keys of each document's set."""
-    steps = np.arange(1, BANDS + 1, dtype=np.uint64)
 
     def run(batches):
         for batch in batches:
@@ -77,10 +84,7 @@ def _profiles(n: int):
             for s in _sets(batch.column(1), n):
                 sizes.append(len(s))
                 contents.append(np.add.reduce(s))
-                low, keys = minima(s, BANDS * ROWS), steps
-                for r in range(ROWS):
-                    keys = W.mix(keys * np.uint64(0x9E3779B97F4A7C15) + low[r::ROWS])
-                bands.append(keys)
+                bands.append(band_keys(minima(s, BANDS * ROWS)))
             yield pa.record_batch([batch.column(0), pa.array(sizes, pa.int64()), pa.array(W.mix(np.array(contents, np.uint64)).view(np.int64)),
                                    _lists(bands)], names=["doc_id", "n_shingles", "content", "bands"])
 
@@ -88,17 +92,17 @@ def _profiles(n: int):
 
 
 def _signatures(n: int):
-    """Full set and packed signature of each text."""
+    """Full set, packed signature and band keys of each text."""
     places = (np.arange(MINIMA) * BITS % 64).astype(np.uint64)
 
     def run(batches):
         for batch in batches:
             for first, _, offsets in W.text_blocks(batch.column(1)):
                 sets = list(_sets(batch.column(1).slice(first, len(offsets) - 1), n))
-                low = np.array([minima(s, MINIMA) for s in sets]) & np.uint32(2**BITS - 1)
-                packed = (low.astype(np.uint64) << places).reshape(len(sets), SIGNATURE_LONGS, -1)
-                yield pa.record_batch([batch.column(0).slice(first, len(sets)), _lists(sets), _lists(list(np.bitwise_or.reduce(packed, axis=2)))],
-                                      names=["content", "shingles", "signature"])
+                low = np.array([minima(s, MINIMA) for s in sets])
+                packed = ((low & np.uint32(2**BITS - 1)).astype(np.uint64) << places).reshape(len(sets), SIGNATURE_LONGS, -1)
+                yield pa.record_batch([batch.column(0).slice(first, len(sets)), _lists(sets), _lists(list(np.bitwise_or.reduce(packed, axis=2))),
+                                       _lists([band_keys(x) for x in low])], names=["content", "shingles", "signature", "bands"])
 
     return run
 
@@ -144,8 +148,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.75) ->
     # Sets and signatures are made only for texts that share a bucket with another.
     wanted = buckets.filter("doc_id IS NOT NULL").select("doc_id", "content").distinct()
     sets = (texts.join(wanted, "doc_id").select("content", "text")
-            .mapInArrow(_signatures(words), "content long, shingles array<long>, signature array<long>").dropDuplicates(["content"]).checkpoint())
-    sketch = sets.select("content", F.struct(F.size("shingles").alias("n"), "signature").alias("sketch"))
+            .mapInArrow(_signatures(words), "content long, shingles array<long>, signature array<long>, bands array<long>").dropDuplicates(["content"]).checkpoint())
+    sketch = sets.select("content", F.struct(F.size("shingles").alias("n"), "signature", "bands").alias("sketch"))
     placed = buckets.select("key", "content", F.col("content").alias("component"))
 
     def confirmed(pairs: DataFrame) -> DataFrame:
@@ -166,7 +170,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.75) ->
         mixed = placed.join(largest, "key").join(sketch, "content").checkpoint()
         outside = mixed.filter("component != largest").alias("a")
         if last:
-            pairs = (outside.join(mixed.alias("b"), (F.col("a.key") == F.col("b.key")) & (F.col("a.component") != F.col("b.component")) & plausible)
+            # A pair counts in the first band that both share, and there once.
+            common = F.array_position(F.zip_with("a.sketch.bands", "b.sketch.bands", lambda x, y: x == y), True)
+            here = F.get("a.sketch.bands", (common - 1).cast("int")) == F.col("a.key")
+            pairs = (outside.join(mixed.alias("b"), (F.col("a.key") == F.col("b.key")) & (F.col("a.component") != F.col("b.component")) & plausible & here)
                      .select(F.least("a.content", "b.content").alias("x"), F.greatest("a.content", "b.content").alias("y")).distinct())
         else:
             chosen = [F.min_by(F.struct("content", "sketch"), F.xxhash64("content", F.lit(i))) for i in range(LEADERS)]
