@@ -149,7 +149,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.75) ->
     wanted = buckets.filter("doc_id IS NOT NULL").select("doc_id", "content").distinct()
     sets = (texts.join(wanted, "doc_id").select("content", "text")
             .mapInArrow(_signatures(words), "content long, shingles array<long>, signature array<long>, bands array<long>").dropDuplicates(["content"]).checkpoint())
-    sketch = sets.select("content", F.struct(F.size("shingles").alias("n"), "signature", "bands").alias("sketch"))
+    sketch = sets.select("content", F.struct(F.size("shingles").alias("n"), "signature").alias("sketch"))
+    marked = sets.select("content", F.struct(F.size("shingles").alias("n"), "signature", F.transform(
+        "bands", lambda b: b.bitwiseAND(F.lit(0x7FFFFFFF)).cast("int")).alias("bands")).alias("sketch"))
     placed = buckets.select("key", "content", F.col("content").alias("component"))
 
     def confirmed(pairs: DataFrame) -> DataFrame:
@@ -167,20 +169,23 @@ def near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.75) ->
         sizes = placed.groupBy("key", "component").agg(F.count("*").alias("members"))
         largest = (sizes.groupBy("key").agg(F.max_by("component", F.struct("members", F.xxhash64("component"))).alias("largest"),
                                             F.count("*").alias("parts")).filter("parts > 1").select("key", "largest"))
-        mixed = placed.join(largest, "key").join(sketch, "content").checkpoint()
-        outside = mixed.filter("component != largest").alias("a")
+        mixed = placed.join(largest, "key").checkpoint()
+        outside = mixed.filter("component != largest")
         if last:
             # A pair counts in the first band that both share, and there once.
             common = F.array_position(F.zip_with("a.sketch.bands", "b.sketch.bands", lambda x, y: x == y), True)
-            here = F.get("a.sketch.bands", (common - 1).cast("int")) == F.col("a.key")
-            pairs = (outside.join(mixed.alias("b"), (F.col("a.key") == F.col("b.key")) & (F.col("a.component") != F.col("b.component")) & plausible & here)
+            here = F.get("a.sketch.bands", (common - 1).cast("int")) == F.col("a.key").bitwiseAND(F.lit(0x7FFFFFFF)).cast("int")
+            pairs = (outside.join(marked, "content").alias("a")
+                     .join(mixed.join(marked, "content").alias("b"),
+                           (F.col("a.key") == F.col("b.key")) & (F.col("a.component") != F.col("b.component")) & plausible & here)
                      .select(F.least("a.content", "b.content").alias("x"), F.greatest("a.content", "b.content").alias("y")).distinct())
         else:
-            chosen = [F.min_by(F.struct("content", "sketch"), F.xxhash64("content", F.lit(i))) for i in range(LEADERS)]
+            chosen = [F.min_by("content", F.xxhash64("content", F.lit(i))) for i in range(LEADERS)]
             leaders = (mixed.filter("component = largest").groupBy("key").agg(F.array_distinct(F.array(*chosen)).alias("leaders"))
-                       .select("key", F.inline("leaders")))
-            pairs = (outside.join(leaders.alias("b"), (F.col("a.key") == F.col("b.key")) & plausible)
-                     .groupBy(F.col("a.content").alias("x")).agg(F.max_by("b.content", estimate).alias("y")))
+                       .select("key", F.explode("leaders").alias("y")))
+            pairs = (outside.join(leaders, "key").select(F.col("content").alias("x"), "y").distinct()
+                     .join(sketch.alias("a"), F.col("x") == F.col("a.content")).join(sketch.alias("b"), F.col("y") == F.col("b.content"))
+                     .filter(plausible).groupBy("x").agg(F.max_by("y", estimate).alias("y")))
         found = confirmed(pairs)
         links = (found if links is None else links.union(found)).checkpoint()
         found = components(links).withColumnRenamed("node", "content")
