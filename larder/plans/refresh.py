@@ -238,8 +238,9 @@ class RunLog:
         self.spark = spark
         self.table = _q(database, "step_log")
         ensure_database(spark, database)
+        location = f"{spark.catalog.getDatabase(database).locationUri}/step_log"
         spark.sql(f"CREATE TABLE IF NOT EXISTS {self.table} (run_id STRING, step STRING, run_ts STRING) "
-                  "USING parquet")
+                  f"USING parquet LOCATION '{location}'")
 
     def done(self, run_id: str) -> tuple[set[str], str | None]:
         rows = self.spark.table(self.table).where(F.col("run_id") == run_id).select("step", "run_ts").collect()

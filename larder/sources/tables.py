@@ -8,6 +8,7 @@ missing or mistyped fails the read instead of shifting the data.
 from __future__ import annotations
 
 import os
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,10 @@ from pyspark.sql.types import StringType, StructField, StructType
 from larder.plans.feeds import Feed
 
 
+# Stands between a table's name and the time of writing in its folder's name.
+VERSION_MARK = "-version-"
+
+
 def text_schema(columns) -> StructType:
     return StructType([StructField(c, StringType(), True) for c in columns])
 
@@ -34,19 +39,42 @@ def read_bronze(spark: SparkSession, source_dir: str, feed: Feed) -> DataFrame:
     return spark.read.schema(text_schema(feed.columns)).parquet(table_path(source_dir, feed.bronze_table))
 
 
+def _attach(spark: SparkSession, database: str, name: str, location: str) -> None:
+    spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
+    spark.sql(f"CREATE TABLE `{database}`.`{name}` USING parquet LOCATION '{location}'")
+
+
 def ensure_database(spark: SparkSession, name: str) -> None:
+    """Create a database if need be, with the tables that earlier sessions stored for it.
+
+    A session without a lasting catalog starts empty; it finds the newest
+    complete version of each table in the database's folder.
+    """
+    if spark.catalog.databaseExists(name):
+        return
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}`")
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(spark.catalog.getDatabase(name).locationUri)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    versions = sorted(s.getPath().getName() for s in files.listStatus(folder)) if files.exists(folder) else []
+    newest = {v.rpartition(VERSION_MARK)[0]: v for v in versions
+              if VERSION_MARK in v and files.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder, f"{v}/_SUCCESS"))}
+    for table, version in newest.items():
+        _attach(spark, name, table, f"{folder}/{version}")
 
 
 def replace_table(df: DataFrame, database: str, name: str) -> DataFrame:
     """Write ``df`` as ``database.name``, replacing any earlier contents.
 
-    Reruns therefore never accumulate rows.  Returns the stored table, so later
-    steps read what was written rather than recomputing it.
+    The rows go to a new folder, and the table moves there only when all are
+    written, so a failed write leaves the old table as it was.  Folders of
+    earlier versions stay until someone removes them.  Returns the stored table,
+    so later steps read what was written rather than recomputing it.
     """
     spark = df.sparkSession
     ensure_database(spark, database)
-    df.write.mode("overwrite").format("parquet").saveAsTable(f"`{database}`.`{name}`")
+    location = f"{spark.catalog.getDatabase(database).locationUri}/{name}{VERSION_MARK}{time.time_ns()}"
+    df.write.parquet(location)
+    _attach(spark, database, name, location)
     return spark.table(f"`{database}`.`{name}`")
 
 

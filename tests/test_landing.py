@@ -5,6 +5,8 @@ import os
 import datetime as dt
 import pytest
 
+from pyspark.sql import functions as F
+
 from larder.plans import feeds as fd
 from larder.sources.csv_files import read_feed_csv
 from larder.sources.landing import parse_landed_lines
@@ -57,3 +59,10 @@ def test_csv_file_reader_skips_malformed(spark, tmp_path):
     assert df.count() == 2
     assert rows[0].name == " padded " and rows[0].city is None and rows[0].region == "NA"
     assert rows[1].name is None and rows[1].city == "#N/A"
+
+
+def test_empty_first_field_counts(spark):
+    from larder.sources.landing import split_fields
+    lines = [(',a,"b,""c"""',), ('"x", y,',), (',',), ('one',)]
+    got = [r.f for r in spark.createDataFrame(lines, "line string").select(split_fields(F.col("line")).alias("f")).collect()]
+    assert got == [[None, "a", 'b,"c"'], ["x", "y", None], [None, None], ["one"]]

@@ -1,5 +1,10 @@
 """Loading CSV feed folders, inserting by name or position, and replacing tables."""
 
+import os
+import subprocess
+import sys
+
+import pytest
 from larder.plans import feeds as fd
 from larder.plans.refresh import load_feed_files
 from larder.sources.tables import insert_select, replace_table
@@ -26,3 +31,21 @@ def test_insert_select_by_name_and_position(spark):
     insert_select(spark.createDataFrame([("7", "y")], "r string, p string"), "ins.t", columns=["c", "a"])
     rows = sorted(spark.table("ins.t").collect(), key=lambda r: r.a)
     assert [(r.a, str(r.b) if r.b is not None else None, r.c) for r in rows] == [("x", "1.24", 5), ("y", None, 7)]
+
+
+def test_failed_write_keeps_the_old_table(spark):
+    replace_table(spark.range(3).toDF("n"), "kept", "t")
+    with pytest.raises(Exception):
+        replace_table(spark.range(3).selectExpr("raise_error('stop') AS n"), "kept", "t")
+    assert spark.table("kept.t").count() == 3
+
+
+def test_second_process_reads_and_replaces(tmp_path):
+    code = (
+        "import sys; from pyspark.sql import SparkSession; from larder.sources.tables import *\n"
+        f"s = SparkSession.builder.master('local[2]').config('spark.ui.enabled', 'false').config('spark.sql.warehouse.dir', {str(tmp_path)!r}).getOrCreate()\n"
+        "ensure_database(s, 'd'); print('rows', [s.table('d.' + t.name).count() for t in s.catalog.listTables('d')])\n"
+        "replace_table(s.range(int(sys.argv[1])).toDF('n'), 'd', 't')\n")
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    found = [subprocess.run([sys.executable, "-c", code, n], capture_output=True, text=True, cwd=root, check=True).stdout for n in ("5", "7", "1")]
+    assert [f.split("rows ")[1].strip() for f in found] == ["[]", "[5]", "[7]"]
