@@ -81,7 +81,10 @@ def ledger(docs: DataFrame, carry: str = "doc_id") -> DataFrame:
     get their row.
     """
     bits = [F.when(F.expr(condition), F.lit(1 << place)).otherwise(0) for place, condition in enumerate(RULES.values())]
-    return measure(docs, carry).withColumn("failures", reduce(Column.bitwiseOR, bits).cast("long"))
+    entries = measure(docs, carry).withColumn("failures", reduce(Column.bitwiseOR, bits).cast("long"))
+    # A filter on the ledger must not be pushed into the measurements, where it would
+    # repeat them for every word; it can't pass a generated row.
+    return entries.select(F.inline(F.array(F.struct(*entries.columns))))
 
 
 def policy_mask(policy: str) -> int:
