@@ -1,16 +1,20 @@
 """Remove passages that repeat, word by word or byte by byte.
 
-A window is a fixed number of consecutive words or bytes, an edge of a de Bruijn
-graph over the corpus.  Windows that follow each other and share their smallest
-run form one path, named by that run.  Only paths whose run occurs elsewhere are
-opened into single edges, which are then compared exactly; covered stretches are
-cut from the texts.
+A window is a fixed number of consecutive words or bytes: an edge of a de Bruijn
+graph over the corpus.  A rolling hash picks one short run in every window, and
+neighbouring windows that share it form a path, which is compared as a whole.
+Joins then split the corpus's paths into three kinds: runs found at one place
+only, whose windows cannot repeat; paths that repeat as they are; and paths that
+branch, because their run occurs elsewhere between other words.  Only branching
+paths are opened into single windows, and covered stretches are cut from the texts.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable
+import uuid
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +25,18 @@ from larder.llm import words as W
 from larder.session import ensure_checkpoint_dir
 from larder.sources.tables import read_table
 
-PASSAGE_WORDS, PASSAGE_BYTES = 13, 400
+
+@dataclass(frozen=True)
+class Unit:
+    """What texts are compared in: words or bytes, the window's length and that of the runs which name paths."""
+
+    words: bool
+    window: int
+    run: int
+
+
+PASSAGES = Unit(words=True, window=13, run=5)
+STRINGS = Unit(words=False, window=400, run=32)
 
 
 def smallest_runs(runs: np.ndarray, n: int) -> np.ndarray:
@@ -36,76 +51,153 @@ def smallest_runs(runs: np.ndarray, n: int) -> np.ndarray:
     return np.minimum(behind[:count], ahead[n - 1:n - 1 + count])
 
 
-def _word_windows(column: pa.Array):
-    """For each text, the hashes of its windows and of its runs of five words."""
-    for _, data, offsets in W.text_blocks(column):
-        words, at = W.hashed_words(data, offsets)
-        for a, b in zip(at[:-1], at[1:]):
-            yield W.run_hashes(words[a:b], PASSAGE_WORDS), W.run_hashes(words[a:b], 5)
+class Block:
+    """The windows and paths of a few whole texts.
 
+    ``starts`` are the places of all windows that lie within one text, ``path``
+    the path of each.  ``names`` are the hashes of the paths' runs, ``contents``
+    those of all that a path covers, ``rows`` the texts that hold them.
+    """
 
-def _byte_windows(column: pa.Array):
-    """For each text, the hashes of its windows and of its runs of 32 bytes."""
-    for _, data, offsets in W.text_blocks(column):
-        sums = W.running_hash(data)
-        for a, b in zip(offsets[:-1], offsets[1:]):
-            yield tuple(W.span_hash(sums, s := np.arange(a, max(a, b - n + 1)), s + n) for n in (PASSAGE_BYTES, 32))
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, unit: Unit):
+        if unit.words:
+            self.word_starts, self.word_ends, self.at = W.find_words(data, offsets)
+            values = W.span_hash(W.running_hash(data), self.word_starts, self.word_ends)
+        else:
+            values, self.at = W.byte_values(data), offsets
+        self.sums, self.window = W.running_sums(values), unit.window
+        size = len(values)
+        row = np.repeat(np.arange(len(self.at) - 1), np.diff(self.at))
+        self.starts = np.flatnonzero(np.arange(size) + unit.window <= self.at[1:][row])
+        if not len(self.starts):
+            self.path = self.rows = np.zeros(0, np.int64)
+            self.names = self.contents = np.zeros(0, np.uint64)
+            return
+        begins = np.arange(size - unit.run + 1)
+        runs = W.span_hash(self.sums, begins, begins + unit.run)
+        # Upper half: the run's hash; lower half: its place, so the first of equal runs wins.
+        ranked = runs >> np.uint64(32) << np.uint64(32) | begins.astype(np.uint64)
+        place = (smallest_runs(ranked, unit.window - unit.run + 1)[self.starts] & np.uint64(0xFFFFFFFF)).astype(np.int64)
+        first = np.flatnonzero(np.diff(place, prepend=-1))
+        last = np.append(first[1:], len(place)) - 1
+        self.path = np.repeat(np.arange(len(first)), last - first + 1)
+        self.names = runs[place[first]]
+        self.contents = W.span_hash(self.sums, self.starts[first], self.starts[last] + unit.window)
+        self.rows = row[self.starts[first]]
+
+    def edges(self, chosen: np.ndarray) -> np.ndarray:
+        """Hashes of the chosen windows."""
+        return W.span_hash(self.sums, self.starts[chosen], self.starts[chosen] + self.window)
+
+    def covered(self, chosen: np.ndarray) -> np.ndarray:
+        """Which words or bytes lie in one of the chosen windows."""
+        steps = np.zeros(len(self.sums), np.int64)
+        steps[self.starts[chosen]] += 1
+        np.subtract.at(steps, self.starts[chosen] + self.window, 1)
+        return np.cumsum(steps[:-1]) > 0
+
+
+def _blocks(batch: pa.RecordBatch, unit: Unit) -> Iterator[tuple[pa.RecordBatch, np.ndarray, Block]]:
+    """The rows, bytes and windows of each block of a batch's texts."""
+    for first, data, offsets in W.text_blocks(batch.column("text")):
+        yield batch.slice(first, len(offsets) - 1), data, Block(data, offsets, unit)
+
+
+def _listed(rows: pa.RecordBatch, column: str, owner: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Whether each hash is in the list that its own row holds in ``column``."""
+    lists = rows.column(column)
+    sizes = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+    held = lists.flatten().to_numpy(zero_copy_only=False).view(np.uint64)
+    # A row's number is mixed in, so that one lookup serves the whole block.
+    salt = W.mix(np.arange(1, len(rows) + 1, dtype=np.uint64))
+    return np.isin(hashes ^ salt[owner], held ^ np.repeat(salt, sizes))
+
+
+def _record(doc_id: pa.Array, owner: np.ndarray, **hashes: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch([doc_id.take(pa.array(owner)), *(pa.array(h.view(np.int64)) for h in hashes.values())], names=["doc_id", *hashes])
+
+
+def _stored(rows: DataFrame) -> DataFrame:
+    """Write rows to the shared folder and read them back.
+
+    Later jobs do not repeat the work, and a join with the result can split hot keys.
+    """
+    folder = f"{ensure_checkpoint_dir(rows.sparkSession)}/repeats-{uuid.uuid4()}"
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def repeated_windows(texts: DataFrame, windows: Callable, elsewhere: bool) -> DataFrame:
-    """Each document's windows that repeat, as ``doc_id, found`` with an array of hashes.
+def repeated_windows(texts: DataFrame, unit: Unit, elsewhere: bool) -> DataFrame:
+    """What repeats in each document: ``doc_id, gone, found``.
 
-    With ``elsewhere`` a window counts if it starts at any other place, else only
-    if it also starts in a document with a smaller id.  A window that many
-    documents share is first summed up in each task.
+    ``gone`` lists contents of paths, ``found`` hashes of single windows.  With
+    ``elsewhere`` a window counts if it starts at any other place, else only if
+    it also starts in a document with a smaller id.
     """
     def paths(batches):
         for batch in batches:
-            for doc_id, (edges, runs) in zip(batch.column(0), windows(batch.column(1))):
-                if len(edges):
-                    held, n = np.unique(runs, return_counts=True)
-                    used = np.unique(smallest_runs(runs, len(runs) - len(edges) + 1))
-                    yield _counted(doc_id, used, n[np.searchsorted(held, used)])
+            for rows, _, block in _blocks(batch, unit):
+                yield _record(rows.column("doc_id"), block.rows, name=block.names, content=block.contents)
 
-    def edges_of(batches):
+    def windows(batches):
         for batch in batches:
-            for doc_id, opened, (edges, runs) in zip(batch.column(0), batch.column(2), windows(batch.column(1))):
-                known = np.asarray(opened.values).view(np.uint64)
-                yield _counted(doc_id, *np.unique(edges[np.isin(smallest_runs(runs, len(runs) - len(edges) + 1), known)], return_counts=True))
+            for rows, _, block in _blocks(batch, unit):
+                open_, gone, led = (_listed(rows, c, block.rows, h) for c, h in (("opened", block.names), ("gone", block.contents), ("led", block.contents)))
+                # A repeated path is opened in one document only, for the others to be compared with.
+                chosen = np.flatnonzero((open_ & (led | ~gone))[block.path])
+                shared = gone[block.path[chosen]].astype(np.int64) + 1
+                yield _record(rows.column("doc_id"), block.rows[block.path[chosen]], hash=block.edges(chosen), n=shared)
 
-    def repeated(rows: DataFrame) -> DataFrame:
-        totals = rows.groupBy("hash").agg(F.sum("n").alias("total"), F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-        return totals.filter("total > 1" if elsewhere else "first < last").select("hash", "first")
-
-    schema = "doc_id long, hash long, n long"
     named = texts.filter("doc_id IS NOT NULL")
-    runs = named.mapInArrow(paths, schema)
-    opened = runs.join(repeated(runs), "hash").groupBy("doc_id").agg(F.collect_set("hash").alias("opened"))
-    edges = named.join(opened, "doc_id").select("doc_id", "text", "opened").mapInArrow(edges_of, schema).checkpoint()
-    matches = edges.join(repeated(edges), "hash")
-    return (matches if elsewhere else matches.filter("first < doc_id")).groupBy("doc_id").agg(F.collect_set("hash").alias("found"))
+    every = named.mapInArrow(paths, "doc_id long, name long, content long")
+    names = _stored(every.groupBy("name").agg(F.count("*").alias("n")).filter("n > 1").select("name"))
+    shared = _stored(every.join(names, "name"))
+    contents = _stored(shared.groupBy("content").agg(F.count("*").alias("n"), F.min("doc_id").alias("first")).filter("n > 1"))
+    branching = _stored(shared.groupBy("name").agg(F.min("content").alias("a"), F.max("content").alias("b")).filter("a != b").select("name"))
+    gone = contents.select("content", "first")
+    repeats = shared.join(gone, "content").filter("true" if elsewhere else "first < doc_id")
+    lists = (repeats.select("doc_id", F.col("content").alias("gone"), F.when(F.lit(elsewhere) & (F.col("first") == F.col("doc_id")), F.col("content")).alias("led"),
+                            F.lit(None).cast("long").alias("opened"))
+             .union(shared.join(branching, "name").select("doc_id", F.lit(None), F.lit(None), "name"))
+             .groupBy("doc_id").agg(*(F.collect_set(c).alias(c) for c in ("gone", "led", "opened"))))
+    lists = _stored(lists)
+    edges = _stored(named.join(lists.filter(F.size("opened") > 0), "doc_id").mapInArrow(windows, "doc_id long, hash long, n long"))
+    totals = edges.groupBy("hash").agg(F.sum("n").alias("n"), F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    totals = _stored(totals.filter("n > 1" if elsewhere else "first < last").select("hash", "first"))
+    found = edges.join(totals, "hash").filter("true" if elsewhere else "first < doc_id").groupBy("doc_id").agg(F.collect_set("hash").alias("found"))
+    return lists.select("doc_id", "gone").join(found, "doc_id", "left")
+
+
+def _cut(docs: DataFrame, unit: Unit, elsewhere: bool, schema: str, digest) -> DataFrame:
+    """Mark what repeats in every text and let ``digest`` work out its row."""
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
 
+    def cut(batches):
+        for batch in batches:
+            for rows, data, block in _blocks(batch, unit):
+                chosen = _listed(rows, "gone", block.rows, block.contents)[block.path]
+                left = np.flatnonzero(~chosen)
+                chosen[left] = _listed(rows, "found", block.rows[block.path[left]], block.edges(left))
+                covered = block.covered(np.flatnonzero(chosen))
+                results = [digest(data, block, covered, a, b) for a, b in zip(block.at[:-1], block.at[1:])]
+                yield pa.record_batch([rows.column("doc_id"), *map(pa.array, zip(*results))], names=["doc_id", *names])
 
-def _counted(doc_id: pa.Scalar, hashes: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch([pa.array(np.full(len(hashes), doc_id.as_py(), np.int64)), pa.array(hashes.view(np.int64)), pa.array(n.astype(np.int64))],
-                           names=["doc_id", "hash", "n"])
+    names = [part.split()[0] for part in schema.split(", ")]
+    return (texts.join(repeated_windows(texts, unit, elsewhere), "doc_id", "left").select("doc_id", "text", "gone", "found")
+            .mapInArrow(cut, f"doc_id long, {schema}"))
 
 
-def covered(edges: np.ndarray, found: pa.Scalar, window: int, size: int) -> np.ndarray:
-    """Which of a text's words or bytes lie in one of the found windows."""
-    if not found.is_valid or not len(edges):
-        return np.zeros(size, bool)
-    steps = np.zeros(size + 1, int)
-    starts = np.flatnonzero(np.isin(edges, np.asarray(found.values).view(np.uint64)))
-    np.add.at(steps, starts, 1)
-    np.add.at(steps, starts + window, -1)
-    return np.cumsum(steps[:-1]) > 0
+def _kept_words(data: np.ndarray, block: Block, covered: np.ndarray, a: int, b: int) -> tuple:
+    left = np.flatnonzero(~covered[a:b]) + a
+    text = memoryview(data)
+    kept = b" ".join(text[s:e] for s, e in zip(block.word_starts[left].tolist(), block.word_ends[left].tolist()))
+    return int(b - a), int(covered[a:b].sum()), hashlib.sha256(kept).hexdigest(), kept.decode()
 
 
-def _with_windows(docs: DataFrame, windows: Callable, elsewhere: bool) -> DataFrame:
-    ensure_checkpoint_dir(docs.sparkSession)
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return texts.join(repeated_windows(texts, windows, elsewhere), "doc_id", "left").select("doc_id", "text", "found")
+def _kept_bytes(data: np.ndarray, block: Block, covered: np.ndarray, a: int, b: int) -> tuple:
+    gone = covered[a:b]
+    spans = int(np.count_nonzero(np.diff(gone.astype(np.int8), prepend=0) == 1))
+    return int(b - a), int(gone.sum()), spans, hashlib.sha256(data[a:b][~gone].tobytes()).hexdigest()
 
 
 def without_repeated_passages(docs: DataFrame) -> DataFrame:
@@ -116,16 +208,7 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
     the remaining words joined by a space.  Null and short texts lose nothing,
     nor do rows without an id, and rows of one id never cut each other.
     """
-    def cut(batches):
-        for batch in batches:
-            for doc_id, value, found, (edges, _) in zip(batch.column(0), batch.column(1), batch.column(2), _word_windows(batch.column(1))):
-                words = (value.as_py() or "").encode().split()
-                gone = covered(edges, found, PASSAGE_WORDS, len(words))
-                kept = b" ".join(w for w, g in zip(words, gone) if not g)
-                yield pa.record_batch([[doc_id.as_py()], [len(words)], [int(gone.sum())], [hashlib.sha256(kept).hexdigest()], [kept.decode()]], schema=out)
-
-    out = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept_sha256", pa.string()), ("kept", pa.string())])
-    return _with_windows(docs, _word_windows, False).mapInArrow(cut, "doc_id long, n_words long, n_removed long, kept_sha256 string, kept string")
+    return _cut(docs, PASSAGES, False, "n_words long, n_removed long, kept_sha256 string, kept string", _kept_words)
 
 
 def without_repeated_bytes(docs: DataFrame) -> DataFrame:
@@ -135,16 +218,7 @@ def without_repeated_bytes(docs: DataFrame) -> DataFrame:
     n_bytes, n_removed, n_spans, kept_sha256``, one row per input row.  Null and
     short texts lose nothing, nor do rows without an id.
     """
-    def cut(batches):
-        for batch in batches:
-            for doc_id, value, found, (edges, _) in zip(batch.column(0), batch.column(1), batch.column(2), _byte_windows(batch.column(1))):
-                data = np.frombuffer((value.as_py() or "").encode(), np.uint8)
-                gone = covered(edges, found, PASSAGE_BYTES, len(data))
-                spans = int((gone & ~np.concatenate([[False], gone[:-1]])[:len(gone)]).sum())
-                yield pa.record_batch([[doc_id.as_py()], [len(data)], [int(gone.sum())], [spans], [hashlib.sha256(data[~gone].tobytes()).hexdigest()]], schema=out)
-
-    out = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept_sha256", pa.string())])
-    return _with_windows(docs, _byte_windows, True).mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+    return _cut(docs, STRINGS, True, "n_bytes long, n_removed long, n_spans long, kept_sha256 string", _kept_bytes)
 
 
 def document_passages(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -66,11 +66,21 @@ def text_blocks(column: pa.Array, size: int = BLOCK_BYTES) -> Iterator[tuple[int
         first = last
 
 
+def byte_values(data: np.ndarray) -> np.ndarray:
+    """The value that stands for each byte in hashes."""
+    return _BYTE_VALUES[data]
+
+
+def running_sums(values: np.ndarray) -> np.ndarray:
+    """Prefix sums from which ``span_hash`` gets the hash of any span of the values."""
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * powers(len(values) + 1)[0][:-1], out=sums[1:])
+    return sums
+
+
 def running_hash(data: np.ndarray) -> np.ndarray:
     """Prefix sums from which ``span_hash`` gets the hash of any span of bytes."""
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * powers(len(data) + 1)[0][:-1], out=sums[1:])
-    return sums
+    return running_sums(byte_values(data))
 
 
 def span_hash(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
