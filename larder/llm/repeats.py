@@ -12,7 +12,6 @@ paths are opened into single windows, and covered stretches are cut from the tex
 from __future__ import annotations
 
 import hashlib
-import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.llm import words as W
-from larder.session import ensure_checkpoint_dir
+from larder.llm.storage import stored
 from larder.sources.tables import read_table
 
 
@@ -117,16 +116,6 @@ def _record(doc_id: pa.Array, owner: np.ndarray, **hashes: np.ndarray) -> pa.Rec
     return pa.record_batch([doc_id.take(pa.array(owner)), *(pa.array(h.view(np.int64)) for h in hashes.values())], names=["doc_id", *hashes])
 
 
-def _stored(rows: DataFrame) -> DataFrame:
-    """Write rows to the shared folder and read them back.
-
-    Later jobs do not repeat the work, and a join with the result can split hot keys.
-    """
-    folder = f"{ensure_checkpoint_dir(rows.sparkSession)}/repeats-{uuid.uuid4()}"
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
-
-
 def repeated_windows(texts: DataFrame, unit: Unit, elsewhere: bool) -> DataFrame:
     """What repeats in each document: ``doc_id, gone, found``.
 
@@ -150,20 +139,20 @@ def repeated_windows(texts: DataFrame, unit: Unit, elsewhere: bool) -> DataFrame
 
     named = texts.filter("doc_id IS NOT NULL")
     every = named.mapInArrow(paths, "doc_id long, name long, content long")
-    names = _stored(every.groupBy("name").agg(F.count("*").alias("n")).filter("n > 1").select("name"))
-    shared = _stored(every.join(names, "name"))
-    contents = _stored(shared.groupBy("content").agg(F.count("*").alias("n"), F.min("doc_id").alias("first")).filter("n > 1"))
-    branching = _stored(shared.groupBy("name").agg(F.min("content").alias("a"), F.max("content").alias("b")).filter("a != b").select("name"))
+    names = stored(every.groupBy("name").agg(F.count("*").alias("n")).filter("n > 1").select("name"))
+    shared = stored(every.join(names, "name"))
+    contents = stored(shared.groupBy("content").agg(F.count("*").alias("n"), F.min("doc_id").alias("first")).filter("n > 1"))
+    branching = stored(shared.groupBy("name").agg(F.min("content").alias("a"), F.max("content").alias("b")).filter("a != b").select("name"))
     gone = contents.select("content", "first")
     repeats = shared.join(gone, "content").filter("true" if elsewhere else "first < doc_id")
     lists = (repeats.select("doc_id", F.col("content").alias("gone"), F.when(F.lit(elsewhere) & (F.col("first") == F.col("doc_id")), F.col("content")).alias("led"),
                             F.lit(None).cast("long").alias("opened"))
              .union(shared.join(branching, "name").select("doc_id", F.lit(None), F.lit(None), "name"))
              .groupBy("doc_id").agg(*(F.collect_set(c).alias(c) for c in ("gone", "led", "opened"))))
-    lists = _stored(lists)
-    edges = _stored(named.join(lists.filter(F.size("opened") > 0), "doc_id").mapInArrow(windows, "doc_id long, hash long, n long"))
+    lists = stored(lists)
+    edges = stored(named.join(lists.filter(F.size("opened") > 0), "doc_id").mapInArrow(windows, "doc_id long, hash long, n long"))
     totals = edges.groupBy("hash").agg(F.sum("n").alias("n"), F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    totals = _stored(totals.filter("n > 1" if elsewhere else "first < last").select("hash", "first"))
+    totals = stored(totals.filter("n > 1" if elsewhere else "first < last").select("hash", "first"))
     found = edges.join(totals, "hash").filter("true" if elsewhere else "first < doc_id").groupBy("doc_id").agg(F.collect_set("hash").alias("found"))
     return lists.select("doc_id", "gone").join(found, "doc_id", "left")
 
