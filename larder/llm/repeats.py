@@ -7,16 +7,22 @@ Joins then split the corpus's paths into three kinds: runs found at one place
 only, whose windows cannot repeat; paths that repeat as they are; and paths that
 branch, because their run occurs elsewhere between other words.  Only branching
 paths are opened into single windows, and covered stretches are cut from the texts.
+
+For byte strings, the rolling hash also parses texts into phrases: each goes from one
+trigger to the end of the next, so no phrase begins another.  A window can only repeat if
+every whole phrase in it does, which rules out nearly all windows around a difference.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,15 +33,20 @@ from larder.sources.tables import read_table
 
 @dataclass(frozen=True)
 class Unit:
-    """What texts are compared in: words or bytes, the window's length and that of the runs which name paths."""
+    """What texts are compared in: words or bytes.
+
+    ``window`` is a window's length and ``run`` that of the runs which name paths.
+    About one run in ``phrase`` is a trigger that ends a phrase; with 0 there are none.
+    """
 
     words: bool
     window: int
     run: int
+    phrase: int = 0
 
 
 PASSAGES = Unit(words=True, window=13, run=5)
-STRINGS = Unit(words=False, window=400, run=32)
+STRINGS = Unit(words=False, window=400, run=32, phrase=64)
 
 
 def smallest_runs(runs: np.ndarray, n: int) -> np.ndarray:
@@ -56,6 +67,7 @@ class Block:
     ``starts`` are the places of all windows that lie within one text, ``path``
     the path of each.  ``names`` are the hashes of the paths' runs, ``contents``
     those of all that a path covers, ``rows`` the texts that hold them.
+    ``phrases`` are hashes too, with their texts, starts and ends.
     """
 
     def __init__(self, data: np.ndarray, offsets: np.ndarray, unit: Unit):
@@ -64,14 +76,16 @@ class Block:
             values = W.span_hash(W.running_hash(data), self.word_starts, self.word_ends)
         else:
             values, self.at = W.byte_values(data), offsets
-        self.sums, self.window = W.running_sums(values), unit.window
-        size = len(values)
+        self.window, self.size = unit.window, len(values)
+        size = self.size
         row = np.repeat(np.arange(len(self.at) - 1), np.diff(self.at))
         self.starts = np.flatnonzero(np.arange(size) + unit.window <= self.at[1:][row])
         if not len(self.starts):
             self.path = self.rows = np.zeros(0, np.int64)
-            self.names = self.contents = np.zeros(0, np.uint64)
+            self.names = self.contents = self.phrases = np.zeros(0, np.uint64)
+            self.phrase_rows = self.phrase_starts = self.phrase_ends = np.zeros(0, np.int64)
             return
+        self.sums = W.running_sums(values)
         begins = np.arange(size - unit.run + 1)
         runs = W.span_hash(self.sums, begins, begins + unit.run)
         # Upper half: the run's hash; lower half: its place, so the first of equal runs wins.
@@ -83,14 +97,29 @@ class Block:
         self.names = runs[place[first]]
         self.contents = W.span_hash(self.sums, self.starts[first], self.starts[last] + unit.window)
         self.rows = row[self.starts[first]]
+        triggers = np.flatnonzero(runs % np.uint64(unit.phrase) == 0) if unit.phrase else np.zeros(0, np.int64)
+        begins, ends = triggers[:-1], triggers[1:] + unit.run
+        within = row[begins] == row[ends - 1]
+        self.phrase_starts, self.phrase_ends = begins[within], ends[within]
+        self.phrase_rows = row[self.phrase_starts]
+        self.phrases = W.span_hash(self.sums, self.phrase_starts, self.phrase_ends)
+
+    def without(self, chosen: np.ndarray, unique: np.ndarray) -> np.ndarray:
+        """The chosen windows that hold none of the marked phrases as a whole."""
+        before = np.concatenate([[0], np.cumsum(unique)])
+        first = np.searchsorted(self.phrase_starts, self.starts[chosen])
+        last = np.searchsorted(self.phrase_ends, self.starts[chosen] + self.window, "right")
+        return chosen[before[np.maximum(first, last)] == before[first]]
 
     def edges(self, chosen: np.ndarray) -> np.ndarray:
         """Hashes of the chosen windows."""
+        if not len(chosen):
+            return np.zeros(0, np.uint64)
         return W.span_hash(self.sums, self.starts[chosen], self.starts[chosen] + self.window)
 
     def covered(self, chosen: np.ndarray) -> np.ndarray:
         """Which words or bytes lie in one of the chosen windows."""
-        steps = np.zeros(len(self.sums), np.int64)
+        steps = np.zeros(self.size + 1, np.int64)
         steps[self.starts[chosen]] += 1
         np.subtract.at(steps, self.starts[chosen] + self.window, 1)
         return np.cumsum(steps[:-1]) > 0
@@ -127,6 +156,7 @@ def repeated_windows(texts: DataFrame, unit: Unit, elsewhere: bool) -> DataFrame
         for batch in batches:
             for rows, _, block in _blocks(batch, unit):
                 yield _record(rows.column("doc_id"), block.rows, name=block.names, content=block.contents)
+                yield _record(rows.column("doc_id"), block.phrase_rows, name=block.phrases, content=block.phrases)
 
     def windows(batches):
         for batch in batches:
@@ -134,6 +164,7 @@ def repeated_windows(texts: DataFrame, unit: Unit, elsewhere: bool) -> DataFrame
                 open_, gone, led = (_listed(rows, c, block.rows, h) for c, h in (("opened", block.names), ("gone", block.contents), ("led", block.contents)))
                 # A repeated path is opened in one document only, for the others to be compared with.
                 chosen = np.flatnonzero((open_ & (led | ~gone))[block.path])
+                chosen = block.without(chosen, ~_listed(rows, "gone", block.phrase_rows, block.phrases))
                 shared = gone[block.path[chosen]].astype(np.int64) + 1
                 yield _record(rows.column("doc_id"), block.rows[block.path[chosen]], hash=block.edges(chosen), n=shared)
 
@@ -161,11 +192,16 @@ def _cut(docs: DataFrame, unit: Unit, elsewhere: bool, schema: str, digest) -> D
     """Mark what repeats in every text and let ``digest`` work out its row."""
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
 
+    # Texts in which nothing repeats need no windows.
+    whole = replace(unit, window=2**40)
+
     def cut(batches):
         for batch in batches:
-            for rows, data, block in _blocks(batch, unit):
+            repeats = batch.column("gone").is_valid()
+            for rows, data, block in chain(_blocks(batch.filter(repeats), unit), _blocks(batch.filter(pc.invert(repeats)), whole)):
                 chosen = _listed(rows, "gone", block.rows, block.contents)[block.path]
-                left = np.flatnonzero(~chosen)
+                opened = rows.column("found").is_valid().to_numpy(zero_copy_only=False)
+                left = np.flatnonzero(~chosen & opened[block.rows][block.path])
                 chosen[left] = _listed(rows, "found", block.rows[block.path[left]], block.edges(left))
                 covered = block.covered(np.flatnonzero(chosen))
                 results = [digest(data, block, covered, a, b) for a, b in zip(block.at[:-1], block.at[1:])]
