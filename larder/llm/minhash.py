@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from larder.llm import words as W
 from larder.llm.graph import components
+from larder.llm.storage import shuffles_freed
 from larder.session import ensure_checkpoint_dir
 from larder.sources.tables import read_table
 
@@ -136,6 +137,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.75) ->
     as many comparisons as it has members, not their square.
     """
     ensure_checkpoint_dir(docs.sparkSession)
+    with shuffles_freed(docs.sparkSession):
+        return _groups(docs, words, threshold)
+
+
+def _groups(docs: DataFrame, words: int, threshold: float) -> DataFrame:
     percent = round(100 * threshold)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     profiles = texts.mapInArrow(_profiles(words), "doc_id long, n_shingles long, content long, bands array<long>").checkpoint()
