@@ -172,9 +172,11 @@ def repeated_windows(texts: DataFrame, unit: Unit, elsewhere: bool) -> DataFrame
     every = named.mapInArrow(paths, "doc_id long, name long, content long")
     names = stored(every.groupBy("name").agg(F.count("*").alias("n")).filter("n > 1").select("name"))
     shared = stored(every.join(names, "name"))
-    contents = stored(shared.groupBy("content").agg(F.count("*").alias("n"), F.min("doc_id").alias("first")).filter("n > 1"))
-    branching = stored(shared.groupBy("name").agg(F.min("content").alias("a"), F.max("content").alias("b")).filter("a != b").select("name"))
-    gone = contents.select("content", "first")
+    contents = stored(shared.groupBy("name", "content").agg(F.count("*").alias("n"), F.min("doc_id").alias("first")))
+    # Where every path of a run repeats as a whole, single windows have nothing to add.
+    branching = stored(contents.groupBy("name").agg(F.count("*").alias("paths"), F.min("n").alias("least"))
+                       .filter("paths > 1 AND least = 1" if elsewhere else "paths > 1").select("name"))
+    gone = contents.filter("n > 1").select("content", "first")
     repeats = shared.join(gone, "content").filter("true" if elsewhere else "first < doc_id")
     lists = (repeats.select("doc_id", F.col("content").alias("gone"), F.when(F.lit(elsewhere) & (F.col("first") == F.col("doc_id")), F.col("content")).alias("led"),
                             F.lit(None).cast("long").alias("opened"))
