@@ -8,13 +8,7 @@ partition and turns the counts into one offset per partition; the offsets
 (one number per partition, so bounded by the partition count) become a
 literal array, and each row's key is its partition's offset plus its
 position inside the partition.  The input is cached while the range bounds
-are sampled, so the upstream plan runs once.
-
-Inputs whose measured row count is within a small bound (a store or employee
-list) skip all that: they are numbered by one sorted window, which is exact
-and cheap when the size is known to be small, and the numbered rows stay
-cached for the joins that follow (a lost cache block is recomputed the same
-way, since the order is total).
+are sampled, so the upstream plan runs once, and released afterwards.
 """
 
 from __future__ import annotations
@@ -22,17 +16,13 @@ from __future__ import annotations
 from itertools import accumulate
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.session import ensure_checkpoint_dir
 
 _PART = "_key_part"
 
-# Largest measured input (rows) numbered in a single sorted task.
-SINGLE_TASK_MAX_ROWS_CONF = "larder.keys.singleTaskMaxRows"
-DEFAULT_SINGLE_TASK_MAX_ROWS = 200_000
-
 
 def assign_surrogate_key_counted(df: DataFrame, business_key: str, key_name: str) -> tuple[DataFrame, int]:
     """Add ``key_name`` (bigint) numbering rows 1..N by ``business_key``; also return N.
@@ -40,18 +30,8 @@ def assign_surrogate_key_counted(df: DataFrame, business_key: str, key_name: str
     ``business_key`` must be unique and non-NULL; strings sort by code point.
     The new column comes first, the others keep their order.
     """
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
+    ensure_checkpoint_dir(df.sparkSession)
     cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    rows = cached.count()
-    limit = int(spark.conf.get(SINGLE_TASK_MAX_ROWS_CONF, str(DEFAULT_SINGLE_TASK_MAX_ROWS)))
-    if rows <= limit:
-        numbered = cached.select(F.row_number().over(Window.orderBy(business_key)).cast("bigint")
-                                 .alias(key_name), *[F.col(c) for c in df.columns])
-        numbered = numbered.persist(StorageLevel.MEMORY_AND_DISK)
-        numbered.count()
-        cached.unpersist()
-        return numbered, rows
     try:
         ranged = cached.repartitionByRange(F.col(business_key)).sortWithinPartitions(business_key)
         fixed = ranged.checkpoint(eager=True)

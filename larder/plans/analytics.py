@@ -134,19 +134,21 @@ def build_demand_forecast(sales: DataFrame, inventory: DataFrame, horizon: int =
 
     Each day's forecast is the position's mean units on that ISO weekday over
     the last ``history_weeks`` weeks (days without sales count as zero; net
-    returns floor the forecast at zero).  The
+    returns floor the forecast at zero).  Every position that ever sold gets its
+    rows; one without recent sales is forecast at zero.  The
     running total is compared with stock on hand to flag the first days the
     position would run short, which is what replenishment acts on.
     """
     latest = sales.agg(F.max("calendar_date")).scalar()
     days = history_weeks * 7
-    recent = sales.where(F.col("product_id").isNotNull() & F.col("store_id").isNotNull()
-                         & (F.col("calendar_date") > F.date_sub(latest, days)))
+    recent = F.when(F.col("calendar_date") > F.date_sub(latest, days), F.col("quantity"))
+    positions = sales.where(F.col("product_id").isNotNull() & F.col("store_id").isNotNull()
+                            & F.col("calendar_date").isNotNull()).withColumn("_recent", recent)
     dow = F.weekday("calendar_date") + 1
-    profile = recent.groupBy("product_id", "store_id").agg(
-        *[F.greatest(F.coalesce(F.sum(F.when(dow == d, F.col("quantity"))), F.lit(0))
+    profile = positions.groupBy("product_id", "store_id").agg(
+        *[F.greatest(F.coalesce(F.sum(F.when(dow == d, F.col("_recent"))), F.lit(0))
                      / F.lit(float(history_weeks)), F.lit(0.0)).alias(f"_d{d}") for d in range(1, 8)],
-        F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("history_units"))
+        F.coalesce(F.sum("_recent"), F.lit(0)).cast("bigint").alias("history_units"))
     stock = (inventory.where(F.col("quantity_on_hand").isNotNull())
              .groupBy(F.col("product_id").alias("_p"), F.col("store_id").alias("_s"))
              .agg(F.sum("quantity_on_hand").cast("bigint").alias("quantity_on_hand")))

@@ -60,15 +60,10 @@ class SilverRule:
     def valid_rows(self, bronze: DataFrame) -> DataFrame:
         """Rows passing the key test and the pre-deduplication filter, keyed.
 
-        When the raw table arrives in fewer splits than the cluster has cores
-        (one large file, say), rows are first hash-partitioned on the key: the
-        parsing then runs on every core and the window reuses the partitioning.
-        With many splits the plan keeps Spark's partial top-1 before the
-        shuffle, which is what protects against a hot key at scale.
+        They keep the splits of the scan, so Spark takes each key's best row
+        within a task before it shuffles, and a hot key ships few rows.
         """
         keyed = bronze.withColumn(KEY, trim_spaces(self.feed.key))
-        if not bronze.isStreaming and _few_splits(bronze):
-            keyed = keyed.repartition(KEY)
         ok = self.feed.key_valid()
         if self.prefilter is not None:
             ok = ok & F.coalesce(self.prefilter(), F.lit(False))
@@ -79,11 +74,6 @@ class SilverRule:
         return winners.select(*self.output(), timestamp_literal(run_ts).alias("load_ts"))
 
 
-def _few_splits(df: DataFrame) -> bool:
-    sc = df.sparkSession.sparkContext
-    return df.rdd.getNumPartitions() < sc.defaultParallelism
-
-
 def _t(c: str) -> Column:
     return trim_spaces(c)
 

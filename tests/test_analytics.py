@@ -113,7 +113,7 @@ def test_demand_forecast_shape(gold):
     recent = recent.assign(dow=[d.isoweekday() for d in recent.calendar_date], q=recent.quantity.fillna(0))
     means = recent.groupby(["product_id", "store_id", "dow"]).q.sum() / 8.0
     assert set(map(tuple, f[["product_id", "store_id"]].drop_duplicates().values)) == set(
-        map(tuple, recent[["product_id", "store_id"]].drop_duplicates().values))
+        map(tuple, sales[["product_id", "store_id"]].dropna().drop_duplicates().values))
     for r in f.sample(500, random_state=1).itertuples():
         want = max(0.0, float(means.get((r.product_id, r.store_id, r.day_of_week), 0.0)))
         assert math.isclose(r.forecast_units, want, abs_tol=1e-9)
