@@ -24,8 +24,8 @@ from larder.sources.tables import read_table
 BANDS, ROWS = 32, 4
 MINIMA, BITS = 512, 2
 # A pair goes on to the exact test when its estimated similarity is at most this
-# far below the threshold: three and a half standard errors of 512 two-bit minima.
-MARGIN = 0.08
+# far below the threshold: over four standard errors of 512 two-bit minima.
+MARGIN = 0.1
 # Members of a bucket's largest component that each other member is compared with.
 LEADERS = 4
 
@@ -63,6 +63,16 @@ def minima(shingles: np.ndarray, functions: int) -> np.ndarray:
     return found
 
 
+def low_bits(low: np.ndarray) -> np.ndarray:
+    """The bits of minima that a signature keeps.
+
+    The hash functions pass on whether two shingles agree in their own lowest
+    bits, so minima are scrambled first; otherwise two different shingles would
+    agree under all functions or under none.
+    """
+    return W.mix(low.astype(np.uint64)) & np.uint64(2**BITS - 1)
+
+
 def band_keys(low: np.ndarray) -> np.ndarray:
     """One key for each band of a set's first minima."""
     keys = np.arange(1, BANDS + 1, dtype=np.uint64)
@@ -101,7 +111,7 @@ def _signatures(n: int):
             for first, _, offsets in W.text_blocks(batch.column(1)):
                 sets = list(_sets(batch.column(1).slice(first, len(offsets) - 1), n))
                 low = np.array([minima(s, MINIMA) for s in sets])
-                packed = ((low & np.uint32(2**BITS - 1)).astype(np.uint64) << places).reshape(len(sets), SIGNATURE_LONGS, -1)
+                packed = (low_bits(low) << places).reshape(len(sets), SIGNATURE_LONGS, -1)
                 yield pa.record_batch([batch.column(0).slice(first, len(sets)), _lists(sets), _lists(list(np.bitwise_or.reduce(packed, axis=2))),
                                        _lists([band_keys(x) for x in low])], names=["content", "shingles", "signature", "bands"])
 

@@ -57,6 +57,18 @@ def test_group_of_edited_copies(spark):
     assert found_groups(docs) == exact_groups([r[:2] for r in rows])
 
 
+def test_short_texts_at_the_threshold(spark):
+    # Made-up words; each text but its last words shares exactly three quarters of its runs with the whole.
+    rows = []
+    for i in range(300):
+        words = [f"p{i}w{k}" for k in range(8 if i % 2 else 12)]
+        rows += [(2 * i, " ".join(words)), (2 * i + 1, " ".join(words[:7 if i % 2 else 10]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    want = exact_groups(rows)
+    assert all(want[2 * i + 1][1] == 2 * i for i in range(300))
+    assert found_groups(docs) == want
+
+
 def test_repeated_and_null_ids(spark):
     docs = spark.createDataFrame([(1, "a b"), (1, "a b"), (None, "a b"), (None, "alone")], "doc_id long, text string")
     got = sorted((r.doc_id or 0, r.component_id or 0, r.kept) for r in minhash.near_duplicates(docs).collect())
