@@ -102,7 +102,11 @@ def rewritten(text: str) -> tuple[str, list[tuple[int, int, int, int]]]:
 
 
 def disguised_spans(text: str, known: list[tuple[int, int, str]]) -> list[tuple[int, int, str]]:
-    """Identifiers that only show once disguises are rewritten, in source places."""
+    """Identifiers that only show whole once disguises are rewritten, in source places.
+
+    One may overlap known plain spans, such as the readable rest of an address
+    with a look-alike letter; only what a known span of its kind covers is left out.
+    """
     if not _SIGNS.search(text):
         return []
     clear, moves = rewritten(text)
@@ -123,8 +127,7 @@ def disguised_spans(text: str, known: list[tuple[int, int, str]]) -> list[tuple[
         if kind == "email" and not clear[start:end].rpartition(".")[2].isalpha():
             continue
         found.append((a, b, kind))
-    taken = sorted(known)
-    return [s for s in found if not any(a < s[1] and s[0] < b for a, b, _ in taken)]
+    return [s for s in found if not any(a <= s[0] and s[1] <= b and kind == s[2] for a, b, kind in known)]
 
 
 def personal_data(docs: DataFrame) -> DataFrame:

@@ -62,6 +62,15 @@ def test_disguises_map_back(source, kind):
     assert found == [(source, kind)] or (base and kind == "email")
 
 
+def test_partly_readable_address_is_masked_whole(spark, tmp_path):
+    # A made-up address whose fourth letter is Cyrillic.
+    docs = spark.createDataFrame([(1, "mail joh\u0430nsson@example.org now")], "doc_id long, text string")
+    assert pii.masked(docs).first().text == "mail [email] now"
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    row = pii.document_personal_data(spark, str(tmp_path)).first()
+    assert (row.spans, row.n_email, row.n_disguised) == ("email:5:26,email:9:26", 1, 1)
+
+
 def test_mask_and_table(spark):
     rows = [(1, "mail a@b.org now", 99, "x"), (2, None, 0, "x"), (3, "", 0, "x"), (1, "mail a@b.org now", 99, "x"), (None, "meet me at noon", 1, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long, plain string")
