@@ -45,8 +45,11 @@ _ALIKE = "[" + re.escape("".join(LOOK_ALIKES)) + "]"
 _REWRITE = re.compile(
     rf"(?P<at>\s*[\[({{<]\s*at\s*[\])}}>]\s*|(?<=\w)\s+at\s+(?=[\w-]+(?:\s+dot\s+[\w-]+)+))"
     rf"|(?P<dot>\s*[\[({{<]\s*dot\s*[\])}}>]\s*|(?<=\w)\s+dot\s+(?=\w))"
-    rf"|(?P<digits>\b{_DIGIT}(?:[\s-]+{_DIGIT}){{6,}}\b)|(?P<alike>{_ALIKE})", re.IGNORECASE)
-_SIGNS = re.compile(rf"\bdot\b|{_ALIKE}|[\[({{<]\s*at\s*[\])}}>]|\b{_DIGIT}[\s-]+{_DIGIT}[\s-]+{_DIGIT}\b", re.IGNORECASE)
+    rf"|(?P<digits>\b{_DIGIT}(?:[\s-]+{_DIGIT})*\b)|(?P<alike>{_ALIKE})", re.IGNORECASE)
+_SIGNS = re.compile(rf"\bdot\b|{_ALIKE}|[\[({{<]\s*at\s*[\])}}>]"
+                    rf"|\b{_DIGIT}[\s().-]+(?:[0-9]|{_DIGIT}\b)|[0-9][\s().-]+{_DIGIT}\b", re.IGNORECASE)
+# "one" after a whole number is mostly the next word of the sentence.
+_LONE_DIGIT = re.compile(rf"[\s().-]*(?:\b{_DIGIT}\b)?[\s().-]*", re.IGNORECASE)
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -85,11 +88,16 @@ def plain_spans(text: str) -> list[tuple[int, int, str]]:
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
-def rewritten(text: str) -> tuple[str, list[tuple[int, int, int, int]]]:
-    """The text without disguises, and each rewritten part's place there and in the source."""
+def rewritten(text: str, digits: bool = True) -> tuple[str, list[tuple[int, int, int, int]]]:
+    """The text without disguises, and each rewritten part's place there and in the source.
+
+    Spelled digits stay words unless ``digits`` is set.
+    """
     parts, moves, done, length = [], [], 0, 0
     for m in _REWRITE.finditer(text):
         kind, found = m.lastgroup, m.group()
+        if kind == "digits" and not digits:
+            continue
         new = {"at": "@", "dot": "."}.get(kind) or (
             LOOK_ALIKES.get(found, found) if kind == "alike"
             else "".join(SPELLED[w.lower()] for w in re.findall(_DIGIT, found, re.IGNORECASE)))
@@ -101,20 +109,11 @@ def rewritten(text: str) -> tuple[str, list[tuple[int, int, int, int]]]:
     return "".join([*parts, text[done:]]), moves
 
 
-def disguised_spans(text: str, known: list[tuple[int, int, str]]) -> list[tuple[int, int, str]]:
-    """Identifiers that only show whole once disguises are rewritten, in source places.
-
-    One may overlap known plain spans, such as the readable rest of an address
-    with a look-alike letter; only what a known span of its kind covers is left out.
-    """
-    if not _SIGNS.search(text):
-        return []
-    clear, moves = rewritten(text)
-    if not moves:
-        return []
-    found, i, shift = [], 0, 0
-    spans = plain_spans(clear)
-    for start, end, kind in spans:
+def _rewritten_spans(text: str, digits: bool) -> Iterator[tuple[int, int, str]]:
+    """Identifiers of the rewritten text that hold a rewritten part, in source places."""
+    clear, moves = rewritten(text, digits)
+    i, shift = 0, 0
+    for start, end, kind in plain_spans(clear) if moves else []:
         while i < len(moves) and moves[i][1] <= start:
             shift = moves[i][3] - moves[i][1]
             i += 1
@@ -126,8 +125,26 @@ def disguised_spans(text: str, known: list[tuple[int, int, str]]) -> list[tuple[
         b = last[3] if last[1] >= end else end + last[3] - last[1]
         if kind == "email" and not clear[start:end].rpartition(".")[2].isalpha():
             continue
-        found.append((a, b, kind))
-    return [s for s in found if not any(a <= s[0] and s[1] <= b and kind == s[2] for a, b, kind in known)]
+        yield a, b, kind
+
+
+def disguised_spans(text: str, known: list[tuple[int, int, str]]) -> list[tuple[int, int, str]]:
+    """Identifiers that only show whole once disguises are rewritten, in source places.
+
+    One may overlap known plain spans, such as the readable rest of an address
+    with a look-alike letter; only what a known span of its kind covers is left
+    out, give or take a single spelled digit beside it.  Spelled digits are read
+    both as digits and as words, since a host can be called ``one``.
+    """
+    if not _SIGNS.search(text):
+        return []
+
+    def covered(start: int, end: int, kind: str) -> bool:
+        return any(k == kind and a < end and start < b and _LONE_DIGIT.fullmatch(text, start, max(a, start))
+                   and _LONE_DIGIT.fullmatch(text, min(b, end), end) for a, b, k in known)
+
+    found = sorted({s for digits in (False, True) for s in _rewritten_spans(text, digits) if not covered(*s)})
+    return [s for s in found if not any(t != s and t[2] == s[2] and t[0] <= s[0] and s[1] <= t[1] for t in found)]
 
 
 def personal_data(docs: DataFrame) -> DataFrame:

@@ -54,6 +54,8 @@ def test_plain_spans_of_documents(spark, odd_dir):
 @pytest.mark.parametrize("source, kind", [
     ("anna dot b at example dot org", "email"), ("anna [at] example [dot] org", "email"), ("аnna@example.org", "email"),
     ("4111 1111 1111 １１１１", "card"), ("+1 five five five zero one two three four five six", "phone"), ("10．0．0．1", "ip"),
+    ("+1 555 five five five 0199", "phone"), ("one nine two dot one six eight dot zero dot one", "ip"), ("192.168.one.7", "ip"),
+    ("4111 one one one one 1111 1111", "card"), ("anna [at] example [dot] one", "email"),
 ])
 def test_disguises_map_back(source, kind):
     text = f"é write to {source} today"
@@ -62,6 +64,11 @@ def test_disguises_map_back(source, kind):
     assert found == [(source, kind)] or (base and kind == "email")
 
 
+def test_digit_words_of_sentences_are_no_data():
+    for text in ("call +1 555 555 0199. One of us is there", "one or two of 2019 one by one", "we saw one dot, two dots and 3 lines"):
+        assert pii.disguised_spans(text, pii.plain_spans(text)) == []
+
+
 def test_partly_readable_address_is_masked_whole(spark, tmp_path):
     # A made-up address whose fourth letter is Cyrillic.
     docs = spark.createDataFrame([(1, "mail joh\u0430nsson@example.org now")], "doc_id long, text string")
