@@ -6,7 +6,8 @@ in an item is its BM25 weight as a share of the item's own full score, so one
 threshold suits long and short items.  Block-max WAND retrieves all items above
 the threshold, and an item counts as leaked only if both its question and its
 answer are then found in the document word for word, apart from punctuation and
-letter case.
+letter case.  A short item must be there as a whole.  In scripts without spaces
+between words, every character counts as a word.
 """
 
 from __future__ import annotations
@@ -32,27 +33,42 @@ OVERLAP = 0.6
 RUN = 3
 # The last quarter of an item's words counts as its answer.
 ANSWER_SHARE = 0.25
-# Items with fewer words can't tell a leak from ordinary speech and are never reported.
-MIN_ITEM_WORDS = 8
+# Items with fewer words have too few runs for shares and must be found as one sequence.
+SHORT_ITEM_WORDS = 8
 # Characters of items that one index holds; a larger benchmark is searched in several passes.
 INDEX_CHARS = 16_000_000
 BLOCK_ITEMS = 64
 
+# Characters of scripts without spaces, or punctuation beyond ASCII.
+_APART = (r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
+          r"|[\x{A0}-\x{A9}\x{AB}-\x{AC}\x{AE}-\x{B1}\x{B4}\x{B6}-\x{B8}\x{BB}\x{BF}\x{2000}-\x{200A}\x{2010}-\x{2029}\x{202F}-\x{205F}"
+          r"\x{3000}-\x{3004}\x{3008}-\x{3020}\x{3030}\x{30FB}\x{FF01}-\x{FF0F}\x{FF1A}-\x{FF20}\x{FF3B}-\x{FF40}\x{FF5B}-\x{FF65}]")
+
+
+def plain_words(texts: pa.Array) -> pa.Array:
+    """Texts in lower case with all words apart, also those written without spaces."""
+    return pc.replace_substring_regex(pc.utf8_lower(texts), _APART, r" \1 ")
+
 
 class ItemIndex:
     """Postings of item terms, in item order, with the largest weight of each block."""
 
     def __init__(self, item_ids: list[int], texts: list[str], score: float = SCORE):
-        data, offsets = W.text_buffer(pc.utf8_lower(pa.array(texts, pa.string())))
+        data, offsets = W.text_buffer(plain_words(pa.array(texts, pa.string())))
         words, at = W.hashed_words(data, offsets, within=W.LETTERS)
         self.score = score
-        long_enough = np.flatnonzero(np.diff(at) >= MIN_ITEM_WORDS)
+        long_enough = np.flatnonzero(np.diff(at) >= TERM_WORDS)
         self.item_ids = [item_ids[i] for i in long_enough]
         texts = [words[at[i]:at[i + 1]] for i in long_enough]
         items = [W.run_hashes(x, TERM_WORDS) for x in texts]
         self.runs = []
-        for item in texts:
-            runs = W.run_hashes(item, RUN)
+        # Words of each short item; 0 for others.
+        self.whole = [len(item) if len(item) < SHORT_ITEM_WORDS else 0 for item in texts]
+        for item, whole in zip(texts, self.whole):
+            runs = W.run_hashes(item, whole or RUN)
+            if whole:
+                self.runs.append((runs, runs))
+                continue
             cut = max(1, min(len(runs) - 1, round(len(runs) * (1 - ANSWER_SHARE))))
             self.runs.append((runs[:cut], runs[cut:]))
         lengths = np.array([len(x) for x in items], float)
@@ -147,10 +163,10 @@ class ItemIndex:
                 best[item] = max(best.get(item, 0.0), found)
         if not best:
             return []
-        runs = np.unique(W.run_hashes(words, RUN))
+        runs = {n: np.unique(W.run_hashes(words, n or RUN)) for n in {self.whole[item] for item in best}}
         out = []
         for item, found in best.items():
-            question, answer = (float(np.isin(part, runs).mean()) for part in self.runs[item])
+            question, answer = (float(np.isin(part, runs[self.whole[item]]).mean()) for part in self.runs[item])
             if question >= overlap and answer >= overlap:
                 out.append((self.item_ids[item], min(1.0, found), question, answer))
         return out
@@ -162,7 +178,8 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, score: float = SCORE, o
     ``docs`` needs ``doc_id`` and ``text``, ``items`` needs ``item_id`` and
     ``text``; other columns are ignored.  Returns ``doc_id, item_id, score,
     question_overlap, answer_overlap``.  Null and empty texts match nothing, and
-    neither do items of fewer than eight words.  An item that occurs twice in a
+    neither do items of a single word, which have no answer.  Items of two to
+    seven words match only as a whole.  An item that occurs twice in a
     document is reported once; repeated items with ids of their own are each
     reported.  Documents are read once and never shuffled.
     """
@@ -176,7 +193,7 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, score: float = SCORE, o
         def run(batches):
             for batch in batches:
                 rows = []
-                for first, data, offsets in W.text_blocks(pc.utf8_lower(batch.column(1))):
+                for first, data, offsets in W.text_blocks(plain_words(batch.column(1))):
                     words, at = W.hashed_words(data, offsets, within=W.LETTERS)
                     places = index.places(W.run_hashes(words, TERM_WORDS))
                     told = np.searchsorted(at, np.flatnonzero(index.telling[places]), "right") - 1
