@@ -28,20 +28,22 @@ SAMPLE = 6000
 FEATURES = 600
 HASHED = 1 << 18
 PREFIXES = (4, 5, 6, 7, 8)
+# Letters of a word that starts inside a run of letters set apart.
+LONGEST_START = 12
 RIDGE = 0.1
 THRESHOLD = 0.7
-# Longer tokens are keys, links or data and are taken as they stand.
-LONGEST_TOKEN = 40
+# Readings of longer tokens are not kept for reuse.
+CACHED_TOKEN = 40
 
 # Letters that a digit or sign can stand for.
 STANDS_FOR = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i", "|": "il", "+": "t"}
 
 _WORD = re.compile(r"[^\W\d_]+")
 _SIGNS = re.escape("".join(STANDS_FOR))
-# A sign between letters, four or more letters set apart, or a letter three times in a row.
+# Letters and signs in one token, four or more letters set apart, or a letter three times in a row.
 _DISGUISED = re.compile(
-    rf"(?<!\S)[^\W\d_]+[{_SIGNS}][\w{_SIGNS}]*[^\W\d_]|(?<!\S)[{_SIGNS}][{_SIGNS}]*[^\W\d_][\w{_SIGNS}]*"
-    rf"|(?<!\w)[\w{_SIGNS}](?:[ .*_-][\w{_SIGNS}]){{3,}}(?!\w)|[^\W\d_]*([^\W\d_])\1\1[^\W\d_]*")
+    rf"(?<![\w{_SIGNS}])(?=[\w{_SIGNS}]*[{_SIGNS}])(?=[\w{_SIGNS}]*[^\W\d_])[\w{_SIGNS}]+"
+    rf"|(?P<apart>(?<!\w)[\w{_SIGNS}](?:[ .*_-][\w{_SIGNS}]){{3,}}(?!\w))|[^\W\d_]*(?P<drawn>[^\W\d_])(?P=drawn)(?P=drawn)[^\W\d_]*")
 _LETTER = np.zeros(256, np.int64)
 _LETTER[[*range(65, 91), *range(97, 123)]] = [*range(1, 27), *range(1, 27)]
 
@@ -71,17 +73,21 @@ class Decoder:
         self.counts = counts
         table = counts.reshape(27, 27, 27) + 0.5
         self.log = np.log(table / table.sum(axis=2, keepdims=True)).tolist()
-        self.read = lru_cache(100_000)(self._read)
+        self.cached = lru_cache(100_000)(self._read)
 
     def __reduce__(self):
         return Decoder, (self.counts,)
 
+    def read(self, token: str) -> str:
+        return self.cached(token) if len(token) <= CACHED_TOKEN else self._read(token)
+
     def _read(self, token: str) -> str:
-        paths = {(0, 0): (0.0, "")}
+        # A path's letters are linked backwards, so long tokens take linear time.
+        paths = {(0, 0): (0.0, None)}
         for char, run in groupby(token):
             length = len(list(run))
             copies = (1, 2) if length > 2 else (length,)
-            best: dict[tuple[int, int], tuple[float, str]] = {}
+            best: dict[tuple[int, int], tuple[float, tuple | None]] = {}
             for letter in STANDS_FOR.get(char, char):
                 code = ord(letter) - 96 if "a" <= letter <= "z" else 0
                 for n in copies:
@@ -90,18 +96,30 @@ class Decoder:
                             score += self.log[a][b][code]
                             a, b = b, code
                         if score > best.get((a, b), (-np.inf,))[0]:
-                            best[a, b] = (score, text + letter * n)
+                            best[a, b] = (score, (text, letter * n))
             paths = best
-        return max((score + self.log[a][b][0], text) for (a, b), (score, text) in paths.items())[1]
+        last = max(((score + self.log[a][b][0], text) for (a, b), (score, text) in paths.items()), key=lambda path: path[0])[1]
+        letters = []
+        while last:
+            last, letter = last
+            letters.append(letter)
+        return "".join(reversed(letters))
 
     def words(self, text: str) -> set[str]:
-        """All words of a text in lower case, with the readings of disguised ones."""
+        """All words of a text in lower case, with the readings of disguised ones.
+
+        Letters set apart don't show where words begin, so each may begin one.
+        A sign at a token's end is read as a letter and as punctuation.
+        """
         text = text.lower()
         found = set(_WORD.findall(text))
         for m in _DISGUISED.finditer(text):
             token = re.sub(r"[ .*_-]", "", m.group())
-            if len(token) <= LONGEST_TOKEN:
-                found.update(_WORD.findall(self.read(token)))
+            for part in {token, token.rstrip("!|+")}:
+                for word in _WORD.findall(self.read(part)):
+                    found.add(word)
+                    if m["apart"]:
+                        found.update(word[i:i + LONGEST_START] for i in range(1, len(word) - 2))
         return found
 
 

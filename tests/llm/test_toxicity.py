@@ -30,7 +30,8 @@ def test_held_out_accuracy(tables):
 def test_disguises_are_read(spark):
     corpus = spark.createDataFrame([("the idiot and the clown are stupid losers and trash " * 50,)], "text string")
     decoder = toxicity.Decoder(toxicity.letter_counts(corpus))
-    for text, word in (("an 1d10t", "idiot"), ("c.l.o.w.n", "clown"), ("s t u p i d", "stupid"), ("traaaaash!", "trash"), ("L0SERS", "losers")):
+    for text, word in (("an 1d10t", "idiot"), ("c.l.o.w.n", "clown"), ("s t u p i d", "stupid"), ("traaaaash!", "trash"), ("L0SERS", "losers"),
+                       ("an idio7", "idiot"), ("(1d10t", "idiot"), ('"1d10t!"', "idiot"), ("tr" + "a" * 60 + "sh", "trash"), ("a s t u p i d clown", "stupid")):
         assert word in decoder.words(text)
 
 
