@@ -79,15 +79,26 @@ def survivors(docs: DataFrame, failing: dict[str, DataFrame]) -> DataFrame:
     touched = stored(docs.join(failed, same, "left_semi"))
     sums = [F.count("*").alias("documents"), F.sum("good").alias("good"), F.sum("toxic").alias("toxic")]
     names = sorted(failing)
-    sets = [kept for size in range(len(names) + 1) for kept in combinations(names, size)]
-    left = {(): touched}
-    for chosen in sets[1:]:
-        ids, same_id = _same_id(failing[chosen[-1]])
-        left[chosen] = left[chosen[:-1]].join(ids, same_id, "left_anti")
-    counted = [left[chosen].groupBy("part").agg(*sums).withColumn("filters", F.lit("".join(chosen))) for chosen in sets]
+
+    def passing(docs: DataFrame, name: str) -> DataFrame:
+        ids, same_id = _same_id(failing[name])
+        return docs.join(ids, same_id, "left_anti")
+
+    def counted(left: dict[str, DataFrame]) -> DataFrame:
+        """The survivors of several sets by part, worked out in one job."""
+        return stored(reduce(DataFrame.unionByName, (rows.groupBy("part").agg(*sums).withColumn("filters", F.lit(chosen)) for chosen, rows in left.items())))
+
+    counts = [counted({"": touched})]
+    for place, name in enumerate(names):
+        # All sets that begin with this filter, each from the one without its last filter.
+        left = {name: stored(passing(touched, name))}
+        for later in names[place + 1:]:
+            left |= {chosen + later: passing(rows, later) for chosen, rows in left.items()}
+        counts.append(counted(left))
+    sets = ["".join(chosen) for size in range(len(names) + 1) for chosen in combinations(names, size)]
     clean = (docs.join(failed, same, "left_anti").groupBy("part").agg(*sums)
-             .withColumn("filters", F.explode(F.array(*(F.lit("".join(chosen)) for chosen in sets)))))
-    return reduce(DataFrame.unionByName, [*counted, clean]).groupBy("part", "filters").agg(*(F.sum(c).alias(c) for c in COUNTS))
+             .withColumn("filters", F.explode(F.array(*map(F.lit, sets)))))
+    return reduce(DataFrame.unionByName, [*counts, clean]).groupBy("part", "filters").agg(*(F.sum(c).alias(c) for c in COUNTS))
 
 
 def by_order(counts: DataFrame, names: list[str]) -> DataFrame:
