@@ -1,8 +1,9 @@
-"""Joins from facts to dimensions, with a measured broadcast decision.
+"""Joins that look up members of a dimension.
 
-A dimension is broadcast only after its row count has been measured and found
-under a bound; beyond that bound the join shuffles both sides (adaptive
-execution still splits skewed partitions, e.g. the walk-in guest customer).
+Whether a dimension is broadcast is left to Spark, which compares its size in
+bytes with ``spark.sql.autoBroadcastJoinThreshold`` when it plans the join and
+again when the dimension has been read.  Beyond that both sides shuffle, and
+adaptive execution splits hot members such as the walk-in guest customer.
 """
 
 from __future__ import annotations
@@ -10,32 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension (rows) that is broadcast; a dimension row here is a few
-# short strings, so this stays well under executor memory.
-BROADCAST_MAX_ROWS_CONF = "larder.broadcast.maxRows"
-DEFAULT_BROADCAST_MAX_ROWS = 2_000_000
 
-
-def broadcast_if_small(dim: DataFrame, max_rows: int | None = None, rows: int | None = None) -> DataFrame:
-    """``broadcast(dim)`` when its row count is within the bound.
-
-    ``rows`` is the count when the caller already measured it; otherwise the
-    dimension is counted here.
-    """
-    if max_rows is None:
-        max_rows = int(dim.sparkSession.conf.get(BROADCAST_MAX_ROWS_CONF,
-                                                 str(DEFAULT_BROADCAST_MAX_ROWS)))
-    n = dim.count() if rows is None else rows
-    return F.broadcast(dim) if n <= max_rows else dim
-
-
-def lookup(fact: DataFrame, dim: DataFrame, fact_col: str, dim_col: str, take: list[str],
-           how: str = "left", rows: int | None = None) -> DataFrame:
+def lookup(fact: DataFrame, dim: DataFrame, fact_col: str, dim_col: str, take: list[str] | dict[str, str],
+           how: str = "left") -> DataFrame:
     """Join ``fact.fact_col = dim.dim_col`` exactly and add the ``take`` columns.
 
-    ``how='left'`` keeps unmatched fact rows with NULLs; ``'inner'`` drops them.
+    ``take`` lists columns of ``dim``, or maps new names to them.  ``how='left'``
+    keeps unmatched fact rows with NULLs; ``'inner'`` drops them.
     """
-    d = dim.select(F.col(dim_col).alias("_lookup_id"), *take)
-    d = broadcast_if_small(d, rows=rows)
-    out = fact.join(d, fact[fact_col] == d["_lookup_id"], how)
-    return out.drop("_lookup_id")
+    names = take.items() if isinstance(take, dict) else [(c, c) for c in take]
+    d = dim.select(F.col(dim_col).alias("_lookup_id"), *[F.col(source).alias(name) for name, source in names])
+    return fact.join(d, fact[fact_col] == d["_lookup_id"], how).drop("_lookup_id")

@@ -21,11 +21,9 @@ from pyspark.sql import functions as F
 
 from larder.session import ensure_checkpoint_dir
 
-_PART = "_key_part"
 
-
-def assign_surrogate_key_counted(df: DataFrame, business_key: str, key_name: str) -> tuple[DataFrame, int]:
-    """Add ``key_name`` (bigint) numbering rows 1..N by ``business_key``; also return N.
+def assign_surrogate_key(df: DataFrame, business_key: str, key_name: str) -> DataFrame:
+    """Add ``key_name`` (bigint) numbering rows 1..N by ``business_key``.
 
     ``business_key`` must be unique and non-NULL; strings sort by code point.
     The new column comes first, the others keep their order.
@@ -44,11 +42,4 @@ def assign_surrogate_key_counted(df: DataFrame, business_key: str, key_name: str
     offset = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets] or [F.lit(0).cast("bigint")]),
                           F.spark_partition_id() + 1)
     position = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
-    numbered = fixed.select((offset + position + 1).cast("bigint").alias(key_name),
-                            *[F.col(c) for c in df.columns])
-    return numbered, sum(sizes)
-
-
-def assign_surrogate_key(df: DataFrame, business_key: str, key_name: str) -> DataFrame:
-    """Add ``key_name`` (bigint) numbering rows 1..N by ``business_key``."""
-    return assign_surrogate_key_counted(df, business_key, key_name)[0]
+    return fixed.select((offset + position + 1).cast("bigint").alias(key_name), *[F.col(c) for c in df.columns])

@@ -20,7 +20,6 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from larder.operators.joins import broadcast_if_small
 from larder.plans.gold import GoldBuilder
 from larder.plans.sqlref import over_layers
 from larder.plans.views import build_vw_inventory_flat, build_vw_sales_flat
@@ -55,22 +54,17 @@ def build_basket_quantiles(sales: DataFrame) -> DataFrame:
                       F.col("_q")[2].alias("p99"))
 
 
-def build_heavy_hitters(fact: DataFrame, dim_product: DataFrame, share: float = 0.01) -> DataFrame:
-    """Products on at least ``share`` of all fact lines, with their line counts."""
-    total = fact.agg(F.count(F.lit(1))).scalar()
-    per = (fact.where(F.col("product_key").isNotNull()).groupBy("product_key")
+def build_heavy_hitters(sales: DataFrame, share: float = 0.01) -> DataFrame:
+    """Products on at least ``share`` of all sales lines, with their line counts."""
+    total = sales.agg(F.count(F.lit(1))).scalar()
+    per = (sales.where(F.col("product_id").isNotNull()).groupBy("product_id")
            .agg(F.count(F.lit(1)).alias("lines_estimate")))
-    heavy = per.where(F.col("lines_estimate") >= F.lit(share) * total)
-    ids = broadcast_if_small(dim_product.select("product_key", "product_id"))
-    return heavy.join(ids, "product_key").select("product_id", "lines_estimate")
+    return per.where(F.col("lines_estimate") >= F.lit(share) * total)
 
 
-def baskets(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
+def baskets(sales: DataFrame) -> DataFrame:
     """One row per transaction: the set of distinct product ids on its resolved lines."""
-    ids = broadcast_if_small(dim_product.select("product_key", "product_id"))
-    lines = fact.where(F.col("product_key").isNotNull()).select("transaction_id", "product_key").join(
-        ids, "product_key")
-    return lines.groupBy("transaction_id").agg(F.array_sort(F.collect_set("product_id")).alias("items"))
+    return sales.where(F.col("product_id").isNotNull()).groupBy("transaction_id").agg(F.array_sort(F.collect_set("product_id")).alias("items"))
 
 
 def frequent_itemsets(basket_df: DataFrame, min_count: int, total: int) -> DataFrame:
@@ -91,14 +85,14 @@ def frequent_itemsets(basket_df: DataFrame, min_count: int, total: int) -> DataF
     return model.freqItemsets.where(F.col("freq") >= min_count)
 
 
-def build_product_pairs(fact: DataFrame, dim_product: DataFrame, min_count: int = 20) -> DataFrame:
+def build_product_pairs(sales: DataFrame, min_count: int = 20) -> DataFrame:
     """Product pairs in at least ``min_count`` baskets with support, confidence and lift.
 
     The baskets and the frequent sets are each persisted once and read twice
     (single-item counts and pairs), so the star is built and FP-growth runs
     only once per call.
     """
-    b = baskets(fact, dim_product).persist(StorageLevel.MEMORY_AND_DISK)
+    b = baskets(sales).persist(StorageLevel.MEMORY_AND_DISK)
     total = b.count()
     sets = frequent_itemsets(b, min_count, total).where(F.size("items") <= 2).persist(
         StorageLevel.MEMORY_AND_DISK)
@@ -118,9 +112,9 @@ def build_product_pairs(fact: DataFrame, dim_product: DataFrame, min_count: int
                     (support / ((F.col("_na") / n) * (F.col("_nb") / n))).alias("lift"))
 
 
-def build_frequent_sets(fact: DataFrame, dim_product: DataFrame, min_support: float = 0.005) -> DataFrame:
+def build_frequent_sets(sales: DataFrame, min_support: float = 0.005) -> DataFrame:
     """Every product set in at least ``min_support`` of the baskets."""
-    b = baskets(fact, dim_product).persist(StorageLevel.MEMORY_AND_DISK)
+    b = baskets(sales).persist(StorageLevel.MEMORY_AND_DISK)
     total = b.count()
     min_count = max(1, math.ceil(round(min_support * total, 9)))
     sets = frequent_itemsets(b, min_count, total)
@@ -172,36 +166,36 @@ def build_demand_forecast(sales: DataFrame, inventory: DataFrame, horizon: int =
 
 def approx_distinct_customers_store_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct customers per store and month, estimated within a few percent."""
-    return build_distinct_customers(build_vw_sales_flat(GoldBuilder(spark, source_dir)))
+    return build_distinct_customers(build_vw_sales_flat(
+        GoldBuilder(spark, source_dir), ["store_id", "year", "month", "customer_id"]))
 
 
 def approx_basket_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Median, 90th and 99th percentile basket value per region."""
-    return build_basket_quantiles(build_vw_sales_flat(GoldBuilder(spark, source_dir)))
+    return build_basket_quantiles(build_vw_sales_flat(
+        GoldBuilder(spark, source_dir), ["transaction_id", "region", "line_total"]))
 
 
 def approx_heavy_hitter_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """Products on at least 1% of all sales lines, with their line counts."""
-    g = GoldBuilder(spark, source_dir)
-    return build_heavy_hitters(g.sales_rows(), g.dim_product())
+    return build_heavy_hitters(build_vw_sales_flat(GoldBuilder(spark, source_dir), ["product_id"]))
 
 
 def product_pair_affinity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Product pairs bought together in at least 20 baskets, with support, confidence and lift."""
-    g = GoldBuilder(spark, source_dir)
-    return build_product_pairs(g.sales_rows(), g.dim_product())
+    return build_product_pairs(build_vw_sales_flat(GoldBuilder(spark, source_dir), ["transaction_id", "product_id"]))
 
 
 def frequent_product_sets(spark: SparkSession, source_dir: str) -> DataFrame:
     """Product sets of any size in at least 0.5% of baskets."""
-    g = GoldBuilder(spark, source_dir)
-    return build_frequent_sets(g.sales_rows(), g.dim_product())
+    return build_frequent_sets(build_vw_sales_flat(GoldBuilder(spark, source_dir), ["transaction_id", "product_id"]))
 
 
 def demand_forecast_product_store(spark: SparkSession, source_dir: str) -> DataFrame:
     """Next 28 days of units per product and store, against stock on hand."""
     g = GoldBuilder(spark, source_dir)
-    return build_demand_forecast(build_vw_sales_flat(g), build_vw_inventory_flat(g))
+    return build_demand_forecast(build_vw_sales_flat(g, ["product_id", "store_id", "calendar_date", "quantity"]),
+                                 build_vw_inventory_flat(g))
 
 
 # Reference statements (DuckDB), used by the tests.  The approximate reports are

@@ -3,22 +3,41 @@
 Dimensions carry surrogate keys numbered 1..N in business-id order; facts
 swap business ids for those keys.  Keys are rebuilt on every run, so facts
 are always rebuilt together with the dimensions they point to.
+
+``publish_star`` writes the tables beside the published ones, checks their
+constraints there, and only then switches all of them.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.operators.joins import lookup
-from larder.operators.keys import assign_surrogate_key, assign_surrogate_key_counted
+from larder.operators.keys import assign_surrogate_key
 from larder.plans.silver import ORDER_LINES_RECOMPUTED, RULES
 from larder.plans.sqlref import over_layers
 from larder.session import run_timestamp, timestamp_literal
-from larder.sources.tables import read_bronze
+from larder.sources.tables import publish_tables, read_bronze, stage_table
+
+# Database of the star schema.
+GOLD = "gold"
+GOLD_TABLES = ("dim_date", "dim_customer", "dim_product", "dim_store", "dim_employee", "fact_sales",
+               "fact_sales_targets", "fact_inventory_snapshot")
+
+# Constraints of the gold tables: columns that are unique and never NULL, and others never NULL.
+PRIMARY_KEYS = {
+    "dim_date": "date_key", "dim_customer": "customer_key", "dim_product": "product_key", "dim_store": "store_key",
+    "dim_employee": "employee_key", "fact_sales": "sales_fact_key", "fact_sales_targets": "sales_target_fact_key",
+    "fact_inventory_snapshot": "inventory_fact_key",
+}
+REQUIRED_COLUMNS = {"dim_date": "calendar_date", "dim_customer": "customer_id", "dim_product": "product_id",
+                    "dim_store": "store_id", "dim_employee": "employee_id"}
 
 # The calendar's default range.
 CALENDAR_START = "2018-01-01"
@@ -50,120 +69,94 @@ def build_dim_date(spark: SparkSession, start: str = CALENDAR_START, end: str =
     )
 
 
-def _dimension(silver: DataFrame, business_key: str, key: str, attrs: list[str],
-               run_ts: str) -> tuple[DataFrame, int]:
-    """A dimension: surrogate key, business key, attributes, load time; and its row count."""
-    dim, rows = assign_surrogate_key_counted(silver.select(business_key, *attrs), business_key, key)
-    return dim.select(key, business_key, *attrs, timestamp_literal(run_ts).alias("load_ts")), rows
+def _dimension(silver: DataFrame, business_key: str, key: str, attrs: list[str], run_ts: str) -> DataFrame:
+    """A dimension: surrogate key, business key, attributes, load time."""
+    dim = assign_surrogate_key(silver.select(business_key, *attrs), business_key, key)
+    return dim.select(key, business_key, *attrs, timestamp_literal(run_ts).alias("load_ts"))
 
 
-def build_dim_customer(customer: DataFrame, run_ts: str) -> tuple[DataFrame, int]:
+def build_dim_customer(customer: DataFrame, run_ts: str) -> DataFrame:
     return _dimension(customer, "customer_id", "customer_key", ["full_name"], run_ts)
 
 
-def build_dim_product(product: DataFrame, run_ts: str) -> tuple[DataFrame, int]:
+def build_dim_product(product: DataFrame, run_ts: str) -> DataFrame:
     return _dimension(product, "product_id", "product_key", ["product_name", "category", "unit_price"], run_ts)
 
 
-def build_dim_store(store: DataFrame, run_ts: str) -> tuple[DataFrame, int]:
+def build_dim_store(store: DataFrame, run_ts: str) -> DataFrame:
     return _dimension(store, "store_id", "store_key", ["store_name", "city", "region"], run_ts)
 
 
-def build_dim_employee(employee: DataFrame, run_ts: str) -> tuple[DataFrame, int]:
+def build_dim_employee(employee: DataFrame, run_ts: str) -> DataFrame:
     return _dimension(employee, "employee_id", "employee_key", ["full_name", "store_id"], run_ts)
 
 
-def dated_lines(lines: DataFrame, headers: DataFrame, dim_date: DataFrame) -> DataFrame:
+def dated_lines(lines: DataFrame, headers: DataFrame, dim_date: DataFrame,
+                calendar: Sequence[str] = ("date_key",)) -> DataFrame:
     """Order lines with their header, kept only when the header date is in the calendar.
 
-    Lines and headers are both large: the join shuffles on ``transaction_id``
-    (adaptive execution splits a hot transaction).  The calendar is a fixed
-    few thousand rows and is always broadcast.
+    Adds the header's ids and the ``calendar`` columns of its day.  Lines and
+    headers are both large: the join shuffles on ``transaction_id`` (adaptive
+    execution splits a hot transaction).  The calendar is a fixed few thousand
+    rows and is always broadcast.
     """
     h = headers.select(F.col("transaction_id").alias("_h_txn"), "transaction_date",
                        F.col("customer_id").alias("_h_customer"), F.col("store_id").alias("_h_store"),
                        F.col("employee_id").alias("_h_employee"))
     joined = lines.join(h, lines["transaction_id"] == h["_h_txn"], "inner").drop("_h_txn")
-    cal = F.broadcast(dim_date.select(F.col("calendar_date").alias("_cal_date"), "date_key"))
+    cal = F.broadcast(dim_date.select(F.col("calendar_date").alias("_cal_date"), *calendar))
     return joined.join(cal, joined["transaction_date"] == cal["_cal_date"], "inner").drop("_cal_date")
 
 
-def sales_lines(lines: DataFrame, headers: DataFrame, dim_date: DataFrame) -> DataFrame:
-    """Order lines with their header's ids and the calendar key, before numbering."""
-    return dated_lines(lines, headers, dim_date).select(
+def key_sales_lines(lines: DataFrame, headers: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """Dated order lines numbered 1..N by order-line id (``sales_fact_key``)."""
+    rows = dated_lines(lines, headers, dim_date).select(
         "date_key", "_h_customer", "_h_store", "_h_employee", "transaction_id", "order_line_id", "product_id",
         "quantity", "unit_price", "discount", F.col("line_total").cast("decimal(12,2)").alias("line_total"))
+    return assign_surrogate_key(rows, "order_line_id", "sales_fact_key")
 
 
-def key_sales_lines(lines: DataFrame, headers: DataFrame, dim_date: DataFrame) -> tuple[DataFrame, int]:
-    """Dated order lines numbered 1..N by order-line id (``sales_fact_key``), and N."""
-    return assign_surrogate_key_counted(sales_lines(lines, headers, dim_date), "order_line_id", "sales_fact_key")
-
-
-def resolve_sales_members(keyed: DataFrame, dim_customer: DataFrame, dim_product: DataFrame,
-                          dim_store: DataFrame, dim_employee: DataFrame, run_ts: str,
-                          rows: dict[str, int] | None = None) -> DataFrame:
-    """Swap the business ids of sales lines for dimension keys (NULL when unknown).
+def build_fact_sales(keyed: DataFrame, dim_customer: DataFrame, dim_product: DataFrame,
+                     dim_store: DataFrame, dim_employee: DataFrame, run_ts: str) -> DataFrame:
+    """One row per numbered order line, with its business ids swapped for dimension keys.
 
-    Lines that are not numbered (no ``sales_fact_key``) come out without that column.
+    Customer, store and employee come from the header, the product from the
+    line; an unknown id gives a NULL key.
     """
-    rows = rows or {}
-    f = lookup(keyed, dim_customer, "_h_customer", "customer_id", ["customer_key"], rows=rows.get("dim_customer"))
-    f = lookup(f, dim_product, "product_id", "product_id", ["product_key"], rows=rows.get("dim_product"))
-    f = lookup(f, dim_store, "_h_store", "store_id", ["store_key"], rows=rows.get("dim_store"))
-    f = lookup(f, dim_employee, "_h_employee", "employee_id", ["employee_key"], rows=rows.get("dim_employee"))
-    first = ["sales_fact_key"] if "sales_fact_key" in keyed.columns else []
-    return f.select(*first, "date_key", "customer_key", "product_key", "store_key", "employee_key",
+    f = lookup(keyed, dim_customer, "_h_customer", "customer_id", ["customer_key"])
+    f = lookup(f, dim_product, "product_id", "product_id", ["product_key"])
+    f = lookup(f, dim_store, "_h_store", "store_id", ["store_key"])
+    f = lookup(f, dim_employee, "_h_employee", "employee_id", ["employee_key"])
+    return f.select("sales_fact_key", "date_key", "customer_key", "product_key", "store_key", "employee_key",
                     "transaction_id", "order_line_id", "quantity", "unit_price", "discount", "line_total",
                     timestamp_literal(run_ts).alias("load_ts"))
 
 
-def build_fact_sales(lines: DataFrame, headers: DataFrame, dim_date: DataFrame, dim_customer: DataFrame,
-                     dim_product: DataFrame, dim_store: DataFrame, dim_employee: DataFrame,
-                     run_ts: str, rows: dict[str, int] | None = None) -> DataFrame:
-    """One row per order line with a header dated inside the calendar.
-
-    Customer, store and employee come from the header, the product from the
-    line; an unknown id gives a NULL key.  Lines and headers are both large:
-    they join on ``transaction_id`` with a shuffle (adaptive execution splits
-    a hot transaction), while the calendar is always broadcast.
-    """
-    keyed, _ = key_sales_lines(lines, headers, dim_date)
-    return resolve_sales_members(keyed, dim_customer, dim_product, dim_store, dim_employee, run_ts, rows)
+def dated_targets(targets: DataFrame, dim_date: DataFrame, calendar: Sequence[str] = ("date_key",)) -> DataFrame:
+    """Targets with the ``calendar`` columns of their month's first day; other months drop out."""
+    t = targets.withColumn("_month_start", F.make_date("target_year", "target_month", F.lit(1)))
+    cal = F.broadcast(dim_date.select(F.col("calendar_date").alias("_cal_date"), *calendar))
+    return t.join(cal, t["_month_start"] == cal["_cal_date"], "inner").drop("_month_start", "_cal_date")
 
 
 def build_fact_sales_targets(targets: DataFrame, dim_date: DataFrame, dim_employee: DataFrame,
-                             run_ts: str, rows: dict[str, int] | None = None) -> DataFrame:
+                             run_ts: str) -> DataFrame:
     """One row per target of a known employee, dated the first day of its month.
 
-    Months outside the calendar drop out; two targets for one employee-month
-    stay two rows.
+    Two targets for one employee-month stay two rows.
     """
-    keyed = assign_surrogate_key(target_lines(targets, dim_date, dim_employee, rows),
+    t = lookup(dated_targets(targets, dim_date), dim_employee, "employee_id", "employee_id", ["employee_key"], how="inner")
+    keyed = assign_surrogate_key(t.select("employee_key", "date_key", "target_id", "target_amount"),
                                  "target_id", "sales_target_fact_key")
     return keyed.select("sales_target_fact_key", "employee_key", "date_key", "target_id",
                         "target_amount", timestamp_literal(run_ts).alias("load_ts"))
 
 
-def target_lines(targets: DataFrame, dim_date: DataFrame, dim_employee: DataFrame,
-                 rows: dict[str, int] | None = None) -> DataFrame:
-    """Targets of known employees with their month's calendar key, before numbering."""
-    rows = rows or {}
-    t = lookup(targets, dim_employee, "employee_id", "employee_id", ["employee_key"], how="inner",
-               rows=rows.get("dim_employee"))
-    t = t.withColumn("_month_start", F.make_date("target_year", "target_month", F.lit(1)))
-    cal = F.broadcast(dim_date.select(F.col("calendar_date").alias("_cal_date"), "date_key"))
-    t = t.join(cal, t["_month_start"] == cal["_cal_date"], "inner")
-    return t.select("employee_key", "date_key", "target_id", "target_amount")
-
-
 def build_fact_inventory_snapshot(inventory: DataFrame, dim_product: DataFrame, dim_store: DataFrame,
-                                  run_ts: str, rows: dict[str, int] | None = None) -> DataFrame:
+                                  run_ts: str) -> DataFrame:
     """The current stock of every position whose product and store are known."""
-    rows = rows or {}
-    i = lookup(inventory, dim_product, "product_id", "product_id", ["product_key"], how="inner",
-               rows=rows.get("dim_product"))
-    i = lookup(i, dim_store, "store_id", "store_id", ["store_key"], how="inner", rows=rows.get("dim_store"))
+    i = lookup(inventory, dim_product, "product_id", "product_id", ["product_key"], how="inner")
+    i = lookup(i, dim_store, "store_id", "store_id", ["store_key"], how="inner")
     keyed = assign_surrogate_key(i.select("product_key", "store_key", "inventory_id", "quantity_on_hand"),
                                  "inventory_id", "inventory_fact_key")
     return keyed.select("inventory_fact_key", "product_key", "store_key", "inventory_id",
@@ -181,41 +174,23 @@ class GoldBuilder:
     def __init__(self, spark: SparkSession, source_dir: str | None = None, run_ts: str | None = None,
                  bronze=None, silver=None):
         self.spark = spark
-        self.source_dir = source_dir
         self.run_ts = run_ts or run_timestamp(spark)
-        self._bronze = bronze
-        self._silver = silver
+        self.bronze = bronze or (lambda feed: read_bronze(spark, source_dir, feed))
+        self._silver = silver or (lambda name: RULES[name].build(self.bronze(RULES[name].feed), self.run_ts))
         self._cache: dict[str, DataFrame] = {}
-        self.rows: dict[str, int] = {}
 
-    def bronze(self, feed) -> DataFrame:
-        if self._bronze is not None:
-            return self._bronze(feed)
-        return read_bronze(self.spark, self.source_dir, feed)
-
-    def use(self, name: str, df: DataFrame, rows: int | None = None) -> DataFrame:
+    def use(self, name: str, df: DataFrame) -> DataFrame:
         """Use a stored table (for example a written dimension) under ``name``."""
         self._cache[name] = df
-        if rows is not None:
-            self.rows[name] = rows
         return df
 
-    def _dim(self, name: str, make) -> DataFrame:
-        if name not in self._cache:
-            df, n = make()
-            self.use(name, df, n)
-        return self._cache[name]
-
     def _once(self, name, make):
         if name not in self._cache:
             self._cache[name] = make()
         return self._cache[name]
 
     def silver(self, feed: str) -> DataFrame:
-        if self._silver is not None:
-            return self._once(f"silver.{feed}", lambda: self._silver(feed))
-        rule = RULES[feed]
-        return self._once(f"silver.{feed}", lambda: rule.build(self.bronze(rule.feed), self.run_ts))
+        return self._once(f"silver.{feed}", lambda: self._silver(feed))
 
     def silver_order_lines_recomputed(self) -> DataFrame:
         rule = ORDER_LINES_RECOMPUTED
@@ -226,117 +201,137 @@ class GoldBuilder:
         return self._once("dim_date", lambda: build_dim_date(self.spark))
 
     def dim_customer(self) -> DataFrame:
-        return self._dim("dim_customer", lambda: build_dim_customer(self.silver("customer"), self.run_ts))
+        return self._once("dim_customer", lambda: build_dim_customer(self.silver("customer"), self.run_ts))
 
     def dim_product(self) -> DataFrame:
-        return self._dim("dim_product", lambda: build_dim_product(self.silver("product"), self.run_ts))
+        return self._once("dim_product", lambda: build_dim_product(self.silver("product"), self.run_ts))
 
     def dim_store(self) -> DataFrame:
-        return self._dim("dim_store", lambda: build_dim_store(self.silver("store"), self.run_ts))
+        return self._once("dim_store", lambda: build_dim_store(self.silver("store"), self.run_ts))
 
     def dim_employee(self) -> DataFrame:
-        return self._dim("dim_employee", lambda: build_dim_employee(self.silver("employee"), self.run_ts))
+        return self._once("dim_employee", lambda: build_dim_employee(self.silver("employee"), self.run_ts))
 
-    def dimensions(self, *names: str) -> None:
-        """Build the named dimensions (all four by default) concurrently.
-
-        Each is a small job of its own; submitting them together keeps the
-        cluster busy instead of running them one after another.
-        """
-        names = names or ("dim_customer", "dim_product", "dim_store", "dim_employee")
-        with ThreadPoolExecutor(max_workers=len(names)) as pool:
-            for future in [pool.submit(getattr(self, n)) for n in names]:
-                future.result()
+    def keyed_lines(self) -> DataFrame:
+        return self._once("keyed_lines", lambda: key_sales_lines(
+            self.silver("order_lines"), self.silver("sales_transactions"), self.dim_date()))
 
     def fact_sales(self) -> DataFrame:
-        def make():
-            with ThreadPoolExecutor(max_workers=2) as pool:
-                keyed = pool.submit(key_sales_lines, self.silver("order_lines"), self.silver("sales_transactions"),
-                                    self.dim_date())
-                pool.submit(self.dimensions).result()
-                keyed_df, n = keyed.result()
-            self.rows["fact_sales"] = n
-            return resolve_sales_members(keyed_df, self.dim_customer(), self.dim_product(), self.dim_store(),
-                                         self.dim_employee(), self.run_ts, self.rows)
-        return self._once("fact_sales", make)
-
-    def sales_rows(self) -> DataFrame:
-        """The sales fact's rows for readers that never use ``sales_fact_key``.
-
-        Views and reports join the fact only on its dimension keys.  When the
-        numbered fact has not been built in this run, they get the same rows
-        resolved lazily, without numbering (which needs a sort and a checkpoint).
-        """
-        if "fact_sales" in self._cache:
-            return self._cache["fact_sales"]
-        self.dimensions()
-        return self._once("sales_rows", lambda: resolve_sales_members(
-            sales_lines(self.silver("order_lines"), self.silver("sales_transactions"), self.dim_date()),
-            self.dim_customer(), self.dim_product(), self.dim_store(), self.dim_employee(), self.run_ts,
-            self.rows))
+        return self._once("fact_sales", lambda: build_fact_sales(
+            self.keyed_lines(), self.dim_customer(), self.dim_product(), self.dim_store(), self.dim_employee(),
+            self.run_ts))
 
     def fact_sales_targets(self) -> DataFrame:
-        self.dimensions("dim_employee")
         return self._once("fact_sales_targets", lambda: build_fact_sales_targets(
-            self.silver("sales_targets"), self.dim_date(), self.dim_employee(), self.run_ts, self.rows))
-
-    def target_rows(self) -> DataFrame:
-        """The target fact's rows for readers that never use ``sales_target_fact_key``.
-
-        Like ``sales_rows``: the numbered fact when this run built it, else the
-        same rows without numbering.
-        """
-        if "fact_sales_targets" in self._cache:
-            return self._cache["fact_sales_targets"]
-        self.dimensions("dim_employee")
-        return self._once("target_rows", lambda: target_lines(
-            self.silver("sales_targets"), self.dim_date(), self.dim_employee(), self.rows).select(
-                "*", timestamp_literal(self.run_ts).alias("load_ts")))
+            self.silver("sales_targets"), self.dim_date(), self.dim_employee(), self.run_ts))
 
     def fact_inventory_snapshot(self) -> DataFrame:
-        self.dimensions("dim_product", "dim_store")
         return self._once("fact_inventory_snapshot", lambda: build_fact_inventory_snapshot(
-            self.silver("inventory_levels"), self.dim_product(), self.dim_store(), self.run_ts, self.rows))
+            self.silver("inventory_levels"), self.dim_product(), self.dim_store(), self.run_ts))
+
+
+class ConstraintError(ValueError):
+    """New gold tables break a declared constraint, so they were not published."""
+
+
+CONSTRAINT_SCHEMA = "table_name string, column_name string, constraint_type string, row_count bigint, violations bigint"
+
+
+def constraint_report(tables: dict[str, DataFrame]) -> DataFrame:
+    """Rows and violations of every constraint declared for the given gold tables.
+
+    A violating row has a NULL there or, for a primary key, a value that also
+    stands on another row.  Values are counted with a partial aggregate first.
+    """
+    total = F.coalesce(F.sum("_n"), F.lit(0)).alias("row_count")
+
+    def check(name: str, column: str, kind: str, violating) -> DataFrame:
+        values = tables[name].groupBy(F.col(column).alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
+        return values.agg(total, F.coalesce(F.sum(F.when(violating, F.col("_n"))), F.lit(0)).alias("violations")).select(
+            F.lit(name).alias("table_name"), F.lit(column).alias("column_name"), F.lit(kind).alias("constraint_type"),
+            "row_count", "violations")
+
+    missing = F.col("_v").isNull()
+    checks = [check(n, c, "primary_key", missing | (F.col("_n") > 1)) for n, c in PRIMARY_KEYS.items() if n in tables]
+    checks += [check(n, c, "not_null", missing) for n, c in REQUIRED_COLUMNS.items() if n in tables]
+    return reduce(DataFrame.unionByName, checks)
+
+
+def publish_star(star: GoldBuilder, names: Sequence[str] = GOLD_TABLES, database: str = GOLD) -> DataFrame:
+    """Write the named gold tables, check them, and switch to them all at once.
+
+    Dimensions are written first and read back, so facts hold the stored keys.
+    With any violation the run fails and the published tables stay as they
+    were.  Returns the constraint report, a row per constraint.
+    """
+    staged = {}
+
+    def stage(name: str) -> None:
+        staged[name] = stage_table(getattr(star, name)(), database, name)
+        star.use(name, staged[name].read())
+
+    # Small jobs of their own, which leave most of a cluster idle one after another.
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        numbering = pool.submit(star.keyed_lines) if "fact_sales" in names else None
+        list(pool.map(stage, [n for n in names if n.startswith("dim_")]))
+        if numbering:
+            numbering.result()
+        list(pool.map(stage, [n for n in names if not n.startswith("dim_")]))
+    report = constraint_report({n: t.read() for n, t in staged.items()}).collect()
+    broken = [f"{r.violations} rows of {r.table_name} break {r.constraint_type} on {r.column_name}" for r in report if r.violations]
+    if broken:
+        raise ConstraintError("; ".join(broken))
+    publish_tables([staged[n] for n in names])
+    return star.spark.createDataFrame(report, CONSTRAINT_SCHEMA)
+
+
+# The dimensions that each fact refers to.
+DIMENSIONS_OF = {
+    "fact_sales": ("dim_date", "dim_customer", "dim_product", "dim_store", "dim_employee"),
+    "fact_sales_targets": ("dim_date", "dim_employee"),
+    "fact_inventory_snapshot": ("dim_product", "dim_store"),
+}
 
 
-def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The calendar, 2018-01-01 to 2030-12-31."""
-    return build_dim_date(spark)
+def _rebuilt(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """Publish a gold table, a fact together with its dimensions, and return it."""
+    publish_star(GoldBuilder(spark, source_dir), (*DIMENSIONS_OF.get(name, ()), name))
+    return spark.table(f"{GOLD}.{name}")
 
 
 def dim_customer(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customer dimension with surrogate keys in customer-id order."""
-    return GoldBuilder(spark, source_dir).dim_customer()
+    return _rebuilt(spark, source_dir, "dim_customer")
 
 
 def dim_product(spark: SparkSession, source_dir: str) -> DataFrame:
     """Product dimension with surrogate keys and list price."""
-    return GoldBuilder(spark, source_dir).dim_product()
+    return _rebuilt(spark, source_dir, "dim_product")
 
 
 def dim_store(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store dimension with surrogate keys."""
-    return GoldBuilder(spark, source_dir).dim_store()
+    return _rebuilt(spark, source_dir, "dim_store")
 
 
 def dim_employee(spark: SparkSession, source_dir: str) -> DataFrame:
     """Employee dimension with surrogate keys; the home store stays a business id."""
-    return GoldBuilder(spark, source_dir).dim_employee()
+    return _rebuilt(spark, source_dir, "dim_employee")
 
 
 def fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order-line sales fact with resolved dimension keys."""
-    return GoldBuilder(spark, source_dir).fact_sales()
+    return _rebuilt(spark, source_dir, "fact_sales")
 
 
 def fact_sales_targets(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly sales-target fact, dated the first day of each month."""
-    return GoldBuilder(spark, source_dir).fact_sales_targets()
+    return _rebuilt(spark, source_dir, "fact_sales_targets")
 
 
 def fact_inventory_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current stock snapshot for positions with a known product and store."""
-    return GoldBuilder(spark, source_dir).fact_inventory_snapshot()
+    return _rebuilt(spark, source_dir, "fact_inventory_snapshot")
 
 
 # Reference statements (DuckDB) for the gold tables, used by the tests.

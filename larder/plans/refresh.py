@@ -12,37 +12,20 @@ from __future__ import annotations
 import uuid
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.plans import quality
+from larder.plans.audit import store_quarantine
 from larder.plans.feeds import FEEDS, FEEDS_BY_NAME, Feed
-from larder.plans.gold import GoldBuilder, build_fact_inventory_snapshot, build_fact_sales, \
-    build_fact_sales_targets
-from larder.plans.silver import RULES
-from larder.plans.views import (build_report_stock_levels, build_vw_inventory_flat, build_vw_sales_flat,
-                                build_vw_sales_targets_flat)
+from larder.plans.gold import GOLD, GOLD_TABLES, GoldBuilder, publish_star
+from larder.plans.silver import RULES, SILVER, store_silver
+from larder.plans.views import VIEWS, build_report_stock_levels, publish_view
 from larder.session import run_timestamp
 from larder.sources.landing import bronze_rows, parse_landed_lines
 from larder.sources.tables import ensure_database, read_bronze, replace_table
 
-BRONZE, SILVER, GOLD, QUALITY, RUNS = "bronze", "silver", "gold", "quality", "larder_runs"
-
-# Column that must never be NULL in each silver table.
-SILVER_KEYS = {"customer": "customer_id", "employee": "employee_id", "store": "store_id",
-               "product": "product_id", "inventory_levels": "inventory_id", "sales_targets": "target_id",
-               "sales_transactions": "transaction_id", "order_lines": "order_line_id"}
-GOLD_TABLES = ("dim_date", "dim_customer", "dim_product", "dim_store", "dim_employee", "fact_sales",
-               "fact_sales_targets", "fact_inventory_snapshot")
-VIEWS = ("vw_sales_flat", "vw_sales_targets_flat", "vw_inventory_flat")
-
-
-def enforce_not_null(df: DataFrame, columns) -> DataFrame:
-    """Fail the job that writes ``df`` if a required column holds a NULL."""
-    def guard(c: str) -> Column:
-        return F.when(F.col(c).isNull(), F.raise_error(F.lit(f"NULL in required column {c}"))) \
-            .otherwise(F.col(c)).alias(c)
-    return df.select(*[guard(c) if c in columns else F.col(c) for c in df.columns])
+BRONZE, QUALITY, RUNS = "bronze", "quality", "larder_runs"
 
 
 def count_rows(spark: SparkSession, tables: dict[str, str], name_col: str = "table_name") -> DataFrame:
@@ -77,49 +60,28 @@ def refresh_silver(spark: SparkSession, bronze, run_ts: str, database: str = SIL
     """Rebuild the eight silver tables from ``bronze`` (a function of a feed)."""
     out = {}
     for name, rule in RULES.items():
-        df = enforce_not_null(rule.build(bronze(rule.feed), run_ts), [SILVER_KEYS[name]])
-        replace_table(df, database, rule.feed.silver_table)
+        store_silver(bronze(rule.feed), name, run_ts, database)
         out[name] = _q(database, rule.feed.silver_table)
     return out
 
 
-def refresh_gold(spark: SparkSession, silver_db: str, run_ts: str, database: str = GOLD) -> dict[str, str]:
-    """Rebuild the calendar, dimensions and facts, then the stock-level report.
+def refresh_gold(spark: SparkSession, silver_db: str, run_ts: str, database: str = GOLD) -> DataFrame:
+    """Rebuild, check and publish the star schema and its stock-level report.
 
-    Dimensions are written first and read back, so facts use the stored keys.
+    Returns the constraint report; a violation fails the run before anything changes.
     """
-    g = GoldBuilder(spark, run_ts=run_ts,
-                    silver=lambda feed: spark.table(_q(silver_db, FEEDS_BY_NAME[feed].silver_table)))
-    for name in ("dim_date", "dim_customer", "dim_product", "dim_store", "dim_employee"):
-        g.use(name, replace_table(getattr(g, name)(), database, name))
-    g.use("fact_sales", replace_table(build_fact_sales(
-        g.silver("order_lines"), g.silver("sales_transactions"), g.dim_date(), g.dim_customer(),
-        g.dim_product(), g.dim_store(), g.dim_employee(), run_ts, g.rows), database, "fact_sales"))
-    g.use("fact_sales_targets", replace_table(build_fact_sales_targets(
-        g.silver("sales_targets"), g.dim_date(), g.dim_employee(), run_ts, g.rows), database,
-        "fact_sales_targets"))
-    g.use("fact_inventory_snapshot", replace_table(build_fact_inventory_snapshot(
-        g.silver("inventory_levels"), g.dim_product(), g.dim_store(), run_ts, g.rows), database,
-        "fact_inventory_snapshot"))
-    replace_table(build_report_stock_levels(g), database, "report_stock_levels")
-    return {name: _q(database, name) for name in GOLD_TABLES}
-
-
-def stored_gold(spark: SparkSession, database: str = GOLD) -> GoldBuilder:
-    """A builder whose gold tables are the stored ones."""
-    g = GoldBuilder(spark)
-    for name in GOLD_TABLES:
-        g.use(name, spark.table(_q(database, name)))
-    return g
+    star = GoldBuilder(spark, run_ts=run_ts,
+                       silver=lambda feed: spark.table(_q(silver_db, FEEDS_BY_NAME[feed].silver_table)))
+    report = publish_star(star, database=database)
+    replace_table(build_report_stock_levels(star), database, "report_stock_levels")
+    return report
 
 
 def publish_views(spark: SparkSession, database: str = GOLD) -> dict[str, str]:
-    """Register the three flat views by name over the stored gold tables."""
-    g = stored_gold(spark, database)
-    build_vw_sales_flat(g).createOrReplaceTempView("vw_sales_flat")
-    build_vw_sales_targets_flat(g).createOrReplaceTempView("vw_sales_targets_flat")
-    build_vw_inventory_flat(g).createOrReplaceTempView("vw_inventory_flat")
-    return {name: name for name in VIEWS}
+    """Publish the three flat views over the stored gold tables."""
+    for name in VIEWS:
+        publish_view(spark, name, database)
+    return {name: _q(database, name) for name in VIEWS}
 
 
 def _check_builders(bronze, silver):
@@ -180,14 +142,6 @@ def run_checks(spark: SparkSession, bronze, silver, names, database: str = QUALI
 BRONZE_CHECKS = tuple(n for n in quality.CHECKS if n not in quality.SILVER_CHECKS)
 
 
-def write_quarantine(spark: SparkSession, bronze, database: str = QUALITY) -> str:
-    """Store every raw row that did not become a silver row, with the reason."""
-    from larder.plans.audit import build_rejected_rows
-    parts = [build_rejected_rows(bronze(f), f) for f in FEEDS]
-    replace_table(reduce(lambda a, b: a.unionByName(b), parts), database, "rejected_rows")
-    return _q(database, "rejected_rows")
-
-
 def _bronze_from(spark, source_dir):
     return lambda feed: read_bronze(spark, source_dir, feed)
 
@@ -206,11 +160,24 @@ def gold_star_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rebuild silver, then the calendar, dimensions and facts; report gold row counts."""
     ts = run_timestamp(spark)
     refresh_silver(spark, _bronze_from(spark, source_dir), ts)
-    return count_rows(spark, refresh_gold(spark, SILVER, ts))
+    refresh_gold(spark, SILVER, ts)
+    return count_rows(spark, {name: _q(GOLD, name) for name in GOLD_TABLES})
+
+
+def gold_validated_publish(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the star schema and its views if every declared constraint holds; report each one.
+
+    The tables are checked before they replace the published ones.
+    """
+    ts = run_timestamp(spark)
+    refresh_silver(spark, _bronze_from(spark, source_dir), ts)
+    report = refresh_gold(spark, SILVER, ts)
+    publish_views(spark)
+    return report
 
 
 def publish_reporting_views(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rebuild the star schema, register the three flat views and report their rows."""
+    """Rebuild the star schema, publish the three flat views and report their rows."""
     ts = run_timestamp(spark)
     refresh_silver(spark, _bronze_from(spark, source_dir), ts)
     refresh_gold(spark, SILVER, ts)
@@ -268,7 +235,7 @@ def full_refresh(spark: SparkSession, source_dir: str, run_id: str | None = None
         "bronze_checks": lambda: run_checks(spark, bronze, silver, BRONZE_CHECKS),
         "silver": lambda: refresh_silver(spark, bronze, ts),
         "silver_checks": lambda: (run_checks(spark, bronze, silver, quality.SILVER_CHECKS),
-                                  write_quarantine(spark, bronze)),
+                                  store_quarantine(bronze)),
         "dimensions_and_facts": lambda: refresh_gold(spark, SILVER, ts),
         "views": lambda: publish_views(spark),
     }
@@ -277,11 +244,10 @@ def full_refresh(spark: SparkSession, source_dir: str, run_id: str | None = None
             continue
         actions[step]()
         log.mark(run_id, step, ts)
-    publish_views(spark)
     parts = [count_rows(spark, {f.silver_table: _q(SILVER, f.silver_table) for f in FEEDS})
              .select(F.lit("silver").alias("layer"), "*"),
              count_rows(spark, {n: _q(GOLD, n) for n in GOLD_TABLES}).select(F.lit("gold").alias("layer"), "*"),
-             count_rows(spark, {n: n for n in VIEWS}).select(F.lit("view").alias("layer"), "*")]
+             count_rows(spark, {n: _q(GOLD, n) for n in VIEWS}).select(F.lit("view").alias("layer"), "*")]
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 

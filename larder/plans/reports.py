@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from larder.operators.joins import broadcast_if_small
 from larder.plans.gold import GoldBuilder
 from larder.plans.sqlref import over_layers
 from larder.plans.views import build_vw_inventory_flat, build_vw_sales_flat, build_vw_sales_targets_flat
@@ -109,10 +108,9 @@ def build_stock_cover_days(inventory: DataFrame, sales: DataFrame, days: int = 2
                          u.alias("units_28d"), daily.alias("daily_units"), cover.alias("cover_days"))
 
 
-def build_sales_by_weekday(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
+def build_sales_by_weekday(sales: DataFrame) -> DataFrame:
     """Revenue and traffic per ISO weekday."""
-    cal = F.broadcast(dim_date.select("date_key", "calendar_date", "day_of_week", "day_name", "is_weekend"))
-    return fact.join(cal, "date_key").groupBy("day_of_week", "day_name", "is_weekend").agg(
+    return sales.groupBy("day_of_week", "day_name", "is_weekend").agg(
         revenue().alias("revenue"), F.count(F.lit(1)).alias("line_count"),
         F.count_distinct("transaction_id").alias("transaction_count"),
         F.count_distinct("calendar_date").alias("days"))
@@ -134,10 +132,15 @@ ROLLUP_LEVELS = {0: "store", 1: "city", 3: "region", 7: "total"}
 
 
 def build_sales_rollup_region_store(sales: DataFrame) -> DataFrame:
-    """Revenue and lines per store, city, region and in total (a ROLLUP)."""
-    r = sales.rollup("region", "city", "store_id").agg(
-        revenue().alias("revenue"), F.count(F.lit(1)).alias("line_count"),
-        F.grouping_id().alias("_gid"))
+    """Revenue and lines per store, city, region and in total (a ROLLUP).
+
+    A rollup of no rows has no total, so the total comes from an aggregate of its own.
+    """
+    sums = [revenue().alias("revenue"), F.count(F.lit(1)).alias("line_count")]
+    r = sales.rollup("region", "city", "store_id").agg(*sums, F.grouping_id().alias("_gid")).where("_gid <> 7")
+    total = sales.agg(*sums).select(*[F.lit(None).cast("string").alias(c) for c in ("region", "city", "store_id")],
+                                    "revenue", "line_count", F.lit(7).cast("bigint").alias("_gid"))
+    r = r.unionByName(total)
     level = F.lit(None).cast("string")
     for gid, name in ROLLUP_LEVELS.items():
         level = F.when(F.col("_gid") == gid, F.lit(name)).otherwise(level)
@@ -152,10 +155,9 @@ def build_payment_promotion_mix(headers: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("transaction_count"), revenue("total_amount").alias("total_amount"))
 
 
-def build_employee_attainment_rank(tva: DataFrame, dim_employee: DataFrame) -> DataFrame:
+def build_employee_attainment_rank(tva: DataFrame, employees: DataFrame) -> DataFrame:
     """Rank employees within their home store and month by attainment."""
-    emp = broadcast_if_small(dim_employee.select("employee_id", "store_id"))
-    j = tva.join(emp, "employee_id", "inner")
+    j = tva.join(employees.select("employee_id", "store_id"), "employee_id", "inner")
     w = Window.partitionBy("store_id", "year", "month").orderBy(
         F.col("attainment").desc_nulls_last(), F.col("employee_id").asc())
     return j.select("store_id", "year", "month", "employee_id", "attainment",
@@ -241,29 +243,38 @@ def build_basket_size_distribution(sales: DataFrame) -> DataFrame:
 
 def report_customer_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly first-purchase cohorts with their customers and revenue in later months."""
-    return build_customer_cohorts(build_vw_sales_flat(GoldBuilder(spark, source_dir)))
+    return build_customer_cohorts(build_vw_sales_flat(
+        GoldBuilder(spark, source_dir), ["customer_id", "year", "month", "line_total"]))
 
 
 def report_basket_size_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
     """Baskets per store and month by number of lines, to see how basket size moves."""
-    return build_basket_size_distribution(build_vw_sales_flat(GoldBuilder(spark, source_dir)))
+    return build_basket_size_distribution(build_vw_sales_flat(
+        GoldBuilder(spark, source_dir), ["store_id", "year", "month", "transaction_id", "line_total"]))
 
 
 def report_promotion_uplift(spark: SparkSession, source_dir: str) -> DataFrame:
     """Basket value and size with and without a promotion, per store and month."""
     g = GoldBuilder(spark, source_dir)
-    return build_promotion_uplift(build_vw_sales_flat(g), g.silver("sales_transactions"))
+    return build_promotion_uplift(
+        build_vw_sales_flat(g, ["store_id", "year", "month", "transaction_id", "line_total"]), g.silver("sales_transactions"))
 
 
 def report_sales_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue, units, lines and transactions per year, month, region and category."""
-    return build_sales_performance(build_vw_sales_flat(GoldBuilder(spark, source_dir)))
+    return build_sales_performance(build_vw_sales_flat(
+        GoldBuilder(spark, source_dir), ["year", "month", "region", "category", "quantity", "transaction_id", "line_total"]))
+
+
+def _target_vs_actual(g: GoldBuilder) -> DataFrame:
+    return build_target_vs_actual(build_vw_sales_flat(g, ["employee_id", "year", "month", "line_total"]),
+                                  build_vw_sales_targets_flat(g))
 
 
 def report_target_vs_actual(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each employee-month target against actual sales."""
     g = GoldBuilder(spark, source_dir)
-    return build_target_vs_actual(build_vw_sales_flat(g), build_vw_sales_targets_flat(g))
+    return _target_vs_actual(g)
 
 
 def report_inventory_monitoring(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -273,34 +284,39 @@ def report_inventory_monitoring(spark: SparkSession, source_dir: str) -> DataFra
 
 def report_top_products_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten best-selling products by revenue in each region."""
-    return build_top_products_by_region(build_vw_sales_flat(GoldBuilder(spark, source_dir)))
+    return build_top_products_by_region(build_vw_sales_flat(
+        GoldBuilder(spark, source_dir), ["region", "product_id", "product_name", "quantity", "line_total"]))
 
 
 def report_store_monthly_growth(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each store's monthly revenue against the previous calendar month."""
-    return build_store_monthly_growth(build_vw_sales_flat(GoldBuilder(spark, source_dir)))
+    return build_store_monthly_growth(build_vw_sales_flat(
+        GoldBuilder(spark, source_dir), ["store_id", "year", "month", "line_total"]))
 
 
 def report_stock_cover_days(spark: SparkSession, source_dir: str) -> DataFrame:
     """Days of stock cover per position from the last 28 days of sales."""
     g = GoldBuilder(spark, source_dir)
-    return build_stock_cover_days(build_vw_inventory_flat(g), build_vw_sales_flat(g))
+    return build_stock_cover_days(
+        build_vw_inventory_flat(g), build_vw_sales_flat(g, ["product_id", "store_id", "calendar_date", "quantity"]))
 
 
 def report_sales_by_weekday(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue and traffic by ISO weekday."""
-    g = GoldBuilder(spark, source_dir)
-    return build_sales_by_weekday(g.sales_rows(), g.dim_date())
+    return build_sales_by_weekday(build_vw_sales_flat(GoldBuilder(spark, source_dir), [
+        "calendar_date", "day_of_week", "day_name", "is_weekend", "transaction_id", "line_total"]))
 
 
 def report_customer_lifetime(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each resolved customer's purchase history."""
-    return build_customer_lifetime(build_vw_sales_flat(GoldBuilder(spark, source_dir)))
+    return build_customer_lifetime(build_vw_sales_flat(
+        GoldBuilder(spark, source_dir), ["customer_id", "customer_name", "calendar_date", "year", "month", "transaction_id", "line_total"]))
 
 
 def report_sales_rollup_region_store(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue with subtotals by region, city and store, plus a grand total."""
-    return build_sales_rollup_region_store(build_vw_sales_flat(GoldBuilder(spark, source_dir)))
+    return build_sales_rollup_region_store(build_vw_sales_flat(
+        GoldBuilder(spark, source_dir), ["region", "city", "store_id", "line_total"]))
 
 
 def report_payment_promotion_mix(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -311,13 +327,13 @@ def report_payment_promotion_mix(spark: SparkSession, source_dir: str) -> DataFr
 def report_employee_attainment_rank(spark: SparkSession, source_dir: str) -> DataFrame:
     """Employees ranked within their home store by monthly target attainment."""
     g = GoldBuilder(spark, source_dir)
-    tva = build_target_vs_actual(build_vw_sales_flat(g), build_vw_sales_targets_flat(g))
-    return build_employee_attainment_rank(tva, g.dim_employee())
+    return build_employee_attainment_rank(_target_vs_actual(g), g.silver("employee"))
 
 
 def report_category_share(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each category's share of yearly revenue in each region."""
-    return build_category_share(build_vw_sales_flat(GoldBuilder(spark, source_dir)))
+    return build_category_share(build_vw_sales_flat(
+        GoldBuilder(spark, source_dir), ["region", "year", "category", "line_total"]))
 
 
 # Reference statements (DuckDB), used by the tests.

@@ -9,7 +9,8 @@ Every feed goes through the same steps:
    preference tests first, then the raw columns as a total tie-break;
 3. trim text, parse numbers and dates, and stamp the run's ``load_ts``.
 
-Keys keep their case, so ``cust-1`` and ``CUST-1`` are two rows.
+The ``silver_*`` jobs each replace their table in the ``silver`` database and
+return it.  Keys keep their case, so ``cust-1`` and ``CUST-1`` are two rows.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from larder.plans import feeds as fd
 from larder.plans.feeds import Feed
 from larder.plans.sqlref import over_layers
 from larder.session import run_timestamp, timestamp_literal
-from larder.sources.tables import read_bronze
+from larder.sources.tables import read_bronze, replace_table
 
 KEY = "_key"
 
@@ -175,6 +176,23 @@ RULES: dict[str, SilverRule] = {
 }
 
 
+# Database of the cleansed tables.
+SILVER = "silver"
+
+# Column that must never be NULL in each silver table.
+SILVER_KEYS = {"customer": "customer_id", "employee": "employee_id", "store": "store_id",
+               "product": "product_id", "inventory_levels": "inventory_id", "sales_targets": "target_id",
+               "sales_transactions": "transaction_id", "order_lines": "order_line_id"}
+
+
+def enforce_not_null(df: DataFrame, columns) -> DataFrame:
+    """Fail the job that writes ``df`` if a required column holds a NULL."""
+    def guard(c: str) -> Column:
+        return F.when(F.col(c).isNull(), F.raise_error(F.lit(f"NULL in required column {c}"))) \
+            .otherwise(F.col(c)).alias(c)
+    return df.select(*[guard(c) if c in columns else F.col(c) for c in df.columns])
+
+
 def build_silver(spark: SparkSession, source_dir: str, feed_name: str,
                  run_ts: str | None = None, rule: SilverRule | None = None) -> DataFrame:
     """The silver table of one feed, computed from its raw table in ``source_dir``."""
@@ -183,44 +201,55 @@ def build_silver(spark: SparkSession, source_dir: str, feed_name: str,
     return rule.build(read_bronze(spark, source_dir, rule.feed), ts)
 
 
+def store_silver(bronze: DataFrame, feed_name: str, run_ts: str, database: str = SILVER) -> DataFrame:
+    """Cleanse one feed's raw rows and replace its silver table; returns the stored table."""
+    rule = RULES[feed_name]
+    rows = enforce_not_null(rule.build(bronze, run_ts), [SILVER_KEYS[feed_name]])
+    return replace_table(rows, database, rule.feed.silver_table)
+
+
+def _refreshed(spark: SparkSession, source_dir: str, feed_name: str) -> DataFrame:
+    return store_silver(read_bronze(spark, source_dir, RULES[feed_name].feed), feed_name, run_timestamp(spark))
+
+
 def silver_customer(spark: SparkSession, source_dir: str) -> DataFrame:
     """One typed row per valid customer id; the lowest raw key wins."""
-    return build_silver(spark, source_dir, "customer")
+    return _refreshed(spark, source_dir, "customer")
 
 
 def silver_employee(spark: SparkSession, source_dir: str) -> DataFrame:
     """One typed row per valid employee id; the lowest raw row wins."""
-    return build_silver(spark, source_dir, "employee")
+    return _refreshed(spark, source_dir, "employee")
 
 
 def silver_store(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per present store id; no format check, so '#N/A' is a store."""
-    return build_silver(spark, source_dir, "store")
+    return _refreshed(spark, source_dir, "store")
 
 
 def silver_product(spark: SparkSession, source_dir: str) -> DataFrame:
     """One typed row per valid product id, preferring a usable price, name, category."""
-    return build_silver(spark, source_dir, "product")
+    return _refreshed(spark, source_dir, "product")
 
 
 def silver_inventory_levels(spark: SparkSession, source_dir: str) -> DataFrame:
     """One typed stock position per valid inventory id, preferring a known store."""
-    return build_silver(spark, source_dir, "inventory_levels")
+    return _refreshed(spark, source_dir, "inventory_levels")
 
 
 def silver_sales_targets(spark: SparkSession, source_dir: str) -> DataFrame:
     """One typed target per valid id with a sane year and month."""
-    return build_silver(spark, source_dir, "sales_targets")
+    return _refreshed(spark, source_dir, "sales_targets")
 
 
 def silver_sales_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
     """One typed, dated header per valid id; a usable total, then the latest date wins."""
-    return build_silver(spark, source_dir, "sales_transactions")
+    return _refreshed(spark, source_dir, "sales_transactions")
 
 
 def silver_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """One typed order line per valid id, keeping the feed's line total."""
-    return build_silver(spark, source_dir, "order_lines")
+    return _refreshed(spark, source_dir, "order_lines")
 
 
 def silver_order_lines_recomputed(spark: SparkSession, source_dir: str) -> DataFrame:

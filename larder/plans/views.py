@@ -1,106 +1,139 @@
-"""Flat reporting views: each fact joined back to its dimensions.
+"""Flat reporting views: each fact with the attributes of its dimensions.
 
-The views are plain DataFrame definitions; ``publish_views`` registers them
-by name so SQL clients can query them.  Only the dimension columns a view
-returns are read, and dimensions pass the measured broadcast check.
+There are two ways to the same rows.  ``VIEWS`` are lasting SQL views over the
+stored gold tables, for SQL clients.  The ``build_vw_*`` functions give reports
+the rows straight from the cleansed feeds: they join each dimension once, on its
+business id, and only the dimensions whose columns the report names.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.operators.joins import broadcast_if_small
-from larder.plans.gold import GoldBuilder
+from larder.operators.joins import lookup
+from larder.plans.gold import DIMENSIONS_OF, GOLD, GoldBuilder, dated_lines, dated_targets, publish_star
 from larder.plans.sqlref import over_layers
+from larder.session import timestamp_literal
+from larder.sources.tables import replace_view
+
+CALENDAR_COLUMNS = ("date_key", "calendar_date", "year", "quarter", "month", "month_name")
+
+# How flat rows find each dimension: their id column, the cleansed feed and its id, and
+# the feed's columns under their names in the view.
+CUSTOMER = ("_h_customer", "customer", "customer_id", {"customer_id": "customer_id", "customer_name": "full_name"})
+PRODUCT = ("product_id", "product", "product_id",
+           {"product_id": "product_id", "product_name": "product_name", "category": "category"})
+STORE = ("_h_store", "store", "store_id",
+         {"store_id": "store_id", "store_name": "store_name", "city": "city", "region": "region"})
+EMPLOYEE = ("_h_employee", "employee", "employee_id", {"employee_id": "employee_id", "employee_name": "full_name"})
+
+LINE_COLUMNS = ("transaction_id", "order_line_id", "quantity", "unit_price", "discount", "line_total")
+SALES_COLUMNS = (*CALENDAR_COLUMNS, *CUSTOMER[3], *PRODUCT[3], *STORE[3], *EMPLOYEE[3], *LINE_COLUMNS)
+TARGET_COLUMNS = ("year", "month", "month_name", *EMPLOYEE[3], "target_id", "target_amount")
+INVENTORY_COLUMNS = (*PRODUCT[3], *STORE[3], "inventory_id", "quantity_on_hand", "snapshot_ts")
+
+
+def _with_members(rows: DataFrame, star: GoldBuilder, member: tuple, columns: Sequence[str], how: str) -> DataFrame:
+    """Add the wanted columns of one dimension; an outer join nobody needs is left out."""
+    id_column, feed, key, attributes = member
+    take = {name: source for name, source in attributes.items() if name in columns}
+    if not take and how == "left":
+        return rows
+    # The rows' own id goes, since an unknown member shows as NULL.
+    rows = rows.withColumnRenamed(id_column, "_member")
+    return lookup(rows, star.silver(feed), "_member", key, take, how).drop("_member")
+
+
+def build_vw_sales_flat(star: GoldBuilder, columns: Sequence[str] = SALES_COLUMNS) -> DataFrame:
+    """Sales lines with calendar, customer, product, store and employee attributes.
 
+    Every row has a calendar day; an unresolved customer, product, store or
+    employee shows as NULL.  With ``columns``, only those are there, and also any
+    other columns of the calendar that are named.
+    """
+    calendar = [c for c in star.dim_date().columns if c in columns]
+    f = dated_lines(star.silver("order_lines"), star.silver("sales_transactions"), star.dim_date(), calendar)
+    f = f.withColumn("line_total", F.col("line_total").cast("decimal(12,2)"))
+    for member in (CUSTOMER, PRODUCT, STORE, EMPLOYEE):
+        f = _with_members(f, star, member, columns, "left")
+    return f.select(*columns)
 
-def _join_dim(fact: DataFrame, dim: DataFrame, key: str, cols: dict[str, str], how: str,
-              rows: int | None = None) -> DataFrame:
-    d = dim.select(F.col(key).alias(f"_d_{key}"), *[F.col(src).alias(dst) for src, dst in cols.items()])
-    d = broadcast_if_small(d, rows=rows)
-    return fact.join(d, fact[key] == d[f"_d_{key}"], how).drop(f"_d_{key}")
 
+def build_vw_sales_targets_flat(star: GoldBuilder, columns: Sequence[str] = TARGET_COLUMNS) -> DataFrame:
+    """Targets of known employees with their month."""
+    t = dated_targets(star.silver("sales_targets"), star.dim_date(), ("year", "month", "month_name"))
+    return _with_members(t, star, ("employee_id", *EMPLOYEE[1:]), columns, "inner").select(*columns)
 
-def build_vw_sales_flat(star: GoldBuilder) -> DataFrame:
-    """Sales lines with calendar, customer, product, store and employee attributes.
 
-    The calendar join is inner (every fact row has a calendar day); the other
-    four are left joins, so an unresolved member shows as NULL.
-    """
-    f = star.sales_rows()
-    f = f.join(F.broadcast(star.dim_date().select(
-        "date_key", "calendar_date", "year", "quarter", "month", "month_name")), "date_key", "inner")
-    f = _join_dim(f, star.dim_customer(), "customer_key", {"customer_id": "customer_id",
-                                                         "full_name": "customer_name"}, "left",
-                  star.rows.get("dim_customer"))
-    f = _join_dim(f, star.dim_product(), "product_key", {"product_id": "product_id",
-                                                       "product_name": "product_name",
-                                                       "category": "category"}, "left",
-                  star.rows.get("dim_product"))
-    f = _join_dim(f, star.dim_store(), "store_key", {"store_id": "store_id", "store_name": "store_name",
-                                                   "city": "city", "region": "region"}, "left",
-                  star.rows.get("dim_store"))
-    f = _join_dim(f, star.dim_employee(), "employee_key", {"employee_id": "employee_id",
-                                                         "full_name": "employee_name"}, "left",
-                  star.rows.get("dim_employee"))
-    return f.select("date_key", "calendar_date", "year", "quarter", "month", "month_name",
-                    "customer_id", "customer_name", "product_id", "product_name", "category",
-                    "store_id", "store_name", "city", "region", "employee_id", "employee_name",
-                    "transaction_id", "order_line_id", "quantity", "unit_price", "discount", "line_total")
-
-
-def build_vw_sales_targets_flat(star: GoldBuilder) -> DataFrame:
-    """Targets with their month and employee; inner joins."""
-    f = star.target_rows()
-    f = f.join(F.broadcast(star.dim_date().select("date_key", "year", "month", "month_name")),
-               "date_key", "inner")
-    f = _join_dim(f, star.dim_employee(), "employee_key", {"employee_id": "employee_id",
-                                                         "full_name": "employee_name"}, "inner",
-                  star.rows.get("dim_employee"))
-    return f.select("year", "month", "month_name", "employee_id", "employee_name", "target_id",
-                    "target_amount")
-
-
-def build_vw_inventory_flat(star: GoldBuilder) -> DataFrame:
-    """Stock positions with product and store attributes; inner joins."""
-    f = star.fact_inventory_snapshot()
-    f = _join_dim(f, star.dim_product(), "product_key", {"product_id": "product_id",
-                                                       "product_name": "product_name",
-                                                       "category": "category"}, "inner",
-                  star.rows.get("dim_product"))
-    f = _join_dim(f, star.dim_store(), "store_key", {"store_id": "store_id", "store_name": "store_name",
-                                                   "city": "city", "region": "region"}, "inner",
-                  star.rows.get("dim_store"))
-    return f.select("product_id", "product_name", "category", "store_id", "store_name", "city",
-                    "region", "inventory_id", "quantity_on_hand", "snapshot_ts")
+def build_vw_inventory_flat(star: GoldBuilder, columns: Sequence[str] = INVENTORY_COLUMNS) -> DataFrame:
+    """Stock positions whose product and store are known, with their attributes."""
+    i = _with_members(star.silver("inventory_levels"), star, PRODUCT, columns, "inner")
+    i = _with_members(i, star, ("store_id", *STORE[1:]), columns, "inner")
+    return i.withColumn("snapshot_ts", timestamp_literal(star.run_ts)).select(*columns)
 
 
 def build_report_stock_levels(star: GoldBuilder) -> DataFrame:
     """Stock on hand by product and store name, largest first (NULL quantities first)."""
-    f = star.fact_inventory_snapshot()
-    f = _join_dim(f, star.dim_product(), "product_key", {"product_name": "product_name"}, "inner",
-                  star.rows.get("dim_product"))
-    f = _join_dim(f, star.dim_store(), "store_key", {"store_name": "store_name"}, "inner",
-                  star.rows.get("dim_store"))
-    return f.select("product_name", "store_name", "quantity_on_hand").orderBy(
+    return build_vw_inventory_flat(star, ["product_name", "store_name", "quantity_on_hand"]).orderBy(
         F.col("quantity_on_hand").desc_nulls_first(), F.col("product_name").asc_nulls_last(),
         F.col("store_name").asc_nulls_last())
 
 
+# The lasting views: the fact that each one shows, and its query over the gold database.
+VIEWS = {
+    "vw_sales_flat": ("fact_sales", """
+SELECT f.date_key, d.calendar_date, d.year, d.quarter, d.month, d.month_name,
+       c.customer_id, c.full_name AS customer_name, p.product_id, p.product_name, p.category,
+       s.store_id, s.store_name, s.city, s.region, e.employee_id, e.full_name AS employee_name,
+       f.transaction_id, f.order_line_id, f.quantity, f.unit_price, f.discount, f.line_total
+FROM {gold}.fact_sales f
+JOIN {gold}.dim_date d ON d.date_key = f.date_key
+LEFT JOIN {gold}.dim_customer c ON c.customer_key = f.customer_key
+LEFT JOIN {gold}.dim_product p ON p.product_key = f.product_key
+LEFT JOIN {gold}.dim_store s ON s.store_key = f.store_key
+LEFT JOIN {gold}.dim_employee e ON e.employee_key = f.employee_key"""),
+    "vw_sales_targets_flat": ("fact_sales_targets", """
+SELECT d.year, d.month, d.month_name, e.employee_id, e.full_name AS employee_name, f.target_id, f.target_amount
+FROM {gold}.fact_sales_targets f
+JOIN {gold}.dim_date d ON d.date_key = f.date_key
+JOIN {gold}.dim_employee e ON e.employee_key = f.employee_key"""),
+    "vw_inventory_flat": ("fact_inventory_snapshot", """
+SELECT p.product_id, p.product_name, p.category, s.store_id, s.store_name, s.city, s.region,
+       f.inventory_id, f.quantity_on_hand, f.snapshot_ts
+FROM {gold}.fact_inventory_snapshot f
+JOIN {gold}.dim_product p ON p.product_key = f.product_key
+JOIN {gold}.dim_store s ON s.store_key = f.store_key"""),
+}
+
+
+def publish_view(spark: SparkSession, name: str, database: str = GOLD) -> DataFrame:
+    """Publish one flat view over the stored gold tables; later sessions find it by name."""
+    return replace_view(spark, database, name, VIEWS[name][1].format(gold=f"`{database}`"))
+
+
+def _republished(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """Rebuild the gold tables that a view reads, then the view."""
+    fact = VIEWS[name][0]
+    publish_star(GoldBuilder(spark, source_dir), (*DIMENSIONS_OF[fact], fact))
+    return publish_view(spark, name)
+
+
 def vw_sales_flat(spark: SparkSession, source_dir: str) -> DataFrame:
     """Flat sales view over the sales fact and all five dimensions."""
-    return build_vw_sales_flat(GoldBuilder(spark, source_dir))
+    return _republished(spark, source_dir, "vw_sales_flat")
 
 
 def vw_sales_targets_flat(spark: SparkSession, source_dir: str) -> DataFrame:
     """Flat view of monthly targets with employee and calendar attributes."""
-    return build_vw_sales_targets_flat(GoldBuilder(spark, source_dir))
+    return _republished(spark, source_dir, "vw_sales_targets_flat")
 
 
 def vw_inventory_flat(spark: SparkSession, source_dir: str) -> DataFrame:
     """Flat view of the stock snapshot with product and store attributes."""
-    return build_vw_inventory_flat(GoldBuilder(spark, source_dir))
+    return _republished(spark, source_dir, "vw_inventory_flat")
 
 
 def report_stock_levels(spark: SparkSession, source_dir: str) -> DataFrame:

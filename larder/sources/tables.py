@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import time
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +18,12 @@ from pyspark.sql.types import StringType, StructField, StructType
 from larder.plans.feeds import Feed
 
 
-# Stands between a table's name and the time of writing in its folder's name.
-VERSION_MARK = "-version-"
+# Folder of a database that records what was published there, and when.
+PUBLICATIONS = "publications"
+PUBLICATION_SCHEMA = "name string, location string, statement string, published_at bigint"
+
+# Folders that this run wrote for each table, oldest first.
+_written: dict[str, list[str]] = {}
 
 
 def text_schema(columns) -> StructType:
@@ -39,42 +44,114 @@ def read_bronze(spark: SparkSession, source_dir: str, feed: Feed) -> DataFrame:
     return spark.read.schema(text_schema(feed.columns)).parquet(table_path(source_dir, feed.bronze_table))
 
 
-def _attach(spark: SparkSession, database: str, name: str, location: str) -> None:
-    spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
-    spark.sql(f"CREATE TABLE `{database}`.`{name}` USING parquet LOCATION '{location}'")
+def _folder(spark: SparkSession, database: str) -> str:
+    return spark.catalog.getDatabase(database).locationUri
+
+
+def _files(spark: SparkSession, path: str):
+    """A path and its file system."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _record(spark: SparkSession, database: str, entries: list[tuple[str, str | None, str | None]]) -> None:
+    """Note published tables (name, location) and views (name, statement) in one small file."""
+    now = time.time_ns()
+    (spark.createDataFrame([(*entry, now) for entry in entries], PUBLICATION_SCHEMA).coalesce(1)
+     .write.mode("append").json(f"{_folder(spark, database)}/{PUBLICATIONS}"))
 
 
 def ensure_database(spark: SparkSession, name: str) -> None:
-    """Create a database if need be, with the tables that earlier sessions stored for it.
+    """Create a database if need be, with what earlier sessions published there.
 
-    A session without a lasting catalog starts empty; it finds the newest
-    complete version of each table in the database's folder.
+    A session without a lasting catalog starts empty; it finds the current tables
+    and views in the database's record of publications.
     """
     if spark.catalog.databaseExists(name):
         return
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}`")
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(spark.catalog.getDatabase(name).locationUri)
-    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    versions = sorted(s.getPath().getName() for s in files.listStatus(folder)) if files.exists(folder) else []
-    newest = {v.rpartition(VERSION_MARK)[0]: v for v in versions
-              if VERSION_MARK in v and files.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder, f"{v}/_SUCCESS"))}
-    for table, version in newest.items():
-        _attach(spark, name, table, f"{folder}/{version}")
+    record = f"{_folder(spark, name)}/{PUBLICATIONS}"
+    path, files = _files(spark, record)
+    if not files.exists(path):
+        return
+    latest = (spark.read.schema(PUBLICATION_SCHEMA).json(record).groupBy("name")
+              .agg(F.max_by(F.struct("location", "statement"), "published_at").alias("last")).select("name", "last.*").collect())
+    for table in latest:
+        if table.location:
+            _attach(spark, name, table.name, table.location)
+    for view in latest:
+        if view.statement:
+            spark.sql(view.statement)
+
+
+def _attach(spark: SparkSession, database: str, name: str, location: str) -> None:
+    """Point a table at a folder: in one step, unless the table is new or its columns changed."""
+    table = f"`{database}`.`{name}`"
+    if spark.catalog.tableExists(table):
+        if spark.table(table).schema == spark.read.parquet(location).schema:
+            spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
+            spark.catalog.refreshTable(table)
+            return
+        spark.sql(f"DROP TABLE {table}")
+    spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{location}'")
+
+
+@dataclass(frozen=True)
+class StagedTable:
+    """Rows written for a table that still shows its earlier contents."""
+    spark: SparkSession
+    database: str
+    name: str
+    location: str
+
+    def read(self) -> DataFrame:
+        return self.spark.read.parquet(self.location)
+
+
+def stage_table(df: DataFrame, database: str, name: str) -> StagedTable:
+    """Write the rows of ``df`` to a new folder, to be checked and then published."""
+    spark = df.sparkSession
+    ensure_database(spark, database)
+    location = f"{_folder(spark, database)}/{name}-version-{time.time_ns()}"
+    df.write.parquet(location)
+    _written.setdefault(f"{_folder(spark, database)}/{name}", []).append(location)
+    return StagedTable(spark, database, name, location)
+
+
+def publish_tables(staged: list[StagedTable]) -> None:
+    """Switch tables of one database to their staged rows.
+
+    Readers that started before keep the version they read: of the folders that
+    this run wrote, the current and the previous one stay.  Those of earlier runs
+    are never removed.
+    """
+    spark, database = staged[0].spark, staged[0].database
+    _record(spark, database, [(t.name, t.location, None) for t in staged])
+    for table in staged:
+        _attach(spark, database, table.name, table.location)
+        versions = _written[f"{_folder(spark, database)}/{table.name}"]
+        while len(versions) > 2:
+            path, files = _files(spark, versions.pop(0))
+            files.delete(path, True)
 
 
 def replace_table(df: DataFrame, database: str, name: str) -> DataFrame:
     """Write ``df`` as ``database.name``, replacing any earlier contents.
 
-    The rows go to a new folder, and the table moves there only when all are
-    written, so a failed write leaves the old table as it was.  Folders of
-    earlier versions stay until someone removes them.  Returns the stored table,
-    so later steps read what was written rather than recomputing it.
+    The table moves to the new rows only when all are written, so a failed write
+    leaves it as it was.  Returns the stored table, so later steps read what was
+    written rather than recomputing it.
     """
-    spark = df.sparkSession
+    publish_tables([stage_table(df, database, name)])
+    return df.sparkSession.table(f"`{database}`.`{name}`")
+
+
+def replace_view(spark: SparkSession, database: str, name: str, select: str) -> DataFrame:
+    """Publish a lasting view of stored tables; ``select`` names them with their database."""
     ensure_database(spark, database)
-    location = f"{spark.catalog.getDatabase(database).locationUri}/{name}{VERSION_MARK}{time.time_ns()}"
-    df.write.parquet(location)
-    _attach(spark, database, name, location)
+    statement = f"CREATE OR REPLACE VIEW `{database}`.`{name}` AS {select}"
+    spark.sql(statement)
+    _record(spark, database, [(name, None, statement)])
     return spark.table(f"`{database}`.`{name}`")
 
 

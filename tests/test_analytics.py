@@ -50,7 +50,7 @@ def test_heavy_hitters_exact(gold):
     fact = gold.fact_sales().toPandas()
     dim = gold.dim_product().toPandas().set_index("product_key").product_id
     got = {r.product_id: r.lines_estimate
-           for r in analytics.build_heavy_hitters(gold.fact_sales(), gold.dim_product()).collect()}
+           for r in analytics.build_heavy_hitters(build_vw_sales_flat(gold)).collect()}
     n = len(fact)
     counts = fact.product_key.dropna().map(dim).value_counts()
     must = {p for p, c in counts.items() if c >= 0.01 * n}
@@ -79,7 +79,7 @@ def test_frequent_sets_brute_force(gold):
                 counts[combo] += 1
     want = {c: v for c, v in counts.items() if v >= min_count}
     got = {tuple(r["items"]): r["basket_count"]
-           for r in analytics.build_frequent_sets(gold.fact_sales(), gold.dim_product()).collect()}
+           for r in analytics.build_frequent_sets(build_vw_sales_flat(gold)).collect()}
     assert got == want
 
 
@@ -90,7 +90,7 @@ def test_pairs_brute_force(gold):
     pairs = Counter(p for b in baskets for p in itertools.combinations(b, 2))
     want = {p: c for p, c in pairs.items() if c >= 20}
     got = {(r.product_a, r.product_b): r
-           for r in analytics.build_product_pairs(gold.fact_sales(), gold.dim_product()).collect()}
+           for r in analytics.build_product_pairs(build_vw_sales_flat(gold)).collect()}
     assert set(got) == set(want)
     for (a, b), r in got.items():
         assert r.pair_count == want[(a, b)]

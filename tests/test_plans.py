@@ -4,10 +4,24 @@ import pytest
 
 from larder.plans import analytics, audit, gold, quality, reports, silver, views
 
-JOBS = [silver.silver_order_lines, silver.silver_sales_transactions, quality.dq_order_lines_duplicates,
-        gold.fact_sales, views.vw_sales_flat, reports.report_sales_performance,
+
+
+# What the jobs that store their table plan before they write it.
+def order_lines(spark, source_dir):
+    return silver.build_silver(spark, source_dir, "order_lines")
+
+
+def fact_sales(spark, source_dir):
+    return gold.GoldBuilder(spark, source_dir).fact_sales()
+
+
+def flat_sales(spark, source_dir):
+    return views.build_vw_sales_flat(gold.GoldBuilder(spark, source_dir))
+
+
+JOBS = [order_lines, quality.dq_order_lines_duplicates, fact_sales, flat_sales, reports.report_sales_performance,
         reports.report_target_vs_actual, reports.report_top_products_by_region,
-        reports.report_stock_cover_days, audit.rejected_rows_quarantine, audit.referential_integrity_report,
+        reports.report_stock_cover_days, audit.referential_integrity_report,
         analytics.approx_basket_value_quantiles, analytics.demand_forecast_product_store,
         audit.dq_feed_health_summary, audit.row_accounting_reconciliation, audit.fact_sales_unresolved_members]
 
@@ -24,7 +38,7 @@ def test_no_python_or_products(spark, sf_tiny, job):
 
 
 def test_silver_keeps_one_row_per_key_before_sorting_all(spark, sf_small):
-    plan = _plan(silver.silver_order_lines(spark, sf_small))
+    plan = _plan(order_lines(spark, sf_small))
     assert "WindowGroupLimit" in plan
     assert "PushedFilters: [IsNotNull(order_line_id), Not(EqualTo(order_line_id,#N/A))]" in plan
 
@@ -38,3 +52,8 @@ def test_scan_reads_only_needed_columns(spark, sf_small):
 def test_duplicate_report_folds_before_shuffle(spark, sf_small):
     plan = _plan(quality.dq_order_lines_duplicates(spark, sf_small))
     assert "partial_count" in plan
+
+
+def test_reports_join_only_the_dimensions_they_name(spark, sf_tiny):
+    plan = _plan(reports.report_sales_performance(spark, sf_tiny))
+    assert plan.count("Join ") == 4  # headers, calendar, stores and products

@@ -2,7 +2,7 @@
 
 import pytest
 
-from larder.plans import refresh
+from larder.plans import refresh, silver
 from larder.plans.gold import GoldBuilder
 
 
@@ -70,7 +70,7 @@ def test_full_refresh_resumes_after_a_failed_step(spark, sf_tiny, monkeypatch):
 def test_silver_write_fails_on_null_key(spark):
     df = spark.createDataFrame([("a",), (None,)], "k string")
     with pytest.raises(Exception):
-        refresh.enforce_not_null(df, ["k"]).collect()
+        silver.enforce_not_null(df, ["k"]).collect()
 
 
 def test_landed_files_load(spark, sf_tiny):

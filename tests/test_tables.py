@@ -49,3 +49,20 @@ def test_second_process_reads_and_replaces(tmp_path):
     root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
     found = [subprocess.run([sys.executable, "-c", code, n], capture_output=True, text=True, cwd=root, check=True).stdout for n in ("5", "7", "1")]
     assert [f.split("rows ")[1].strip() for f in found] == ["[]", "[5]", "[7]"]
+
+
+def test_old_versions_go_but_readers_finish(spark):
+    first = replace_table(spark.range(1).toDF("n"), "versions", "t")
+    folder = spark.catalog.getDatabase("versions").locationUri.removeprefix("file:")
+    for rows in (2, 3, 4):
+        before = spark.table("versions.t")
+        replace_table(spark.range(rows).toDF("n"), "versions", "t")
+        assert before.count() == rows - 1 and spark.table("versions.t").count() == rows
+    assert len([f for f in os.listdir(folder) if f.startswith("t-version-")]) == 2
+    assert first.columns == ["n"]
+
+
+def test_changed_columns_replace_the_table(spark):
+    replace_table(spark.range(3).toDF("n"), "changed", "t")
+    replace_table(spark.createDataFrame([("a", 1)], "s string, n int"), "changed", "t")
+    assert spark.table("changed.t").columns == ["s", "n"]
