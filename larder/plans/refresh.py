@@ -22,8 +22,8 @@ from larder.plans.gold import GOLD, GOLD_TABLES, GoldBuilder, publish_star
 from larder.plans.silver import RULES, SILVER, store_silver
 from larder.plans.views import VIEWS, build_report_stock_levels, publish_view
 from larder.session import run_timestamp
-from larder.sources.landing import bronze_rows, parse_landed_lines
-from larder.sources.tables import ensure_database, read_bronze, replace_table
+from larder.sources.landing import bronze_rows, file_load_audit, parse_landed_lines, skipped_lines
+from larder.sources.tables import ensure_database, read_bronze, read_table, replace_table
 
 BRONZE, QUALITY, RUNS = "bronze", "quality", "larder_runs"
 
@@ -45,7 +45,11 @@ def load_bronze(spark: SparkSession, source_dir: str, database: str = BRONZE) ->
 
 
 def load_landed_files(spark: SparkSession, lines: DataFrame, database: str = BRONZE) -> DataFrame:
-    """Parse landed CSV lines and replace one all-text bronze table per feed."""
+    """Parse landed CSV lines and replace one all-text bronze table per feed.
+
+    Lines that do not load are kept in ``skipped_lines`` for review.
+    """
+    replace_table(skipped_lines(lines), database, "skipped_lines")
     parsed = replace_table(parse_landed_lines(lines), database, "landed_lines")
     for f in FEEDS:
         replace_table(bronze_rows(parsed, f), database, f.bronze_table)
@@ -256,10 +260,18 @@ def medallion_full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     return full_refresh(spark, source_dir)
 
 
+LANDED = "landed"
+
+
 def bronze_load_landed_files(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the landed CSV lines into all-text bronze tables; return the parsed lines."""
-    lines = spark.read.parquet(f"{source_dir}/landing_csv_lines.parquet")
-    return load_landed_files(spark, lines, database="landed")
+    return load_landed_files(spark, read_table(spark, source_dir, "landing_csv_lines"), LANDED)
+
+
+def landing_file_load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every landed file's lines: how many load, how many are skipped, and where the first of those stands."""
+    lines = read_table(spark, source_dir, "landing_csv_lines")
+    return file_load_audit(lines, replace_table(skipped_lines(lines), LANDED, "skipped_lines"))
 
 
 def load_feed_files(spark: SparkSession, landing_dir: str, database: str = BRONZE) -> dict[str, DataFrame]:

@@ -1,15 +1,17 @@
 """Parsing of landed CSV lines and feed files."""
 
+import datetime as dt
 import os
+from collections import Counter
 
-import datetime as dt
 import pytest
 
 from pyspark.sql import functions as F
 
 from larder.plans import feeds as fd
 from larder.sources.csv_files import read_feed_csv
-from larder.sources.landing import parse_landed_lines
+from larder.plans.refresh import landing_file_load_audit
+from larder.sources.landing import FIELD_COUNTS, file_load_audit, parse_landed_lines, skipped_lines, split_fields
 
 
 def _lines(spark, rows):
@@ -39,13 +41,70 @@ def test_quotes_spaces_nulls_and_counts(spark):
     assert out[8].c1 == "\tSTO-06" and out[8].c4 is None and out[8].c5 is None
 
 
+def test_every_quoted_value_survives(spark):
+    # Made-up values with quotes, commas, spaces and every kind of line separator.
+    values = ["a\u0085b", "a\u2028b", "\u2029", "tab\there", 'say ""hi""'.replace('""', '"'), ",", '"', " x ", "é" * 5000, "NUL", "a\x0bb\x0cc\rd", "\\"]
+    lines = [(f'"STO-1","{v.replace(chr(34), chr(34) * 2)}",x,"y"',) for v in values]
+    got = [r.f for r in spark.createDataFrame(lines, "line string").select(split_fields(F.col("line")).alias("f")).collect()]
+    assert got == [["STO-1", v, "x", "y"] for v in values]
+    joined = spark.createDataFrame([('"ab"x, "a,b" c ,"d" ',), ('"open,b',)], "line string").select(split_fields(F.col("line")).alias("f"))
+    assert [r.f for r in joined.collect()] == [["abx", "a,b c", "d"], ['"open', "b"]]
+
+
+def split_by_hand(line):
+    """A line's fields, read character by character."""
+    fields, field, inside = [], "", False
+    for c in line:
+        inside ^= c == '"'
+        if c == "," and not inside:
+            fields.append(field)
+            field = ""
+        else:
+            field += c
+    out = []
+    for f in [*fields, field]:
+        f = f.strip(" ")
+        f = f[1:-1].replace('""', '"') if len(f) > 1 and f[0] == f[-1] == '"' else f
+        out.append(None if f in ("NULL", "null", "") else f)
+    return out
+
+
 def test_landed_table_parses(spark, sf_small):
     lines = spark.read.parquet(os.path.join(sf_small, "landing_csv_lines.parquet"))
-    parsed = parse_landed_lines(lines)
-    total = lines.where("line_number > 1 AND line <> ''").count()
-    kept = parsed.count()
-    assert 0.95 * total < kept <= total
-    assert parsed.groupBy("file_name", "line_number").count().where("count > 1").count() == 0
+    want = {}
+    for r in lines.where("line_number > 1 AND line <> ''").collect():
+        fields = split_by_hand(r.line)
+        if len(fields) == FIELD_COUNTS.get(r.feed):
+            want[r.file_name, r.line_number] = fields + [None] * (8 - len(fields))
+    got = {(r.file_name, r.line_number): list(r[3:]) for r in parse_landed_lines(lines).collect()}
+    assert got == want
+
+
+@pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
+def test_audit_accounts_for_every_line(spark, request, which):
+    source = request.getfixturevalue(which)
+    lines = spark.read.parquet(os.path.join(source, "landing_csv_lines.parquet"))
+    loaded = Counter((r.feed, r.file_name) for r in parse_landed_lines(lines).collect())
+    want = {}
+    for r in {(r.feed, r.file_name, r.line_number, r.arrived_at, r.line) for r in lines.collect()}:
+        want.setdefault(r[:2], []).append(r)
+    got = {(r.feed, r.file_name): r for r in landing_file_load_audit(spark, source).collect()}
+    assert set(got) == set(want)
+    skipped = {(r.file_name, r.line_number): r.line for r in spark.table("landed.skipped_lines").collect()}
+    for file, rows in want.items():
+        r, data = got[file], [x for x in rows if x[2] > 1 and x[4]]
+        assert (r.arrived_at, r.data_lines, r.loaded_lines) == (min(x[3] for x in rows), len(data), loaded[file])
+        missed = [x[2] for x in data if (x[1], x[2]) in skipped]
+        assert (r.skipped_lines, r.first_skipped_line) == (len(data) - loaded[file], min(missed, default=None))
+    assert skipped
+
+
+def test_audit_of_headers_unknown_feeds_and_copies(spark):
+    # Made-up landed lines for the test.
+    rows = [("store_master", "store_master/a.csv", 1, "h")] + [("toys", "toys/b.csv", n, t) for n, t in ((1, "h"), (2, ""), (3, "a,b"), (3, "a,b"), (4, "c"))]
+    lines = _lines(spark, rows)
+    got = {r.feed: tuple(r[3:]) for r in file_load_audit(lines, skipped_lines(lines)).collect()}
+    assert got == {"store_master": (0, 0, 0, None), "toys": (2, 0, 2, 3)}
 
 
 def test_csv_file_reader_skips_malformed(spark, tmp_path):
@@ -62,7 +121,6 @@ def test_csv_file_reader_skips_malformed(spark, tmp_path):
 
 
 def test_empty_first_field_counts(spark):
-    from larder.sources.landing import split_fields
     lines = [(',a,"b,""c"""',), ('"x", y,',), (',',), ('one',)]
     got = [r.f for r in spark.createDataFrame(lines, "line string").select(split_fields(F.col("line")).alias("f")).collect()]
     assert got == [[None, "a", 'b,"c"'], ["x", "y", None], [None, None], ["one"]]
