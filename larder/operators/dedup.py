@@ -46,8 +46,8 @@ def comparable(columns: Sequence[str]) -> list[Column]:
             for c in columns]
 
 
-def keep_winner(df: DataFrame, key: str, order: Sequence[Column]) -> DataFrame:
-    """One row per value of column ``key``: the first under ``order``."""
+def keep_winner(df: DataFrame, key: str | list[str], order: Sequence[Column]) -> DataFrame:
+    """One row per value of the ``key`` column or columns: the first under ``order``."""
     w = Window.partitionBy(key).orderBy(*order)
     return df.withColumn(RANK, F.row_number().over(w)).where(F.col(RANK) == 1).drop(RANK)
 

@@ -122,8 +122,23 @@ def build_frequent_sets(sales: DataFrame, min_support: float = 0.005) -> DataFra
                        F.col("freq").cast("bigint").alias("basket_count"))
 
 
+# Weeks of sales that the demand forecast looks back.
+HISTORY_WEEKS = 8
+
+
+def weekday_profile(quantity, latest, weeks: int = HISTORY_WEEKS) -> list:
+    """Aggregates ``_d1`` to ``_d7``: mean units on each ISO weekday over the weeks up to ``latest``.
+
+    Days without sales count as zero, and net returns give zero.
+    """
+    recent = F.when(F.col("calendar_date") > F.date_sub(latest, weeks * 7), quantity)
+    day = F.weekday("calendar_date") + 1
+    return [F.greatest(F.coalesce(F.sum(F.when(day == d, recent)), F.lit(0)) / F.lit(float(weeks)), F.lit(0.0)).alias(f"_d{d}")
+            for d in range(1, 8)]
+
+
 def build_demand_forecast(sales: DataFrame, inventory: DataFrame, horizon: int = 28,
-                          history_weeks: int = 8) -> DataFrame:
+                          history_weeks: int = HISTORY_WEEKS) -> DataFrame:
     """Daily unit forecast per product and store for the ``horizon`` days after the last sale.
 
     Each day's forecast is the position's mean units on that ISO weekday over
@@ -138,10 +153,8 @@ def build_demand_forecast(sales: DataFrame, inventory: DataFrame, horizon: int =
     recent = F.when(F.col("calendar_date") > F.date_sub(latest, days), F.col("quantity"))
     positions = sales.where(F.col("product_id").isNotNull() & F.col("store_id").isNotNull()
                             & F.col("calendar_date").isNotNull()).withColumn("_recent", recent)
-    dow = F.weekday("calendar_date") + 1
     profile = positions.groupBy("product_id", "store_id").agg(
-        *[F.greatest(F.coalesce(F.sum(F.when(dow == d, F.col("_recent"))), F.lit(0))
-                     / F.lit(float(history_weeks)), F.lit(0.0)).alias(f"_d{d}") for d in range(1, 8)],
+        *weekday_profile(F.col("quantity"), latest, history_weeks),
         F.coalesce(F.sum("_recent"), F.lit(0)).cast("bigint").alias("history_units"))
     stock = (inventory.where(F.col("quantity_on_hand").isNotNull())
              .groupBy(F.col("product_id").alias("_p"), F.col("store_id").alias("_s"))

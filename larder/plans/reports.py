@@ -7,17 +7,21 @@ and use ``row_number`` limits that Catalyst applies before the shuffle.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from larder.operators.ranks import values_at
 from larder.plans.gold import GoldBuilder
 from larder.plans.sqlref import over_layers
 from larder.plans.views import build_vw_inventory_flat, build_vw_sales_flat, build_vw_sales_targets_flat
+from larder.session import ensure_checkpoint_dir
 
 MONEY = "decimal(22,2)"
 
 
-def revenue(col: str = "line_total") -> F.Column:
+def revenue(col: str | F.Column = "line_total") -> F.Column:
     """Sum of the non-NULL amounts, 0.00 when there are none."""
     return F.coalesce(F.sum(col), F.lit(0)).cast(MONEY)
 
@@ -173,6 +177,52 @@ def build_category_share(sales: DataFrame) -> DataFrame:
     return per.select("region", "year", "category", "revenue", share.alias("share"))
 
 
+def build_returns(sales: DataFrame) -> DataFrame:
+    """Returned against sold units and value per store, month and category.
+
+    A row with a negative quantity is a return.  Feeds give returns positive or
+    negative totals, so their values count without a sign.
+    """
+    returned, sold = F.col("quantity") < 0, F.col("quantity") > 0
+
+    def units(which: F.Column) -> F.Column:
+        return F.coalesce(F.sum(F.when(which, F.abs("quantity"))), F.lit(0)).cast("bigint")
+
+    per = sales.groupBy("store_id", "year", "month", "category").agg(
+        F.count_if(returned).alias("return_lines"), units(returned).alias("returned_units"),
+        revenue(F.when(returned, F.abs("line_total"))).alias("returned_value"),
+        units(sold).alias("sold_units"), revenue(F.when(sold, F.col("line_total"))).alias("sold_value"))
+    rate = F.when(F.col("sold_units") != 0, F.col("returned_units").cast("double") / F.col("sold_units"))
+    return per.withColumn("return_rate", rate)
+
+
+# Scores run from 1 to this.
+RFM_SCORES = 5
+
+
+def build_rfm_scores(customers: DataFrame) -> DataFrame:
+    """Recency, frequency and monetary scores of every customer, 5 being best.
+
+    A score depends on the share of customers with a strictly worse value, so
+    equal values score alike.  It passes a step exactly where a value exceeds the
+    value at that share of the ranking; those few values are found first, and
+    scoring then needs no ranking of all customers.
+    """
+    ensure_checkpoint_dir(customers.sparkSession)
+    c = customers.select("customer_id", "last_purchase", "transaction_count", "revenue").checkpoint()
+    n, latest = c.agg(F.count(F.lit(1)), F.max("last_purchase")).first()
+    places = [-(-step * n // RFM_SCORES) for step in range(1, RFM_SCORES)] if n else []
+
+    def score(column: str) -> F.Column:
+        kind = c.schema[column].dataType
+        passed = [F.when(F.col(column) > F.lit(value).cast(kind), 1).otherwise(0) for value in values_at(c, column, places)]
+        return reduce(F.Column.__add__, passed, F.lit(1)).cast("int")
+
+    return c.select("customer_id", F.datediff(F.lit(latest).cast("date"), "last_purchase").alias("days_since_purchase"),
+                    "transaction_count", "revenue", score("last_purchase").alias("recency_score"),
+                    score("transaction_count").alias("frequency_score"), score("revenue").alias("monetary_score"))
+
+
 def build_customer_cohorts(sales: DataFrame) -> DataFrame:
     """Customers and revenue per first-purchase month and months since then.
 
@@ -253,6 +303,17 @@ def report_basket_size_distribution(spark: SparkSession, source_dir: str) -> Dat
         GoldBuilder(spark, source_dir), ["store_id", "year", "month", "transaction_id", "line_total"]))
 
 
+def report_returns_by_store_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Returned against sold units and value per store, month and category."""
+    return build_returns(build_vw_sales_flat(
+        GoldBuilder(spark, source_dir), ["store_id", "year", "month", "category", "quantity", "line_total"]))
+
+
+def customer_rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every customer scored on how recently, how often and for how much they bought."""
+    return build_rfm_scores(report_customer_lifetime(spark, source_dir))
+
+
 def report_promotion_uplift(spark: SparkSession, source_dir: str) -> DataFrame:
     """Basket value and size with and without a promotion, per store and month."""
     g = GoldBuilder(spark, source_dir)
@@ -430,3 +491,18 @@ REPORT_BASKET_SIZE_DISTRIBUTION_SQL = over_layers(
     "WHEN n <= 5 THEN '4-5' WHEN n <= 10 THEN '6-10' ELSE '11+' END AS basket_lines, count(*) AS baskets, "
     "CAST(sum(v) AS DECIMAL(22,2)) AS revenue FROM b GROUP BY ALL) "
     "SELECT *, baskets / sum(baskets) OVER (PARTITION BY store_id, year, month) AS basket_share FROM g")
+REPORT_RETURNS_BY_STORE_MONTH_SQL = over_layers(
+    "SELECT *, CASE WHEN sold_units <> 0 THEN returned_units / sold_units END AS return_rate FROM ("
+    "SELECT store_id, year, month, category, count(*) FILTER (quantity < 0) AS return_lines, "
+    "CAST(coalesce(-sum(quantity) FILTER (quantity < 0), 0) AS BIGINT) AS returned_units, "
+    "CAST(coalesce(sum(abs(line_total)) FILTER (quantity < 0), 0) AS DECIMAL(22,2)) AS returned_value, "
+    "CAST(coalesce(sum(quantity) FILTER (quantity > 0), 0) AS BIGINT) AS sold_units, "
+    "CAST(coalesce(sum(line_total) FILTER (quantity > 0), 0) AS DECIMAL(22,2)) AS sold_value "
+    "FROM vw_sales_flat GROUP BY ALL)")
+CUSTOMER_RFM_SCORES_SQL = over_layers(
+    ", c AS (SELECT customer_id, max(calendar_date) AS last_purchase, count(DISTINCT transaction_id) AS transaction_count, "
+    f"{_REV} AS revenue, count(*) OVER () AS n FROM vw_sales_flat WHERE customer_id IS NOT NULL GROUP BY customer_id) "
+    "SELECT customer_id, CAST(max(last_purchase) OVER () - last_purchase AS INTEGER) AS days_since_purchase, "
+    "transaction_count, revenue, " + ", ".join(
+        f"CAST(1 + 5 * (rank() OVER (ORDER BY {column}) - 1) // n AS INTEGER) AS {name}_score" for name, column in
+        (("recency", "last_purchase"), ("frequency", "transaction_count"), ("monetary", "revenue"))) + " FROM c")

@@ -9,6 +9,8 @@ because a run's load time cannot be restated.
 
 from __future__ import annotations
 
+import re
+
 # A number as the feeds write it, and the whole-number / decimal readings of it.
 _NUMBER = "[+-]?[0-9]+([.][0-9]+)?"
 
@@ -220,6 +222,25 @@ GOLD = {
         "JOIN dim_product p ON p.product_key = f.product_key JOIN dim_store s ON s.store_key = f.store_key)"),
 }
 
+# The landed lines that load, with their fields c1..c8 by position.
+_COUNTS = ("MAP {'customer_master': 2, 'employee_master': 3, 'store_master': 4, 'product_master': 4, "
+           "'inventory_levels': 4, 'sales_targets': 5, 'sales_transactions': 8, 'order_lines': 7}")
+_FIELD = """',( *"(?:[^"]|"")*"[^,]*|[^,]*)'"""
+_VALUE = """CASE WHEN regexp_full_match(trim(f, ' '), '"(?:[^"]|"")*"', 's') THEN replace(trim(f, ' ')[2:-2], '""', '"') ELSE trim(f, ' ') END"""
+LANDED = (
+    "landed_lines AS (SELECT feed, file_name, line_number, arrived_at, "
+    "[CASE WHEN v IN ('NULL', 'null', '') THEN NULL ELSE v END FOR v IN fields] AS c FROM ("
+    f"SELECT *, [{_VALUE} FOR f IN regexp_extract_all(',' || line, {_FIELD}, 1)] AS fields FROM "
+    "(SELECT DISTINCT * FROM landing_csv_lines) WHERE line_number > 1 AND line <> '') "
+    f"WHERE len(fields) = {_COUNTS}[feed])")
+
+
+def landed_bronze(landing_name: str, columns, *carry: str) -> str:
+    """Landed lines of one feed under the feed's own column names."""
+    named = [f"c[{i}] AS {column}" for i, column in enumerate(columns, 1)]
+    return f"SELECT {', '.join([*named, *carry])} FROM landed_lines WHERE feed = '{landing_name}'"
+
+
 # Every layer as a common table expression, usable by any statement below.
 LAYERS = "WITH " + ",\n".join(f"{name} AS {body}" for name, body in {**SILVER, **GOLD}.items())
 
@@ -227,3 +248,24 @@ LAYERS = "WITH " + ",\n".join(f"{name} AS {body}" for name, body in {**SILVER, *
 def over_layers(select: str) -> str:
     """A statement that may read any silver, gold or view relation by name."""
     return f"{LAYERS}\n{select}"
+
+
+# The feeds that the flat sales view reads.
+SALES_FEEDS = {"customer_master": CUSTOMER_COLS, "employee_master": EMPLOYEE_COLS, "store_master": STORE_COLS,
+               "product_master": PRODUCT_COLS, "sales_transactions": TRANSACTION_COLS, "order_lines": ORDER_LINE_COLS}
+
+
+def with_landed(select: str) -> str:
+    """Like ``over_layers``, but every raw sales table also holds its feed's landed lines.
+
+    ``select`` reads the layers over the raw tables alone as ``before_<layer>``.
+    """
+    raw = ", ".join(f"all_{name} AS (SELECT * FROM bronze_{name} UNION ALL {landed_bronze(name, columns)})"
+                    for name, columns in SALES_FEEDS.items())
+    layers = LAYERS.removeprefix("WITH ")
+    before, after = layers, layers
+    for name in {**SILVER, **GOLD}:
+        before = re.sub(rf"\b{name}\b", f"before_{name}", before)
+    for name in SALES_FEEDS:
+        after = after.replace(f"bronze_{name}", f"all_{name}")
+    return f"WITH {LANDED}, {raw}, {before}, {after}\n{select}"

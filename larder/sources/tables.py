@@ -84,11 +84,11 @@ def ensure_database(spark: SparkSession, name: str) -> None:
             spark.sql(view.statement)
 
 
-def _attach(spark: SparkSession, database: str, name: str, location: str) -> None:
+def _attach(spark: SparkSession, database: str, name: str, location: str, schema: StructType | None = None) -> None:
     """Point a table at a folder: in one step, unless the table is new or its columns changed."""
     table = f"`{database}`.`{name}`"
     if spark.catalog.tableExists(table):
-        if spark.table(table).schema == spark.read.parquet(location).schema:
+        if schema is not None and spark.table(table).schema.simpleString() == schema.simpleString():
             spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
             spark.catalog.refreshTable(table)
             return
@@ -103,9 +103,10 @@ class StagedTable:
     database: str
     name: str
     location: str
+    schema: StructType
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.location)
+        return self.spark.read.schema(self.schema).parquet(self.location)
 
 
 def stage_table(df: DataFrame, database: str, name: str) -> StagedTable:
@@ -115,7 +116,7 @@ def stage_table(df: DataFrame, database: str, name: str) -> StagedTable:
     location = f"{_folder(spark, database)}/{name}-version-{time.time_ns()}"
     df.write.parquet(location)
     _written.setdefault(f"{_folder(spark, database)}/{name}", []).append(location)
-    return StagedTable(spark, database, name, location)
+    return StagedTable(spark, database, name, location, df.schema)
 
 
 def publish_tables(staged: list[StagedTable]) -> None:
@@ -128,7 +129,7 @@ def publish_tables(staged: list[StagedTable]) -> None:
     spark, database = staged[0].spark, staged[0].database
     _record(spark, database, [(t.name, t.location, None) for t in staged])
     for table in staged:
-        _attach(spark, database, table.name, table.location)
+        _attach(spark, database, table.name, table.location, table.schema)
         versions = _written[f"{_folder(spark, database)}/{table.name}"]
         while len(versions) > 2:
             path, files = _files(spark, versions.pop(0))
