@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import zlib
 from functools import cache
 
@@ -20,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from larder.llm.storage import stored
 from larder.session import ensure_checkpoint_dir
 from larder.sources.tables import read_table
 
@@ -34,23 +36,39 @@ GROUP_ROWS = 250_000
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+# Blanks from this length on.
+LONG_BLANK = 50_000
+_LONG_BLANK = re.compile(r"(?<!\s)\s{%d}" % LONG_BLANK)
+
+
 @cache
 def byte_level_encoder(path: str):
-    """An encoder with the vocabulary of a byte-level BPE ``tokenizer.json``.
+    """A function from a text to its ids by a byte-level BPE ``tokenizer.json``.
 
-    The ids equal those of the ``tokenizers`` library with special tokens turned
-    off; this implementation is several times faster.
+    The ids equal those of the ``tokenizers`` library without its template, so
+    a special token written out in a text gets its own id.  This implementation is
+    several times faster, but can't take very long blanks; texts with those go
+    through the library itself.
     """
     import tiktoken
+    from tokenizers import Tokenizer
     with open(path, encoding="utf-8") as file:
         described = json.load(file)
-    special = {token["content"] for token in described["added_tokens"]}
+    special = {token["content"]: token["id"] for token in described["added_tokens"]}
     # Byte-level vocabularies write the bytes that don't print as characters from U+0100 on.
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     hidden = [b for b in range(256) if b not in printable]
     byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(hidden)}
     ranks = {bytes(byte_of[c] for c in token): i for token, i in described["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding(path, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    fast = tiktoken.Encoding(path, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+    plain = Tokenizer.from_file(path)
+
+    def encode(text: str) -> list[int]:
+        if len(text) > LONG_BLANK and _LONG_BLANK.search(text):
+            return plain.encode(text, add_special_tokens=False).ids
+        return fast.encode(text, allowed_special="all", disallowed_special=())
+
+    return encode
 
 
 def pieces_of(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, with_ids: bool = False) -> DataFrame:
@@ -64,12 +82,12 @@ def pieces_of(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, with_id
                        + [("ids", pa.list_(pa.int32()))] * with_ids)
 
     def run(batches):
-        encoder = byte_level_encoder(tokenizer)
+        encode = byte_level_encoder(tokenizer)
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 rows = []
                 for doc_id, text in zip(batch.column(0).slice(at, 500).to_pylist(), batch.column(1).slice(at, 500).to_pylist()):
-                    ids = np.array([*encoder.encode_ordinary(text or ""), SEPARATOR], "<u4")
+                    ids = np.array([*encode(text or ""), SEPARATOR], "<u4")
                     cuts = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)] if len(ids) > capacity else [0, len(ids)]
                     for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):
                         rows.append((doc_id, k, a, b - a, zlib.crc32(ids[a:b].tobytes()), ids[a:b])[:5 + with_ids])
@@ -211,8 +229,12 @@ def packed_documents(docs: DataFrame, tokenizer_dir: str | None = None, with_ids
 
     The folder of tokenizer files defaults to ``TOKENIZER_DIR``.
     """
-    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    return pack(pieces_of(docs, os.path.join(folder, "byte_bpe_50k.json"), with_ids=with_ids))
+    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    if not with_ids:
+        return pack(pieces_of(docs, tokenizer))
+    # The ids stay where they are while the rest is packed, and join it by a number of their own.
+    pieces = stored(pieces_of(docs, tokenizer, with_ids=True).withColumn("row", F.monotonically_increasing_id()))
+    return pack(pieces.drop("ids")).join(pieces.select("row", "ids"), "row").drop("row")
 
 
 def document_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -11,7 +11,8 @@ from larder.llm import packing
 
 SCHEMA = "doc_id long, text string, sequence_id string"
 ODD = [(1, None, "x"), (2, "", "x"), (2, "twice", "x"), (2, "twice", "x"), (None, "no id", None), (3, "<|endoftext|> is text", "x"),
-       (4, "word " * 9000, "x"), (5, "ä ß é 漢字 \U0001f600  \n\n x", "x")]
+       (4, "word " * 9000, "x"), (5, "ä ß é 漢字 \U0001f600  \n\n x", "x"),
+       (6, "a" + " " * 1_200_000 + "b" + "\n" * 60_000, "x"), (7, "a <|endoftext|> b<|endoftext|><|endoftext", "x")]
 
 
 def check_gapless(rows, capacity=packing.CAPACITY):
@@ -31,7 +32,6 @@ def test_odd_texts(spark):
     rows = packing.packed_documents(spark.createDataFrame(ODD, SCHEMA), with_ids=True).collect()
     check_gapless(rows)
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     for doc_id, text, _ in ODD:
         if doc_id == 2:
             continue
