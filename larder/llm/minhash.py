@@ -27,9 +27,7 @@ MINIMA, BITS = 512, 2
 # far below the threshold: over four standard errors of 512 two-bit minima.
 MARGIN = 0.1
 # Members of a bucket's largest component that each other member is compared with.
-LEADERS = 4
-# Comparisons with further members go on while they find more links than this, times the turn.
-FEW_LINKS = 10
+LEADERS = 8
 
 _rng = np.random.default_rng(20)
 _FACTORS = _rng.integers(0, 2**32, (MINIMA, 1), dtype=np.uint32) | np.uint32(1)
@@ -145,8 +143,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.75) ->
     Equal sets collapse to one node before candidates are sought.  In a bucket of
     equal band keys, nodes outside the largest component so far are first
     compared with a few of its members, each by its best estimate, and then with
-    a few others until that links few more.  Only those
-    still outside are compared with all others, so a group of copies costs about
+    a few others.  Only those still outside are compared with all others, so a group of copies costs about
     as many comparisons as it has members, not their square.
     """
     ensure_checkpoint_dir(docs.sparkSession)
@@ -183,9 +180,8 @@ def _groups(docs: DataFrame, words: int, threshold: float) -> DataFrame:
     estimate = estimated_similarity("a.sketch.signature", "b.sketch.signature")
     plausible = ((100 * F.least("a.sketch.n", "b.sketch.n") >= percent * F.greatest("a.sketch.n", "b.sketch.n"))
                  & (estimate >= threshold - MARGIN))
-    links, turn, last, done = None, 0, False, False
-    while not done:
-        done = last
+    links = None
+    for turn, last in enumerate((False, False, True)):
         sizes = placed.groupBy("key", "component").agg(F.count("*").alias("members"))
         largest = (sizes.groupBy("key").agg(F.max_by("component", F.struct("members", F.xxhash64("component"))).alias("largest"),
                                             F.count("*").alias("parts")).filter("parts > 1").select("key", "largest"))
@@ -206,10 +202,8 @@ def _groups(docs: DataFrame, words: int, threshold: float) -> DataFrame:
             pairs = (outside.join(leaders, "key").select(F.col("content").alias("x"), "y").distinct()
                      .join(sketch.alias("a"), F.col("x") == F.col("a.content")).join(sketch.alias("b"), F.col("y") == F.col("b.content"))
                      .filter(plausible).groupBy("x").agg(F.max_by("y", estimate).alias("y")))
-        new = confirmed(pairs).checkpoint()
-        # Once other leaders find little more, what is left is compared with all others.
-        last, turn = new.count() < FEW_LINKS * (turn + 1), turn + 1
-        links = (new if links is None else links.union(new)).checkpoint()
+        found = confirmed(pairs)
+        links = (found if links is None else links.union(found)).checkpoint()
         found = components(links).withColumnRenamed("node", "content")
         placed = (buckets.select("key", "content").join(found, "content", "left")
                   .withColumn("component", F.coalesce("component", "content")))
