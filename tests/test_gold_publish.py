@@ -9,6 +9,7 @@ import pytest
 from larder.plans import gold, refresh
 from larder.plans.gold import ConstraintError, GoldBuilder, constraint_report, publish_star
 from larder.plans.views import VIEWS
+from tests.oracle import assert_same, duck
 
 
 def test_report_has_every_constraint_and_no_violation(spark, odd_dir):
@@ -41,6 +42,10 @@ def test_a_violation_leaves_the_published_tables(spark, sf_tiny):
     assert spark.table("checked.dim_customer").collect() == customers
 
 
+def test_calendar_equals_plain_sql(spark, sf_tiny):
+    assert_same(gold.build_dim_date(spark), duck(sf_tiny), gold.DIM_DATE_SQL)
+
+
 @pytest.mark.parametrize("name", gold.GOLD_TABLES[1:])
 def test_jobs_write_their_table(spark, sf_tiny, name):
     returned = getattr(gold, name)(spark, sf_tiny)
