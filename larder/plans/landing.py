@@ -1,13 +1,11 @@
 """Apply landed CSV files to a cleansed table as upserts, in arrival order.
 
 The table starts from the raw feed table; landed files are then applied in
-batches by arrival time (a month by default).  Each batch parses its files'
-lines, keeps the valid rows, and for every key it touches chooses the winner
-between the held row and the new rows with the feed's winner rule.  The rule
-is a total order, so the result equals the cleansing of all rows together,
-whatever the batching.  Processed files are recorded in a log table; a
-restart skips logged files, and a batch replayed after a stop (applied but
-not yet logged) gives the same winners again.
+batches by arrival time (a month by default).  Batches are appended, and reading
+chooses each key's row with the feed's winner rule, so the result equals the
+cleansing of all rows together, whatever the batching.  Processed files are
+recorded; a restart skips them, and a batch applied again after a stop (applied
+but not yet recorded) changes nothing.
 """
 
 from __future__ import annotations
@@ -17,71 +15,54 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.operators.dedup import keep_winner
-from larder.plans.silver import KEY, RULES
-from larder.session import run_timestamp, timestamp_literal
-from larder.sources.landing import bronze_rows, parse_landed_lines
-from larder.sources.tables import read_bronze, table_path
-from larder.streaming.jobs import scratch_dir
-from larder.streaming.keyed_table import KeyedTable
+from larder.plans.silver import RULES
+from larder.session import ensure_checkpoint_dir, job_dir
+from larder.sources.landing import landed_rows
+from larder.sources.tables import read_bronze, read_table
+from larder.streaming.held_rows import AppendedRows, HeldRows
 
 LOG_SCHEMA = "file_name string, arrived_at timestamp, batch string"
+# Stands for the raw table in the record of processed files.
+RAW_TABLE = ""
 
 
 class LandedUpserts:
-    """Held winners of one feed (as raw rows) plus the log of applied files."""
+    """Held rows of one feed and the record of the files applied to it."""
 
     def __init__(self, spark: SparkSession, feed_name: str, base: str):
         self.spark = spark
         self.rule = RULES[feed_name]
-        cols = self.rule.feed.columns
-        schema = ", ".join(f"`{c}` string" for c in cols) + f", {KEY} string"
-        self.held = KeyedTable(spark, os.path.join(base, "held"), KEY, schema)
-        self.log = KeyedTable(spark, os.path.join(base, "file_log"), "file_name", LOG_SCHEMA)
-
-    def _merge(self, raw: DataFrame) -> None:
-        """Upsert raw rows: per key, the winner among the held row and the new rows."""
-        cols = list(self.rule.feed.columns)
-        new = self.rule.valid_rows(raw).select(*cols, KEY)
-        held = self.held.read().join(new.select(KEY).distinct(), KEY, "left_semi")
-        both = self.rule.with_derived(new.unionByName(held))
-        winners = keep_winner(both, KEY, self.rule.order()).select(*cols, KEY)
-        self.held.replace_keys(winners)
+        self.held = HeldRows(spark, os.path.join(base, "held"), self.rule)
+        self.log = AppendedRows(spark, os.path.join(base, "file_log"), LOG_SCHEMA)
 
     def start(self, bronze: DataFrame) -> None:
-        """Seed the held rows from the raw feed table, once."""
-        if self.log.read().where(F.col("file_name") == "").count() == 0:
-            self._merge(bronze)
-            self.log.replace_keys(self.spark.createDataFrame([("", None, "seed")], LOG_SCHEMA))
+        """Begin with the raw feed table, once."""
+        if self.log.read().where(F.col("file_name") == RAW_TABLE).isEmpty():
+            self.held.add(bronze)
+            self.log.append(self.spark.createDataFrame([(RAW_TABLE, None, "start")], LOG_SCHEMA))
 
     def apply(self, lines: DataFrame, unit: str = "month") -> list[str]:
-        """Apply the feed's landed files not yet logged, batch by batch in arrival order."""
+        """Apply the feed's landed files not yet recorded, batch by batch in arrival order."""
         mine = lines.where(F.col("feed") == self.rule.feed.landing_name)
         batch = F.date_format(F.date_trunc(unit, "arrived_at"), "yyyy-MM-dd HH:mm:ss")
-        files = mine.select("file_name", "arrived_at").distinct().join(self.log.read().select("file_name"),
-                                                                       "file_name", "left_anti")
-        files = files.withColumn("batch", batch)
+        files = (mine.groupBy("file_name").agg(F.min("arrived_at").alias("arrived_at")).withColumn("batch", batch)
+                 .join(self.log.read().select("file_name"), "file_name", "left_anti").checkpoint())
         order = [r.batch for r in files.select("batch").distinct().orderBy("batch").collect()]
         for b in order:
             chosen = files.where(F.col("batch") == b)
-            raw = bronze_rows(parse_landed_lines(mine.join(chosen.select("file_name"), "file_name", "left_semi")),
-                              self.rule.feed)
-            self._merge(raw)
-            self.log.replace_keys(chosen.select("file_name", "arrived_at", "batch"))
+            self.held.add(landed_rows(mine.join(chosen.select("file_name"), "file_name", "left_semi"), self.rule.feed))
+            self.log.append(chosen.select("file_name", "arrived_at", "batch"))
         return order
 
-    def result(self, run_ts: str) -> DataFrame:
-        """The cleansed table: the held winners in silver form."""
-        held = self.rule.with_derived(self.held.read())
-        return held.select(*self.rule.output(), timestamp_literal(run_ts).alias("load_ts"))
-
 
 def upsert_landed(spark: SparkSession, source_dir: str, feed_name: str, base: str | None = None,
                   unit: str = "month") -> DataFrame:
-    job = LandedUpserts(spark, feed_name, base or scratch_dir(spark, f"landed_{feed_name}"))
+    """The cleansed table of one feed after its raw table and all landed files."""
+    ensure_checkpoint_dir(spark)
+    job = LandedUpserts(spark, feed_name, base or job_dir(spark, f"upserts-{feed_name}", source_dir))
     job.start(read_bronze(spark, source_dir, job.rule.feed))
-    job.apply(spark.read.parquet(table_path(source_dir, "landing_csv_lines")), unit)
-    return job.result(run_timestamp(spark))
+    job.apply(read_table(spark, source_dir, "landing_csv_lines"), unit)
+    return job.held.read()
 
 
 def landing_upsert_transactions(spark: SparkSession, source_dir: str) -> DataFrame:

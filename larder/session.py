@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 import tempfile
 
 from pyspark.sql import Column, SparkSession
@@ -27,6 +28,16 @@ def timestamp_literal(ts: str) -> Column:
     return F.lit(ts).cast("timestamp_ntz")
 
 
+def _configured_dir(spark: SparkSession) -> str | None:
+    return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+
+
+def job_dir(spark: SparkSession, job: str, source_dir: str) -> str:
+    """A job's folder for one source; a later session that has the same checkpoint folder finds it again."""
+    source = hashlib.sha256(source_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{_configured_dir(spark) or ensure_checkpoint_dir(spark)}/jobs/{job}-{source}"
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make sure ``DataFrame.checkpoint`` has a reliable folder and return it.
 
@@ -38,7 +49,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    configured = _configured_dir(spark)
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir()

@@ -10,7 +10,6 @@ from larder.plans import landing
 from larder.plans.silver import RULES
 from larder.sources.landing import bronze_rows, parse_landed_lines
 from larder.sources.tables import read_bronze
-from larder.streaming.jobs import scratch_dir
 from tests.oracle import spark_rows
 
 
@@ -28,8 +27,8 @@ def test_transactions_upsert_matches_union(spark, request, which):
     assert spark_rows(got) == spark_rows(_expected(spark, folder, "sales_transactions"))
 
 
-def test_order_lines_restart_skips_logged_files(spark, sf_tiny):
-    base = scratch_dir(spark, "test_upsert")
+def test_order_lines_restart_skips_logged_files(spark, sf_tiny, tmp_path):
+    base = str(tmp_path)
     job = landing.LandedUpserts(spark, "order_lines", base)
     job.start(read_bronze(spark, sf_tiny, job.rule.feed))
     lines = spark.read.parquet(os.path.join(sf_tiny, "landing_csv_lines.parquet"))
@@ -40,7 +39,7 @@ def test_order_lines_restart_skips_logged_files(spark, sf_tiny):
     job2.start(read_bronze(spark, sf_tiny, job.rule.feed))
     done = job2.apply(lines, "month")
     assert all(b >= "2025-11-01" for b in done)
-    got = job2.result("2026-01-01 00:00:00")
+    got = job2.held.read()
     assert spark_rows(got) == spark_rows(_expected(spark, sf_tiny, "order_lines"))
     logged = job2.log.read().where("file_name <> ''")
     assert logged.count() == lines.where("feed = 'order_lines'").select("file_name").distinct().count()
