@@ -17,7 +17,8 @@ from pyspark.sql import SparkSession
 
 MODULES = ["larder.plans.silver", "larder.plans.quality", "larder.plans.gold", "larder.plans.views",
            "larder.plans.reports", "larder.plans.audit", "larder.plans.analytics", "larder.plans.refresh",
-           "larder.plans.landing", "larder.streaming.jobs"]
+           "larder.plans.landing", "larder.plans.history", "larder.plans.restatement", "larder.plans.replenishment",
+           "larder.plans.recommendations", "larder.streaming.jobs"]
 
 
 def find_job(name: str):
