@@ -4,8 +4,8 @@ A report row lists every raw value of its group, repeats included.  Instead
 of collecting each group's rows, rows are first folded to distinct
 ``(key, column, value)`` triples with a count — a partial aggregate, so a
 key holding a third of the table ships one small row per distinct value and
-map task.  Each group then collects only its distinct values and expands the
-counts when it writes the joined text.
+map task.  Each group then collects only its distinct values and repeats each as
+text, so no array ever holds every copy.
 """
 
 from __future__ import annotations
@@ -42,8 +42,8 @@ def duplicate_groups(df: DataFrame, key: str, listed: Sequence[tuple[str, str]],
                        lambda acc, x: acc + x["n"])
     out = [F.col(key)]
     for i, (_, name) in enumerate(listed):
-        values = F.flatten(F.transform(F.filter("vals", _entry_is(i)),
-                                       lambda x: F.array_repeat(x["v"], x["n"].cast("int"))))
+        values = F.transform(F.filter("vals", _entry_is(i)), lambda x: F.concat(
+            x["v"], F.repeat(F.concat(F.lit(sep), x["v"]), (x["n"] - 1).cast("int"))))
         out.append(F.array_join(values, sep).alias(name))
     out.append(rows.alias(count_name))
     return grouped.select(*out).where(F.col(count_name) >= 2)
