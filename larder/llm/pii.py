@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator
+from itertools import takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -41,15 +42,17 @@ SPELLED = {"zero": "0", "oh": "0", "one": "1", "two": "2", "three": "3", "four":
 
 _DIGIT = "(?:" + "|".join(SPELLED) + ")"
 _ALIKE = "[" + re.escape("".join(LOOK_ALIKES)) + "]"
+# White space before a bracket counts from its first character, so long blanks take linear time.
+_OPEN = r"(?:(?<!\s)\s+)?[\[({<]\s*"
 # Bare "at" and "dot" count only together, as in "name at host dot org".
 _REWRITE = re.compile(
-    rf"(?P<at>\s*[\[({{<]\s*at\s*[\])}}>]\s*|(?<=\w)\s+at\s+(?=[\w-]+(?:\s+dot\s+[\w-]+)+))"
-    rf"|(?P<dot>\s*[\[({{<]\s*dot\s*[\])}}>]\s*|(?<=\w)\s+dot\s+(?=\w))"
+    rf"(?P<at>{_OPEN}at\s*[\])}}>]\s*|(?<=\w)\s+at\s+(?=[\w-]+(?:\s+dot\s+[\w-]+)+))"
+    rf"|(?P<dot>{_OPEN}dot\s*[\])}}>]\s*|(?<=\w)\s+dot\s+(?=\w))"
     rf"|(?P<digits>\b{_DIGIT}(?:[\s-]+{_DIGIT})*\b)|(?P<alike>{_ALIKE})", re.IGNORECASE)
 _SIGNS = re.compile(rf"\bdot\b|{_ALIKE}|[\[({{<]\s*at\s*[\])}}>]"
                     rf"|\b{_DIGIT}[\s().-]+(?:[0-9]|{_DIGIT}\b)|[0-9][\s().-]+{_DIGIT}\b", re.IGNORECASE)
 # "one" after a whole number is mostly the next word of the sentence.
-_LONE_DIGIT = re.compile(rf"[\s().-]*(?:\b{_DIGIT}\b)?[\s().-]*", re.IGNORECASE)
+_LONE_DIGIT = re.compile(rf"[\s().-]*(?:\b{_DIGIT}\b[\s().-]*)?", re.IGNORECASE)
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -139,12 +142,23 @@ def disguised_spans(text: str, known: list[tuple[int, int, str]]) -> list[tuple[
     if not _SIGNS.search(text):
         return []
 
-    def covered(start: int, end: int, kind: str) -> bool:
-        return any(k == kind and a < end and start < b and _LONE_DIGIT.fullmatch(text, start, max(a, start))
-                   and _LONE_DIGIT.fullmatch(text, min(b, end), end) for a, b, k in known)
-
-    found = sorted({s for digits in (False, True) for s in _rewritten_spans(text, digits) if not covered(*s)})
-    return [s for s in found if not any(t != s and t[2] == s[2] and t[0] <= s[0] and s[1] <= t[1] for t in found)]
+    found = sorted({s for digits in (False, True) for s in _rewritten_spans(text, digits)}, key=lambda s: (s[0], -s[1]))
+    left = []
+    for kind in KINDS:
+        # Known spans of one kind never overlap, so their starts and ends are both in order.
+        plain = [(a, b) for a, b, k in known if k == kind]
+        first = reach = 0
+        for start, end, _ in (s for s in found if s[2] == kind):
+            while first < len(plain) and plain[first][1] <= start:
+                first += 1
+            near = takewhile(lambda span: span[0] < end, map(plain.__getitem__, range(first, len(plain))))
+            if any(_LONE_DIGIT.fullmatch(text, start, max(a, start)) and _LONE_DIGIT.fullmatch(text, min(b, end), end) for a, b in near):
+                continue
+            # A span that lies within an earlier one of its kind adds nothing.
+            if end > reach:
+                left.append((start, end, kind))
+                reach = end
+    return sorted(left)
 
 
 def personal_data(docs: DataFrame) -> DataFrame:

@@ -28,8 +28,6 @@ SAMPLE = 6000
 FEATURES = 600
 HASHED = 1 << 18
 PREFIXES = (4, 5, 6, 7, 8)
-# Letters of a word that starts inside a run of letters set apart.
-LONGEST_START = 12
 RIDGE = 0.1
 THRESHOLD = 0.7
 # Readings of longer tokens are not kept for reuse.
@@ -43,7 +41,7 @@ _SIGNS = re.escape("".join(STANDS_FOR))
 # Letters and signs in one token, four or more letters set apart, or a letter three times in a row.
 _DISGUISED = re.compile(
     rf"(?<![\w{_SIGNS}])(?=[\w{_SIGNS}]*[{_SIGNS}])(?=[\w{_SIGNS}]*[^\W\d_])[\w{_SIGNS}]+"
-    rf"|(?P<apart>(?<!\w)[\w{_SIGNS}](?:[ .*_-][\w{_SIGNS}]){{3,}}(?!\w))|[^\W\d_]*(?P<drawn>[^\W\d_])(?P=drawn)(?P=drawn)[^\W\d_]*")
+    rf"|(?P<apart>(?<!\w)[\w{_SIGNS}](?:[ .*_-][\w{_SIGNS}]){{3,}}(?!\w))|(?<![^\W\d_])[^\W\d_]*(?P<drawn>[^\W\d_])(?P=drawn)(?P=drawn)[^\W\d_]*")
 _LETTER = np.zeros(256, np.int64)
 _LETTER[[*range(65, 91), *range(97, 123)]] = [*range(1, 27), *range(1, 27)]
 
@@ -78,25 +76,33 @@ class Decoder:
     def __reduce__(self):
         return Decoder, (self.counts,)
 
-    def read(self, token: str) -> str:
-        return self.cached(token) if len(token) <= CACHED_TOKEN else self._read(token)
+    def read(self, token: str, apart: bool = False) -> str:
+        """The likeliest reading; where letters were set ``apart``, it also places word breaks."""
+        return (self.cached if len(token) <= CACHED_TOKEN else self._read)(token, apart)
 
-    def _read(self, token: str) -> str:
+    def _read(self, token: str, apart: bool) -> str:
         # A path's letters are linked backwards, so long tokens take linear time.
         paths = {(0, 0): (0.0, None)}
         for char, run in groupby(token):
             length = len(list(run))
             copies = (1, 2) if length > 2 else (length,)
+            if apart:
+                # A break may come before any letter, also between two equal ones.
+                for (a, b), (score, text) in list(paths.items()):
+                    score += self.log[a][b][0]
+                    if b and score > paths.get((b, 0), (-np.inf,))[0]:
+                        paths[b, 0] = (score, (text, " "))
             best: dict[tuple[int, int], tuple[float, tuple | None]] = {}
             for letter in STANDS_FOR.get(char, char):
                 code = ord(letter) - 96 if "a" <= letter <= "z" else 0
-                for n in copies:
+                for part in (*(letter * n for n in copies), *[f"{letter} {letter}"] * (apart and length > 1)):
+                    codes = [code if c == letter else 0 for c in part]
                     for (a, b), (score, text) in paths.items():
-                        for _ in range(n):
-                            score += self.log[a][b][code]
-                            a, b = b, code
+                        for c in codes:
+                            score += self.log[a][b][c]
+                            a, b = b, c
                         if score > best.get((a, b), (-np.inf,))[0]:
-                            best[a, b] = (score, (text, letter * n))
+                            best[a, b] = (score, (text, part))
             paths = best
         last = max(((score + self.log[a][b][0], text) for (a, b), (score, text) in paths.items()), key=lambda path: path[0])[1]
         letters = []
@@ -108,7 +114,6 @@ class Decoder:
     def words(self, text: str) -> set[str]:
         """All words of a text in lower case, with the readings of disguised ones.
 
-        Letters set apart don't show where words begin, so each may begin one.
         A sign at a token's end is read as a letter and as punctuation.
         """
         text = text.lower()
@@ -116,10 +121,7 @@ class Decoder:
         for m in _DISGUISED.finditer(text):
             token = re.sub(r"[ .*_-]", "", m.group())
             for part in {token, token.rstrip("!|+")}:
-                for word in _WORD.findall(self.read(part)):
-                    found.add(word)
-                    if m["apart"]:
-                        found.update(word[i:i + LONGEST_START] for i in range(1, len(word) - 2))
+                found.update(_WORD.findall(self.read(part, m["apart"] is not None)))
         return found
 
 

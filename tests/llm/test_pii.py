@@ -4,6 +4,7 @@ All names, addresses and numbers here are made up for the tests.
 """
 
 import re
+import time
 
 import pytest
 
@@ -78,6 +79,16 @@ def test_partly_readable_address_is_masked_whole(spark, tmp_path):
     assert (row.spans, row.n_email, row.n_disguised) == ("email:5:26,email:9:26", 1, 1)
 
 
+@pytest.mark.parametrize("text, found", [
+    ("dot a" + " " * 1_000_000 + "b", 0), ("anna [at] example [dot] org b@c.de " * 20_000, 20_000), ("+1 " * 200_000 + "dot", 0), ("(   at   " * 80_000 + "dot", 0),
+])
+def test_long_texts_take_linear_time(text, found):
+    start = time.process_time()
+    assert len(pii.disguised_spans(text, pii.plain_spans(text))) == found
+    # Seconds on any machine; time that grows with the square would be hours.
+    assert time.process_time() - start < 60
+
+
 def test_mask_and_table(spark):
     rows = [(1, "mail a@b.org now", 99, "x"), (2, None, 0, "x"), (3, "", 0, "x"), (1, "mail a@b.org now", 99, "x"), (None, "meet me at noon", 1, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long, plain string")

@@ -4,7 +4,9 @@ The disguised words are made up for the tests.
 """
 
 import os
+import time
 
+import numpy as np
 import pytest
 
 from larder.llm import toxicity
@@ -35,6 +37,22 @@ def test_disguises_are_read(spark):
         assert word in decoder.words(text)
 
 
+def test_breaks_between_letters_set_apart(spark):
+    corpus = spark.createDataFrame([("you are a stupid clown and this stupid idiot is trash " * 50,)], "text string")
+    decoder = toxicity.Decoder(toxicity.letter_counts(corpus))
+    assert decoder.read("youareastupidclown", True) == "you are a stupid clown"
+    assert {"this", "stupid", "trash"} <= decoder.words("t h i s  s t u p i d") | decoder.words("t.h.i.s.s.t.u.p.i.d.t.r.4.s.h")
+
+
+def test_long_words_take_linear_time():
+    decoder = toxicity.Decoder(np.ones(27**3))
+    for text in ("abcdefgh" * 120_000, "a b " * 250_000, "!a" * 400_000):
+        start = time.process_time()
+        decoder.words(text)
+        # Seconds on any machine; time that grows with the square would be hours.
+        assert time.process_time() - start < 60
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(1, None), (1, None), (2, ""), (None, "text"), (3, "a" * 100_000)], "doc_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, toxic int")
