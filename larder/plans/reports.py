@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larder.operators.ranks import values_at
+from larder.operators.running import ranked_totals
 from larder.plans.gold import GoldBuilder
 from larder.plans.sqlref import over_layers
 from larder.plans.views import build_vw_inventory_flat, build_vw_sales_flat, build_vw_sales_targets_flat
@@ -309,6 +310,28 @@ def report_returns_by_store_month(spark: SparkSession, source_dir: str) -> DataF
         GoldBuilder(spark, source_dir), ["store_id", "year", "month", "category", "quantity", "line_total"]))
 
 
+def build_abc_classes(products: DataFrame, sales: DataFrame) -> DataFrame:
+    """Products ranked by revenue: class A brings the first 80%, B what follows up to 95%, C the rest."""
+    sold = sales.groupBy("product_id").agg(revenue().alias("revenue"))
+    earned = products.select("product_id").join(sold, "product_id", "left").select(
+        "product_id", F.coalesce("revenue", F.lit(0)).cast(MONEY).alias("revenue"))
+    ranked = ranked_totals(earned, [F.col("revenue").desc(), F.col("product_id").asc()], "revenue")
+    # All products ranked before one with a positive revenue have one too.
+    total = ranked.where("revenue > 0").agg(F.max(F.col("before") + F.col("revenue")).cast("decimal(30,2)"))
+    before, sum_ = F.col("before").cast("decimal(30,2)"), total.scalar()
+    positive = F.col("revenue") > 0
+    return ranked.select(
+        "product_id", "revenue", F.col("rank").cast("bigint").alias("revenue_rank"),
+        F.when(positive, (before + F.col("revenue")).cast("double") / sum_.cast("double")).alias("cumulative_share"),
+        F.when(positive & (before * 100 < sum_ * 80), "A").when(positive & (before * 100 < sum_ * 95), "B").otherwise("C").alias("abc_class"))
+
+
+def product_abc_classes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every product classed by the revenue it brings in."""
+    g = GoldBuilder(spark, source_dir)
+    return build_abc_classes(g.silver("product"), build_vw_sales_flat(g, ["product_id", "line_total"]))
+
+
 def customer_rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every customer scored on how recently, how often and for how much they bought."""
     return build_rfm_scores(report_customer_lifetime(spark, source_dir))
@@ -506,3 +529,12 @@ CUSTOMER_RFM_SCORES_SQL = over_layers(
     "transaction_count, revenue, " + ", ".join(
         f"CAST(1 + 5 * (rank() OVER (ORDER BY {column}) - 1) // n AS INTEGER) AS {name}_score" for name, column in
         (("recency", "last_purchase"), ("frequency", "transaction_count"), ("monetary", "revenue"))) + " FROM c")
+
+PRODUCT_ABC_CLASSES_SQL = over_layers("""
+SELECT product_id, revenue, revenue_rank,
+  CASE WHEN revenue > 0 THEN CAST(before + revenue AS DOUBLE) / CAST(total AS DOUBLE) END AS cumulative_share,
+  CASE WHEN revenue <= 0 THEN 'C' WHEN before * 100 < total * 80 THEN 'A' WHEN before * 100 < total * 95 THEN 'B' ELSE 'C' END AS abc_class
+FROM (SELECT *, row_number() OVER w AS revenue_rank, sum(revenue) OVER w - revenue AS before, sum(greatest(revenue, 0)) OVER () AS total
+  FROM (SELECT p.product_id, CAST(coalesce(sum(line_total), 0) AS DECIMAL(22,2)) AS revenue
+    FROM dim_product p LEFT JOIN vw_sales_flat s ON s.product_id = p.product_id GROUP BY p.product_id)
+  WINDOW w AS (ORDER BY revenue DESC, product_id))""")
