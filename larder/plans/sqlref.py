@@ -250,22 +250,23 @@ def over_layers(select: str) -> str:
     return f"{LAYERS}\n{select}"
 
 
-# The feeds that the flat sales view reads.
-SALES_FEEDS = {"customer_master": CUSTOMER_COLS, "employee_master": EMPLOYEE_COLS, "store_master": STORE_COLS,
-               "product_master": PRODUCT_COLS, "sales_transactions": TRANSACTION_COLS, "order_lines": ORDER_LINE_COLS}
+# Every raw table's columns.
+RAW_FEEDS = {"customer_master": CUSTOMER_COLS, "employee_master": EMPLOYEE_COLS, "store_master": STORE_COLS,
+               "product_master": PRODUCT_COLS, "sales_transactions": TRANSACTION_COLS, "order_lines": ORDER_LINE_COLS,
+             "inventory_levels": INVENTORY_COLS, "sales_targets": TARGET_COLS}
 
 
 def with_landed(select: str) -> str:
-    """Like ``over_layers``, but every raw sales table also holds its feed's landed lines.
+    """Like ``over_layers``, but every raw table also holds its feed's landed lines.
 
     ``select`` reads the layers over the raw tables alone as ``before_<layer>``.
     """
     raw = ", ".join(f"all_{name} AS (SELECT * FROM bronze_{name} UNION ALL {landed_bronze(name, columns)})"
-                    for name, columns in SALES_FEEDS.items())
+                    for name, columns in RAW_FEEDS.items())
     layers = LAYERS.removeprefix("WITH ")
     before, after = layers, layers
     for name in {**SILVER, **GOLD}:
         before = re.sub(rf"\b{name}\b", f"before_{name}", before)
-    for name in SALES_FEEDS:
+    for name in RAW_FEEDS:
         after = after.replace(f"bronze_{name}", f"all_{name}")
     return f"WITH {LANDED}, {raw}, {before}, {after}\n{select}"

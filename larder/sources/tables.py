@@ -136,6 +136,12 @@ def publish_tables(staged: list[StagedTable]) -> None:
             files.delete(path, True)
 
 
+def current_version(spark: SparkSession, database: str, name: str) -> DataFrame:
+    """The rows that a published table holds now, also after it moves on to its next version."""
+    details = spark.sql(f"DESCRIBE TABLE EXTENDED `{database}`.`{name}`").where(F.col("col_name") == "Location").first()
+    return spark.read.schema(spark.table(f"`{database}`.`{name}`").schema).parquet(details.data_type)
+
+
 def replace_table(df: DataFrame, database: str, name: str) -> DataFrame:
     """Write ``df`` as ``database.name``, replacing any earlier contents.
 

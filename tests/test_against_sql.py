@@ -12,7 +12,8 @@ from tests.oracle import assert_same, duck
 
 MODULES = ["larder.plans.silver", "larder.plans.quality", "larder.plans.gold", "larder.plans.views",
            "larder.plans.reports", "larder.plans.audit", "larder.plans.analytics", "larder.plans.restatement",
-           "larder.plans.replenishment", "larder.plans.identity", "larder.plans.stock", "larder.plans.profile"]
+           "larder.plans.replenishment", "larder.plans.identity", "larder.plans.stock", "larder.plans.profile",
+           "larder.plans.changes"]
 
 
 def _jobs():
