@@ -13,6 +13,8 @@ between words, every character counts as a word.
 from __future__ import annotations
 
 import heapq
+from array import array
+from bisect import bisect_left
 
 import numpy as np
 import pyarrow as pa
@@ -51,7 +53,10 @@ def plain_words(texts: pa.Array) -> pa.Array:
 
 
 class ItemIndex:
-    """Postings of item terms, in item order, with the largest weight of each block."""
+    """Postings of item terms, in item order, with the largest weight of each block.
+
+    All postings lie in flat arrays, those of one term between two ``starts``.
+    """
 
     def __init__(self, item_ids: list[int], texts: list[str], score: float = SCORE):
         data, offsets = W.text_buffer(plain_words(pa.array(texts, pa.string())))
@@ -76,7 +81,7 @@ class ItemIndex:
         all_terms = np.concatenate([c[0] for c in counts]) if items else np.zeros(0, np.uint64)
         self.terms, place, held_by = np.unique(all_terms, return_inverse=True, return_counts=True)
         rarity = np.log(1 + (len(items) - held_by + 0.5) / (held_by + 0.5))
-        self.postings: list[list[tuple[int, float]]] = [[] for _ in self.terms]
+        shares = [np.zeros(0)]
         # An item can't reach the threshold without one of its telling terms: its
         # rarest ones, without which the rest falls short.
         self.telling = np.zeros(len(self.terms) + 1, bool)
@@ -87,18 +92,19 @@ class ItemIndex:
             weights = rarity[own] * n * (K1 + 1) / (n + K1 * (1 - B + B * lengths[i] / lengths.mean()))
             # Of an item longer than a step, some passage holds only a step's words.
             weights /= weights.sum() * min(1.0, STEP / lengths[i])
-            for term, weight in zip(own, weights):
-                self.postings[term].append((i, float(weight)))
+            shares.append(weights)
             order = np.argsort(held_by[own], kind="stable")
             spare = weights.sum() - score
             self.telling[own[order[:1 + np.searchsorted(np.cumsum(weights[order]), spare, "right")]]] = True
-        self.most = np.array([max(w for _, w in p) for p in self.postings] + [0.0])
-        self.block_most = []
-        for p in self.postings:
-            most: dict[int, float] = {}
-            for i, weight in p:
-                most[i // BLOCK_ITEMS] = max(most.get(i // BLOCK_ITEMS, 0.0), weight)
-            self.block_most.append(most)
+        by_term = np.argsort(place, kind="stable")
+        holders = np.repeat(np.arange(len(items)), [len(found) for found, _ in counts])[by_term]
+        weights = np.concatenate(shares)[by_term]
+        starts = np.concatenate([[0], np.cumsum(held_by)]).astype(np.int64)
+        blocks = np.flatnonzero((np.diff(place[by_term], prepend=-1) != 0) | (np.diff(holders // BLOCK_ITEMS, prepend=-1) != 0))
+        most, block_most = (np.maximum.reduceat(weights, at) if len(weights) else weights for at in (starts[:-1], blocks))
+        block_most = np.repeat(block_most, np.diff(blocks, append=len(weights)))
+        self.starts, self.holders = array("q", starts.tobytes()), array("q", holders.astype(np.int64).tobytes())
+        self.weights, self.most, self.block_most = (array("d", x.tobytes()) for x in (weights, most, block_most))
         self.known = np.zeros(1 << 20, bool)
         self.known[self.terms & np.uint64((1 << 20) - 1)] = True
 
@@ -112,6 +118,11 @@ class ItemIndex:
         found[maybe[same]] = place[same]
         return found
 
+    def block_bound(self, term: int, k: int, block: int) -> float:
+        """The term's largest weight in a block of items that its posting ``k`` doesn't lie behind."""
+        k = bisect_left(self.holders, block * BLOCK_ITEMS, k, self.starts[term + 1])
+        return self.block_most[k] if k < self.starts[term + 1] and self.holders[k] // BLOCK_ITEMS == block else 0.0
+
     def search(self, terms: list[int]) -> list[tuple[int, float]]:
         """All items whose weights for these distinct terms reach the index's threshold.
 
@@ -120,7 +131,7 @@ class ItemIndex:
         whose own maxima can't reach it is passed over whole.
         """
         least = self.score
-        cursors = [(self.postings[t][0][0], t, 0) for t in terms]
+        cursors = [(self.holders[self.starts[t]], t, self.starts[t]) for t in terms]
         heapq.heapify(cursors)
         found = []
         while cursors:
@@ -134,22 +145,20 @@ class ItemIndex:
             while cursors and cursors[0][0] == pivot:
                 behind.append(heapq.heappop(cursors))
             block = pivot // BLOCK_ITEMS
-            if sum(self.block_most[t].get(block, 0.0) for _, t, _ in behind) < least:
+            if sum(self.block_bound(t, k, block) for _, t, k in behind) < least:
                 # No item up to the next cursor or block can reach the threshold.
                 target = min((block + 1) * BLOCK_ITEMS, cursors[0][0] if cursors else (block + 1) * BLOCK_ITEMS)
             elif behind[0][0] == pivot:
-                score = sum(self.postings[t][k][1] for _, t, k in behind)
+                score = sum(self.weights[k] for _, _, k in behind)
                 if score >= least:
                     found.append((pivot, score))
                 target = pivot + 1
             else:
                 target = pivot
             for _, term, k in behind:
-                posting = self.postings[term]
-                while k < len(posting) and posting[k][0] < target:
-                    k += 1
-                if k < len(posting):
-                    heapq.heappush(cursors, (posting[k][0], term, k))
+                k = bisect_left(self.holders, target, k, self.starts[term + 1])
+                if k < self.starts[term + 1]:
+                    heapq.heappush(cursors, (self.holders[k], term, k))
         return found
 
     def leaks(self, words: np.ndarray, places: np.ndarray, overlap: float) -> list[tuple[int, float, float, float]]:
