@@ -3,6 +3,7 @@
 The disguised words are made up for the tests.
 """
 
+import itertools
 import os
 import time
 
@@ -44,6 +45,27 @@ def test_breaks_between_letters_set_apart(spark):
     assert {"this", "stupid", "trash"} <= decoder.words("t h i s  s t u p i d") | decoder.words("t.h.i.s.s.t.u.p.i.d.t.r.4.s.h")
 
 
+@pytest.mark.parametrize("token, apart", [("1d10t", False), ("b4dw0rd5", False), ("l00ser", False), ("a1l", True), ("s33u", True), ("7r4sh", True)])
+def test_reading_is_the_best_of_all(token, apart):
+    """Every reading is scored by itself; none may beat the decoder's."""
+    counts = np.random.default_rng(5).integers(0, 50, 27**3).astype(float)
+    decoder = toxicity.Decoder(counts)
+    table = counts.reshape(27, 27, 27) + 0.5
+
+    def score(text):
+        codes = [0, 0, *(ord(c) - 96 if c.isalpha() else 0 for c in text), 0]
+        return sum(np.log(table[a, b, c] / table[a, b].sum()) for a, b, c in zip(codes, codes[1:], codes[2:]))
+
+    # A sign that is drawn out is one letter drawn out, not several different ones.
+    runs = [(char, len(list(same))) for char, same in itertools.groupby(token)]
+    parts = [[joint.join(letter * n) for letter in toxicity.STANDS_FOR.get(char, char) for joint in ("", " ")[:1 + (apart and n > 1)]] for char, n in runs]
+    joints = ("", " ") if apart else ("",)
+    readings = {first + "".join(j + p for j, p in zip(chosen, rest)) for first, *rest in itertools.product(*parts)
+                for chosen in itertools.product(joints, repeat=len(rest))}
+    best = max(map(score, readings))
+    assert score(decoder.read(token, apart)) == pytest.approx(best)
+
+
 def test_long_words_take_linear_time():
     decoder = toxicity.Decoder(np.ones(27**3))
     for text in ("abcdefgh" * 120_000, "a b " * 250_000, "!a" * 400_000):
