@@ -23,7 +23,7 @@ from larder.plans.silver import RULES, SILVER, store_silver
 from larder.plans.views import VIEWS, build_report_stock_levels, publish_view
 from larder.session import run_timestamp
 from larder.sources.landing import bronze_rows, file_load_audit, parse_landed_lines, skipped_lines
-from larder.sources.tables import ensure_database, read_bronze, read_table, replace_table
+from larder.sources.tables import add_note, ensure_database, read_bronze, read_notes, read_table, replace_table
 
 BRONZE, QUALITY, RUNS = "bronze", "quality", "larder_runs"
 
@@ -205,21 +205,23 @@ STEPS = ("bronze", "bronze_checks", "silver", "silver_checks", "dimensions_and_f
 class RunLog:
     """Completed steps per run, appended to a small log table, so a restart resumes."""
 
+    SCHEMA = "run_id string, step string, run_ts string"
+
     def __init__(self, spark: SparkSession, database: str = RUNS):
         self.spark = spark
         self.table = _q(database, "step_log")
         ensure_database(spark, database)
-        location = f"{spark.catalog.getDatabase(database).locationUri}/step_log"
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {self.table} (run_id STRING, step STRING, run_ts STRING) "
-                  f"USING parquet LOCATION '{location}'")
+        self.folder = f"{spark.catalog.getDatabase(database).locationUri}/step_log"
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {self.table} ({self.SCHEMA}) USING parquet "
+                  f"OPTIONS (recursiveFileLookup 'true') LOCATION '{self.folder}'")
 
     def done(self, run_id: str) -> tuple[set[str], str | None]:
-        rows = self.spark.table(self.table).where(F.col("run_id") == run_id).select("step", "run_ts").collect()
+        rows = read_notes(self.spark, self.folder, self.SCHEMA).where(F.col("run_id") == run_id).collect()
         return {r.step for r in rows}, (rows[0].run_ts if rows else None)
 
     def mark(self, run_id: str, step: str, run_ts: str) -> None:
-        self.spark.createDataFrame([(run_id, step, run_ts)], "run_id string, step string, run_ts string") \
-            .write.mode("append").insertInto(self.table)
+        add_note(self.spark.createDataFrame([(run_id, step, run_ts)], self.SCHEMA), self.folder)
+        self.spark.catalog.refreshTable(self.table)
 
 
 def full_refresh(spark: SparkSession, source_dir: str, run_id: str | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ import sys
 
 import pytest
 from larder.plans import feeds as fd
-from larder.plans.refresh import load_feed_files
+from larder.plans.refresh import RunLog, load_feed_files
 from larder.sources.tables import insert_select, replace_table
 
 
@@ -62,6 +62,20 @@ def test_old_versions_go_but_readers_finish(spark):
     assert first.columns == ["n"]
 
 
+def test_publishing_leaves_other_runs_writes_alone(spark):
+    replace_table(spark.range(1).toDF("n"), "shared", "t")
+    log = RunLog(spark, "shared_runs")
+    folders = [spark.catalog.getDatabase(d).locationUri.removeprefix("file:") + f for d, f in (("shared", "/publications"), ("shared_runs", "/step_log"))]
+    # Made-up unfinished files of another run.
+    pending = [os.path.join(f, "_temporary", "0", "other-run") for f in folders]
+    for path in pending:
+        os.makedirs(path)
+    replace_table(spark.range(2).toDF("n"), "shared", "t")
+    log.mark("r", "silver", "2026-01-05")
+    assert all(map(os.path.isdir, pending))
+    assert log.done("r") == ({"silver"}, "2026-01-05") and spark.table("shared_runs.step_log").count() == 1
+
+
 def test_changed_columns_replace_the_table(spark):
     replace_table(spark.range(3).toDF("n"), "changed", "t")
     replace_table(spark.createDataFrame([("a", 1)], "s string, n int"), "changed", "t")
