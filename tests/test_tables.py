@@ -7,7 +7,7 @@ import sys
 import pytest
 from larder.plans import feeds as fd
 from larder.plans.refresh import RunLog, load_feed_files
-from larder.sources.tables import insert_select, replace_table
+from larder.sources.tables import insert_select, publish_tables, replace_table, stage_table
 
 
 def test_load_feed_files_and_replace(spark, tmp_path):
@@ -76,6 +76,13 @@ def test_publishing_leaves_other_runs_writes_alone(spark):
     assert log.done("r") == ({"silver"}, "2026-01-05") and spark.table("shared_runs.step_log").count() == 1
 
 
+def test_refreshes_at_the_same_time_keep_their_rows(spark):
+    staged = [stage_table(spark.range(n).toDF("n"), "overlapping", "t") for n in (1, 2, 3, 4)]
+    for n, table in enumerate(staged, 1):
+        publish_tables([table])
+        assert spark.table("overlapping.t").count() == n
+
+
 def test_changed_columns_replace_the_table(spark):
     replace_table(spark.range(3).toDF("n"), "changed", "t")
     replace_table(spark.createDataFrame([("a", 1)], "s string, n int"), "changed", "t")
