@@ -5,8 +5,9 @@
   (small groups would break a sketch's error bound).
 * Heavy-hitter products are counted exactly with a partially aggregated
   group-by; an exact count is the best estimate and costs the same here.
-* Frequent product sets and pair affinity use Spark's parallel FP-growth,
-  which builds conditional trees per item and never lists all pairs of a basket.
+* Frequent product sets use Spark's parallel FP-growth, which builds
+  conditional trees per item.  Pair affinity counts pairs only, so it lists the
+  few pairs of each basket instead of mining sets of every size.
 * The demand forecast projects each position's weekday profile of recent
   sales over the next 28 days and compares it with stock on hand.
 """
@@ -88,20 +89,15 @@ def frequent_itemsets(basket_df: DataFrame, min_count: int, total: int) -> DataF
 def build_product_pairs(sales: DataFrame, min_count: int = 20) -> DataFrame:
     """Product pairs in at least ``min_count`` baskets with support, confidence and lift.
 
-    The baskets and the frequent sets are each persisted once and read twice
-    (single-item counts and pairs), so the star is built and FP-growth runs
-    only once per call.
+    Each basket lists its pairs one after another, and partial aggregates count
+    them before the shuffle, so no task holds more than it can spill.
     """
     b = baskets(sales).persist(StorageLevel.MEMORY_AND_DISK)
     total = b.count()
-    sets = frequent_itemsets(b, min_count, total).where(F.size("items") <= 2).persist(
-        StorageLevel.MEMORY_AND_DISK)
-    sets.count()
-    singles = sets.where(F.size("items") == 1).select(F.col("items")[0].alias("_item"),
-                                                      F.col("freq").alias("_n"))
-    pairs = sets.where(F.size("items") == 2).select(
-        F.array_min("items").alias("product_a"), F.array_max("items").alias("product_b"),
-        F.col("freq").alias("pair_count"))
+    singles = b.select(F.explode("items").alias("_item")).groupBy("_item").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_count)
+    firsts = b.select("items", F.posexplode("items").alias("_at", "product_a"))
+    pairs = (firsts.select("product_a", F.explode(F.slice("items", F.col("_at") + 2, F.size("items"))).alias("product_b"))
+             .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("pair_count")).where(F.col("pair_count") >= min_count))
     a = singles.select(F.col("_item").alias("product_a"), F.col("_n").alias("_na"))
     bb = singles.select(F.col("_item").alias("product_b"), F.col("_n").alias("_nb"))
     j = pairs.join(a, "product_a").join(bb, "product_b")

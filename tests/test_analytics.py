@@ -118,3 +118,12 @@ def test_demand_forecast_shape(gold):
         want = max(0.0, float(means.get((r.product_id, r.store_id, r.day_of_week), 0.0)))
         assert math.isclose(r.forecast_units, want, abs_tol=1e-9)
         assert r.forecast_date.isoweekday() == r.day_of_week
+
+
+def test_pairs_of_large_equal_baskets(spark):
+    # Made-up sales: mining sets of every size would list 2^40 of them here.
+    sales = spark.range(25).selectExpr("id AS transaction_id", "explode(sequence(10, 49)) AS p").selectExpr("transaction_id", "concat('P', p) AS product_id")
+    pairs = analytics.build_product_pairs(sales).collect()
+    assert len(pairs) == 40 * 39 // 2
+    assert {(r.pair_count, r.support, r.confidence_a_to_b, r.lift) for r in pairs} == {(25, 1.0, 1.0, 1.0)}
+    assert all(r.product_a < r.product_b for r in pairs)
