@@ -3,6 +3,7 @@
 import os
 import subprocess
 import sys
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from larder.plans import feeds as fd
@@ -83,6 +84,13 @@ def test_refreshes_at_the_same_time_keep_their_rows(spark):
         assert spark.table("overlapping.t").count() == n
 
 
+def test_first_publications_at_the_same_time(spark):
+    staged = [stage_table(spark.range(3).toDF("n"), "first", "t") for _ in range(8)]
+    with ThreadPoolExecutor(8) as pool:
+        list(pool.map(lambda table: publish_tables([table]), staged))
+    assert spark.table("first.t").count() == 3
+
+
 def test_changed_columns_replace_the_table(spark):
     replace_table(spark.range(3).toDF("n"), "changed", "t")
     replace_table(spark.createDataFrame([("a", 1)], "s string, n int"), "changed", "t")
