@@ -1,11 +1,10 @@
 """Duplicate-key reports that scale with hot keys.
 
 A report row lists every raw value of its group, repeats included.  Instead
-of collecting each group's rows, rows are first folded to distinct
-``(key, column, value)`` triples with a count — a partial aggregate, so a
-key holding a third of the table ships one small row per distinct value and
-map task.  Each group then collects only its distinct values and repeats each as
-text, so no array ever holds every copy.
+of collecting each group's rows, equal rows are first folded to one with a
+count — a partial aggregate, so a key holding a third of the table ships one
+small row per distinct row and map task.  Each group then collects only its
+distinct rows and repeats their values as text, so no array ever holds every copy.
 """
 
 from __future__ import annotations
@@ -16,11 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _entry_is(i: int):
-    """Array filter keeping the entries of listed column ``i``."""
-    return lambda x: x["i"] == F.lit(i)
-
-
 def duplicate_groups(df: DataFrame, key: str, listed: Sequence[tuple[str, str]],
                      count_name: str = "record_count", sep: str = " | ") -> DataFrame:
     """Groups of ``key`` with two or more rows.
@@ -29,21 +23,17 @@ def duplicate_groups(df: DataFrame, key: str, listed: Sequence[tuple[str, str]],
     (NULLs skipped, code-point order, repeats kept, '' when all are NULL).
     Output: ``key``, the listed columns, ``count_name``.
     """
-    # Entry -1 counts rows; entry i counts values of listed column i.
-    entries = [F.struct(F.lit(-1).alias("i"), F.lit("").alias("v"))]
-    entries += [F.struct(F.lit(i).alias("i"), F.col(c).alias("v")) for i, (c, _) in enumerate(listed)]
-    exploded = df.select(F.col(key), F.explode(F.array(*entries)).alias("e")).select(
-        key, F.col("e.i").alias("i"), F.col("e.v").alias("v"))
-    exploded = exploded.where(F.col("v").isNotNull())
-    folded = exploded.groupBy(key, "i", "v").agg(F.count(F.lit(1)).alias("n"))
-    grouped = folded.groupBy(key).agg(
-        F.array_sort(F.collect_list(F.struct("i", "v", "n"))).alias("vals"))
-    rows = F.aggregate(F.filter("vals", lambda x: x["i"] == -1), F.lit(0).cast("bigint"),
-                       lambda acc, x: acc + x["n"])
-    out = [F.col(key)]
-    for i, (_, name) in enumerate(listed):
-        values = F.transform(F.filter("vals", _entry_is(i)), lambda x: F.concat(
-            x["v"], F.repeat(F.concat(F.lit(sep), x["v"]), (x["n"] - 1).cast("int"))))
-        out.append(F.array_join(values, sep).alias(name))
-    out.append(rows.alias(count_name))
-    return grouped.select(*out).where(F.col(count_name) >= 2)
+    names = [f"_v{i}" for i in range(len(listed))]
+    folded = df.select(F.col(key), *[F.col(c).alias(n) for n, (c, _) in zip(names, listed)]).groupBy(key, *names).agg(
+        F.count(F.lit(1)).alias("_n"))
+    grouped = folded.groupBy(key).agg(F.sum("_n").alias(count_name), F.collect_list(F.struct("_n", *names)).alias("_rows")).where(
+        F.col(count_name) >= 2)
+
+    def joined(name: str):
+        """The values of one listed column in order, each as often as it came."""
+        repeated = F.transform("_rows", lambda r: F.struct(r[name].alias("v"), r["_n"].alias("n")))
+        values = F.array_sort(F.filter(repeated, lambda x: x["v"].isNotNull()))
+        return F.array_join(F.transform(values, lambda x: F.concat(
+            x["v"], F.repeat(F.concat(F.lit(sep), x["v"]), (x["n"] - 1).cast("int")))), sep)
+
+    return grouped.select(key, *[joined(n).alias(out) for n, (_, out) in zip(names, listed)], count_name)
