@@ -1,11 +1,15 @@
-"""Choosing the winner of each key from packed raw rows.
+"""Choosing the winner of each key: packed raw rows and appended batches.
 
 All rows are made up for the tests.
 """
 
+import glob
+
 from larder.operators.dedup import packed, raw_order, unpacked
-from larder.plans import feeds as fd
-from larder.plans.silver import ORDER_LINES
+from larder.plans import feeds as fd, gold
+from larder.plans.silver import ORDER_LINES, RULES
+from larder.streaming import jobs
+from larder.streaming.held_rows import HeldRows
 from pyspark.sql import functions as F
 
 LINES = ", ".join(f"{c} string" for c in fd.ORDER_LINES.columns)
@@ -26,3 +30,18 @@ def test_winners_move_as_one_text(spark):
     assert sorted(r.order_line_id for r in won.collect()) == ["  OL-1 ", "OL-2 "]
     moved = [line for line in won._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Window [" in line or "WindowGroupLimit" in line]
     assert moved and not any("line_total" in line for line in moved)
+
+
+def test_batches_are_appended_without_a_shuffle(spark, tmp_path):
+    rows = [("OL-1", "TRN-1", "P1", q, "2.00", None, "2.00") for q in (None, "3", "x")]
+    held = HeldRows(spark, str(tmp_path / "held"), RULES["order_lines"])
+    held.add(spark.createDataFrame(spark.sparkContext.parallelize(rows, 3), LINES))
+    assert len(glob.glob(f"{tmp_path}/held/*.parquet")) == 3
+    assert [r.quantity for r in held.read().collect()] == [3]
+
+
+def test_streamed_sales_are_not_sorted_for_their_keys(spark, sf_tiny, monkeypatch):
+    numbered, assign = [], gold.assign_surrogate_key
+    monkeypatch.setattr(gold, "assign_surrogate_key", lambda df, key, name: numbered.append(key) or assign(df, key, name))
+    jobs.stream_sales_fact(spark, sf_tiny)
+    assert "customer_id" in numbered and "order_line_id" not in numbered
