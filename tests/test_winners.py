@@ -1,4 +1,4 @@
-"""Choosing the winner of each key: packed raw rows and appended batches.
+"""Choosing the winner of each key: packed raw rows, appended batches and counted losers.
 
 All rows are made up for the tests.
 """
@@ -7,6 +7,7 @@ import glob
 
 from larder.operators.dedup import packed, raw_order, unpacked
 from larder.plans import feeds as fd, gold
+from larder.plans.audit import build_row_accounting
 from larder.plans.silver import ORDER_LINES, RULES
 from larder.streaming import jobs
 from larder.streaming.held_rows import HeldRows
@@ -45,3 +46,11 @@ def test_streamed_sales_are_not_sorted_for_their_keys(spark, sf_tiny, monkeypatc
     monkeypatch.setattr(gold, "assign_surrogate_key", lambda df, key, name: numbered.append(key) or assign(df, key, name))
     jobs.stream_sales_fact(spark, sf_tiny)
     assert "customer_id" in numbered and "order_line_id" not in numbered
+
+
+def test_row_accounting_moves_keys_only(spark):
+    lines = spark.createDataFrame([(k, "TRN-1", "P1", q, "2.00", None, "2.00") for k, q in
+                                   (("OL-1", "1"), (" OL-1", "1"), ("OL-1", "1"), ("OL-2", "1"), ("bad", "1"), (None, "1"))], LINES)
+    report = build_row_accounting(lines, spark.range(2), fd.ORDER_LINES)
+    assert [tuple(r)[1:] for r in report.collect()] == [(6, 2, 2, 2, True)]
+    assert "Window" not in report._jdf.queryExecution().optimizedPlan().toString()
