@@ -7,7 +7,7 @@ import glob
 
 from larder.operators.dedup import packed, raw_order, unpacked
 from larder.plans import feeds as fd, gold
-from larder.plans.audit import build_row_accounting
+from larder.plans.audit import build_rejected_rows, build_row_accounting
 from larder.plans.silver import ORDER_LINES, RULES
 from larder.streaming import jobs
 from larder.streaming.held_rows import HeldRows
@@ -54,3 +54,13 @@ def test_row_accounting_moves_keys_only(spark):
     report = build_row_accounting(lines, spark.range(2), fd.ORDER_LINES)
     assert [tuple(r)[1:] for r in report.collect()] == [(6, 2, 2, 2, True)]
     assert "Window" not in report._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_quarantined_copies_move_as_one_text(spark, tmp_path):
+    rows = [("OL-1", "1"), (" OL-1", "1"), ("OL-1", "1"), ("OL-2", None), ("bad", "1")]
+    spark.createDataFrame([(k, "TRN-1", "P1", q, "2.00", None, "2.00") for k, q in rows], LINES).write.parquet(str(tmp_path / "lines"))
+    listed = build_rejected_rows(spark.read.parquet(str(tmp_path / "lines")), fd.ORDER_LINES)
+    assert sorted((r.reason, r.raw_key, *r.record[1:]) for r in listed.collect()) == [
+        (reason, key, "TRN-1", "P1", "1", "2.00", None, "2.00") for reason, key in (("duplicate", "OL-1"), ("duplicate", "OL-1"), ("invalid_key", "bad"))]
+    ranked = [line for line in listed._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Window [" in line or "WindowGroupLimit" in line]
+    assert ranked and not any("line_total" in line for line in ranked)
