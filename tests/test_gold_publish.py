@@ -67,3 +67,12 @@ def test_a_second_process_finds_views_and_not_what_failed(tmp_path, sf_tiny):
     root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
     counts = [subprocess.run([sys.executable, "-c", code, step], capture_output=True, text=True, cwd=root, check=True).stdout.split("rows ")[1] for step in ("write", "read")]
     assert counts[0] == counts[1] != "0\n"
+
+
+def _joins(df):
+    """The joins of a plan, the last one first."""
+    return [line for line in df._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join " in line]
+
+
+def test_lines_swap_their_product_before_they_meet_headers(spark, sf_tiny):
+    assert "_h_txn" in _joins(GoldBuilder(spark, sf_tiny).sales_rows())[0]
