@@ -76,3 +76,8 @@ def _joins(df):
 
 def test_lines_swap_their_product_before_they_meet_headers(spark, sf_tiny):
     assert "_h_txn" in _joins(GoldBuilder(spark, sf_tiny).sales_rows())[0]
+
+
+def test_flat_sales_get_their_calendar_last(spark, sf_tiny):
+    refresh.publish_reporting_views(spark, sf_tiny)
+    assert "date_key" in _joins(spark.table("gold.vw_sales_flat"))[0]
