@@ -10,6 +10,8 @@ Row counts are returned as lazy aggregates over the stored tables.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +41,12 @@ def _q(db: str, name: str) -> str:
     return f"`{db}`.`{name}`"
 
 
+def _side_by_side(write, names: Iterable[str]) -> None:
+    """Write independent tables a few at a time: most are small and would leave a cluster idle one after another."""
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        list(pool.map(write, names))
+
+
 def load_bronze(spark: SparkSession, source_dir: str, database: str = BRONZE) -> dict[str, DataFrame]:
     """Copy the raw feed tables of ``source_dir`` into the bronze database."""
     return {f.name: replace_table(read_bronze(spark, source_dir, f), database, f.bronze_table) for f in FEEDS}
@@ -62,11 +70,8 @@ def stored_bronze(spark: SparkSession, database: str = BRONZE):
 
 def refresh_silver(spark: SparkSession, bronze, run_ts: str, database: str = SILVER) -> dict[str, str]:
     """Rebuild the eight silver tables from ``bronze`` (a function of a feed)."""
-    out = {}
-    for name, rule in RULES.items():
-        store_silver(bronze(rule.feed), name, run_ts, database)
-        out[name] = _q(database, rule.feed.silver_table)
-    return out
+    _side_by_side(lambda name: store_silver(bronze(RULES[name].feed), name, run_ts, database), RULES)
+    return {name: _q(database, rule.feed.silver_table) for name, rule in RULES.items()}
 
 
 def refresh_gold(spark: SparkSession, silver_db: str, run_ts: str, database: str = GOLD) -> DataFrame:
@@ -136,11 +141,8 @@ def _check_builders(bronze, silver):
 def run_checks(spark: SparkSession, bronze, silver, names, database: str = QUALITY) -> dict[str, str]:
     """Run the named checks and store each one's rows for review."""
     builders = _check_builders(bronze, silver)
-    out = {}
-    for name in names:
-        replace_table(builders[name](), database, name)
-        out[name] = _q(database, name)
-    return out
+    _side_by_side(lambda name: replace_table(builders[name](), database, name), names)
+    return {name: _q(database, name) for name in names}
 
 
 BRONZE_CHECKS = tuple(n for n in quality.CHECKS if n not in quality.SILVER_CHECKS)

@@ -1,5 +1,7 @@
 """Table refresh jobs: whole-table replacement, counts, ordering and restart."""
 
+import threading
+
 import pytest
 
 from larder.plans import refresh, silver
@@ -78,3 +80,11 @@ def test_landed_files_load(spark, sf_tiny):
     n = parsed.count()
     per_feed = sum(spark.table(f"landed.{f.bronze_table}").count() for f in refresh.FEEDS)
     assert n == per_feed > 0
+
+
+def test_checks_are_stored_side_by_side(spark, sf_tiny, monkeypatch):
+    both, store = threading.Barrier(2), refresh.replace_table
+    monkeypatch.setattr(refresh, "replace_table", lambda *a: both.wait(60) is None or store(*a))
+    names = ["dq_product_health", "dq_targets_health"]
+    stored = refresh.run_checks(spark, lambda feed: refresh.read_bronze(spark, sf_tiny, feed), None, names, "side_by_side")
+    assert [spark.table(stored[n]).count() for n in names] == [1, 1]
