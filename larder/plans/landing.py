@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,10 +49,14 @@ class LandedUpserts:
         files = (mine.groupBy("file_name").agg(F.min("arrived_at").alias("arrived_at")).withColumn("batch", batch)
                  .join(self.log.read().select("file_name"), "file_name", "left_anti").checkpoint())
         order = [r.batch for r in files.select("batch").distinct().orderBy("batch").collect()]
-        for b in order:
-            chosen = files.where(F.col("batch") == b)
-            self.held.add(landed_rows(mine.join(chosen.select("file_name"), "file_name", "left_semi"), self.rule.feed))
-            self.log.append(chosen.select("file_name", "arrived_at", "batch"))
+        # Lines find their batch once, not again for every batch.
+        new = mine.join(files.select("file_name", "batch"), "file_name").persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            for b in order:
+                self.held.add(landed_rows(new.where(F.col("batch") == b).drop("batch"), self.rule.feed))
+                self.log.append(files.where(F.col("batch") == b).select("file_name", "arrived_at", "batch"))
+        finally:
+            new.unpersist()
         return order
 
 
