@@ -28,6 +28,8 @@ MINIMA, BITS = 512, 2
 MARGIN = 0.1
 # Members of a bucket's largest component that each other member is compared with.
 LEADERS = 8
+# Members of a bucket up to which all its pairs are compared.
+CROWDED = 32
 
 _rng = np.random.default_rng(20)
 _FACTORS = _rng.integers(0, 2**32, (MINIMA, 1), dtype=np.uint32) | np.uint32(1)
@@ -130,6 +132,55 @@ def estimated_similarity(left: str, right: str) -> Column:
     return ((1 - differ / MINIMA) - by_chance) / (1 - by_chance)
 
 
+def crowd_pairs(crowds: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of a crowd that can be linked, except within a component.
+
+    ``crowds`` has distinct rows of ``largest`` (the crowd, named by its largest
+    component), ``content`` and ``component``.  Every text is taken as its
+    difference from one member of the largest component, the pivot.  Two texts
+    are linked if their differences from each other are few, so what they do not
+    share with the pivot must largely be the same.  A text outside that
+    component is far from the pivot, and the farther two texts are from it, the
+    more differences they must share.  All but that many of a text's differences,
+    rarest first, then hold a shared one, and only those are joined, for each
+    level of distance of its partners.  No link is lost.
+    """
+    apart, alike = 100 - percent, 100 + percent
+    pivots = (crowds.filter("component = largest").groupBy("largest").agg(F.min_by("content", F.xxhash64("content")).alias("pivot"))
+              .join(sets.select(F.col("content").alias("pivot"), F.col("shingles").alias("center")), "pivot"))
+    texts = (crowds.join(sets.select("content", "shingles"), "content").join(pivots, "largest")
+             .withColumn("edits", F.concat(F.array_except("shingles", "center"), F.array_except("center", "shingles")))
+             # Linked texts x and y share at least (x.excess + y.excess) / (2 * alike) edits.
+             .withColumn("excess", alike * F.size("edits") - apart * F.size("shingles"))
+             .withColumn("outside", F.col("component") != F.col("largest"))
+             .withColumn("beside", F.col("excess") <= apart * F.size("center"))
+             .select("largest", "content", "component", "pivot", "edits", "excess", "outside", "beside").checkpoint())
+    texts = texts.withColumn("far", F.col("outside") & ~F.col("beside")).withColumn("level", F.floor(8 * F.log2(F.size("edits") + F.lit(1.0))))
+    edits = texts.select("largest", "content", F.explode("edits").alias("edit"))
+    common = edits.groupBy("largest", "edit").agg(F.count("*").alias("texts")).filter("texts > 1")
+    shared = (edits.join(common, ["largest", "edit"]).groupBy("largest", "content")
+              .agg(F.array_sort(F.collect_list(F.struct("texts", "edit"))).alias("shared")))
+    ranked = texts.drop("edits").join(shared, ["largest", "content"]).checkpoint()
+
+    def rarest(rows: DataFrame, partners: DataFrame) -> DataFrame:
+        levels = partners.groupBy("largest", F.col("level").alias("partner")).agg(F.min("excess").alias("least"))
+        needed = F.greatest(F.lit(1), F.ceil((F.col("excess") + F.col("least")) / (2 * alike)))
+        first = F.slice("shared", F.lit(1), F.greatest(F.lit(0), F.size("shared") + 1 - needed).cast("int"))
+        return (rows.join(levels, "largest")
+                .select("largest", "content", "component", "far", "excess", "level", "partner", F.size("shared").alias("total"),
+                        F.posexplode(first["edit"]).alias("at", "edit")))
+
+    x, y = rarest(ranked.filter("far"), ranked).alias("x"), rarest(ranked, ranked.filter("far")).alias("y")
+    # The first edit that a linked pair shares leaves room for all others that it must share.
+    room = F.least(F.col("x.total") - F.col("x.at"), F.col("y.total") - F.col("y.at"))
+    pairs = x.join(y, (2 * alike * room >= F.col("x.excess") + F.col("y.excess")) & (F.col("x.largest") == F.col("y.largest")) & (F.col("x.edit") == F.col("y.edit"))
+                   & (F.col("x.level") == F.col("y.partner")) & (F.col("x.partner") == F.col("y.level"))
+                   & (F.col("x.component") != F.col("y.component")) & (~F.col("y.far") | (F.col("x.content") < F.col("y.content"))))
+    return (pairs.select(F.col("x.content").alias("x"), F.col("y.content").alias("y"))
+            .union(texts.filter("outside AND beside").select("content", "pivot"))
+            .select(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y")))
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.75) -> DataFrame:
     """Group documents that are linked by a Jaccard similarity of ``threshold`` or more.
 
@@ -143,8 +194,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.75) ->
     Equal sets collapse to one node before candidates are sought.  In a bucket of
     equal band keys, nodes outside the largest component so far are first
     compared with a few of its members, each by its best estimate, and then with
-    a few others.  Only those still outside are compared with all others, so a group of copies costs about
-    as many comparisons as it has members, not their square.
+    a few others.  Those still outside are compared with all others of a small bucket.  In a
+    large one, ``crowd_pairs`` leaves out the pairs whose edits have too little in common.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     with shuffles_freed(docs.sparkSession):
@@ -184,17 +235,21 @@ def _groups(docs: DataFrame, words: int, threshold: float) -> DataFrame:
     for turn, last in enumerate((False, False, True)):
         sizes = placed.groupBy("key", "component").agg(F.count("*").alias("members"))
         largest = (sizes.groupBy("key").agg(F.max_by("component", F.struct("members", F.xxhash64("component"))).alias("largest"),
-                                            F.count("*").alias("parts")).filter("parts > 1").select("key", "largest"))
+                                            F.count("*").alias("parts"), F.sum("members").alias("size"))
+                   .filter("parts > 1").select("key", "largest", "size"))
         mixed = placed.join(largest, "key").checkpoint()
         outside = mixed.filter("component != largest")
         if last:
             # A pair counts in the first band that both share, and there once.
             common = F.array_position(F.zip_with("a.sketch.bands", "b.sketch.bands", lambda x, y: x == y), True)
             here = F.get("a.sketch.bands", (common - 1).cast("int")) == F.col("a.key").bitwiseAND(F.lit(0x7FFFFFFF)).cast("int")
-            pairs = (outside.join(marked, "content").alias("a")
-                     .join(mixed.join(marked, "content").alias("b"),
+            small = F.col("size") <= CROWDED
+            pairs = (outside.filter(small).join(marked, "content").alias("a")
+                     .join(mixed.filter(small).join(marked, "content").alias("b"),
                            (F.col("a.key") == F.col("b.key")) & (F.col("a.component") != F.col("b.component")) & plausible & here)
-                     .select(F.least("a.content", "b.content").alias("x"), F.greatest("a.content", "b.content").alias("y")).distinct())
+                     .select(F.least("a.content", "b.content").alias("x"), F.greatest("a.content", "b.content").alias("y")))
+            crowds = mixed.filter(~small).select("largest", "content", "component").distinct()
+            pairs = pairs.union(crowd_pairs(crowds, sets, percent)).distinct()
         else:
             chosen = [F.min_by("content", F.xxhash64("content", F.lit(turn * LEADERS + i))) for i in range(LEADERS)]
             leaders = (mixed.filter("component = largest").groupBy("key").agg(F.array_distinct(F.array(*chosen)).alias("leaders"))

@@ -57,6 +57,29 @@ def test_group_of_edited_copies(spark):
     assert found_groups(docs) == exact_groups([r[:2] for r in rows])
 
 
+def test_edited_copies_are_not_all_compared(spark, monkeypatch):
+    # Made-up copies with one or five edits: the latter are just below the threshold to most others.
+    rng, compared = random.Random(6), []
+    rows = []
+    for i in range(500):
+        words = [f"w{k}" for k in range(150)]
+        for at in rng.sample(range(150), 5 if i % 2 else 1):
+            words[at] = f"x{i}at{at}"
+        rows.append((i, " ".join(words)))
+    find = minhash.crowd_pairs
+
+    def counted(*args):
+        pairs = find(*args).distinct().checkpoint()
+        compared.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(minhash, "crowd_pairs", counted)
+    want = exact_groups(rows)
+    assert len({group for _, group in want.values()}) > 100
+    assert found_groups(spark.createDataFrame(rows, "doc_id long, text string")) == want
+    assert compared[0] < 20 * len(rows)
+
+
 def test_short_texts_at_the_threshold(spark):
     # Made-up words; each text but its last words shares exactly three quarters of its runs with the whole.
     rows = []
